@@ -317,3 +317,67 @@ def top_labels_by_segment(spark: SparkSession, base: str, k: int = 20) -> DataFr
 
     p = Panel(spark, base)
     return build(p.labelled, p.author_table, k)
+
+
+# ---------------------------------------------------------------- pairs, itemsets, sketches
+
+
+def trend_pair_jaccard(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.pairs import trend_pair_jaccard as build
+
+    return build(_cohorts(spark, base))
+
+
+def label_cooccurrence_pairs(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.itemsets import label_cooccurrence_pairs as build
+
+    return build(Panel(spark, base).labelled)
+
+
+def frequent_label_itemsets(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.itemsets import frequent_label_itemsets as build
+
+    return build(Panel(spark, base).labelled)
+
+
+def label_association_rules(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.itemsets import label_association_rules as build
+
+    return build(Panel(spark, base).labelled)
+
+
+def closed_label_itemsets(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.itemsets import closed_label_itemsets as build
+
+    return build(Panel(spark, base).labelled)
+
+
+def itemset_trend_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.itemsets import itemset_cohorts
+
+    p = Panel(spark, base)
+    return lift.trend_scorecard(itemset_cohorts(p.labelled), p.author_table)
+
+
+def approx_distinct_authors_per_label(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.sketches import approx_distinct_authors_per_label as build
+
+    return build(Panel(spark, base).labelled)
+
+
+def approx_median_engagement(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.sketches import approx_median_engagement as build
+
+    return build(Panel(spark, base).tables.posts)
+
+
+def label_count_sketch(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.sketches import label_count_sketch as build
+
+    return build(Panel(spark, base).labelled)
+
+
+def minhash_trend_similarity(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.sketches import minhash_trend_similarity as build
+
+    return build(_cohorts(spark, base))
