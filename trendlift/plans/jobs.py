@@ -381,3 +381,30 @@ def minhash_trend_similarity(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.sketches import minhash_trend_similarity as build
 
     return build(_cohorts(spark, base))
+
+
+# ---------------------------------------------------------------- models
+
+
+def image_label_kmeans(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    from trendlift.operators.itemsets import image_item_sets
+    from trendlift.operators.models import kmeans_fixed_point
+
+    points = image_item_sets(Panel(spark, base).labelled).where(F.size("items") > 0).select("IMAGE_ID", "items")
+    return kmeans_fixed_point(points, "IMAGE_ID", k)
+
+
+def author_trend_clusters(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
+    from trendlift.operators.models import kmeans_fixed_point
+
+    p = Panel(spark, base)
+    pattern = trends.seasonal_trends(p.labelled, "pattern").select("trend_name", "AUTHORID")
+    members = p.tables.cohorts.select("trend_name", "AUTHORID").unionByName(pattern).distinct()
+    points = members.groupBy("AUTHORID").agg(F.collect_set("trend_name").alias("items"))
+    return kmeans_fixed_point(points, "AUTHORID", k)
+
+
+def segment_logistic_model(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.models import segment_logistic_model as fit
+
+    return fit(Panel(spark, base).author_table)
