@@ -2,7 +2,8 @@
 
 Each ``<query>.sql`` file is one statement over the raw tables, registered as
 views under their table names. Files starting with ``_`` are shared common
-table expressions; a statement pulls one in with a ``{{name}}`` marker.
+table expressions; a statement pulls one in, or another query's statement,
+with a ``{{name}}`` marker.
 They are used by the tests to check the Spark plans on small data.
 """
 
@@ -12,7 +13,7 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_MARKER = re.compile(r"\{\{(_[a-z_]+)\}\}")
+_MARKER = re.compile(r"\{\{([a-z_]+)\}\}")
 
 
 def _expand(text: str, depth: int = 0) -> str:
