@@ -3,8 +3,9 @@
 Shuffle plan, for one pass over the facts:
 
 * post images and labels are joined on ``IMAGE_ID`` (one shuffle per side);
-  the image-level sport flag is a window over the same key, so it reuses the
-  join's partitioning and sort;
+  the image-level sport flag is a window over the label rows on the same
+  key, computed before the join, so it shuffles no captions and the join
+  reuses its partitioning;
 * per-author image counts first reduce to one row per (author, image), which
   the ``IMAGE_ID`` partitioning already satisfies, then to one row per author
   with map-side partial aggregation, so a very large account never lands as
@@ -155,13 +156,18 @@ def labelled_posts(flagged_posts: DataFrame, labels: DataFrame, sport_labels: li
     Inner equi-join on ``IMAGE_ID``: null keys never match, unlabelled images
     and orphan labels drop out, repeated rows multiply. The flag is 1 on all
     rows of an image when any of its rows passes :func:`sport_test`.
+
+    The test reads only label columns, and an image's joined rows carry all
+    of its labels, so the flag is computed on the slim label rows before the
+    join: the window's shuffle moves no captions, and the join then reuses
+    the labels' ``IMAGE_ID`` partitioning.
     """
     lab = labels.where(F.col("IMAGE_ID").isNotNull())
-    joined = flagged_posts.join(lab, on="IMAGE_ID", how="inner")
     per_image = Window.partitionBy("IMAGE_ID")
-    return joined.withColumn(
+    flagged_labels = lab.withColumn(
         "HAS_SPORT_ITEM", F.max(sport_test(sport_labels, strict).cast("int")).over(per_image)
     )
+    return flagged_posts.join(flagged_labels, on="IMAGE_ID", how="inner")
 
 
 def clothing_labelled_posts(labelled: DataFrame, clothing_labels: list[str]) -> DataFrame:

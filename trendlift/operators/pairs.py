@@ -46,9 +46,10 @@ def _gram_batches(n_items: int):
                 continue
             rows = np.repeat(np.arange(len(sets)), lengths)
             cols = np.concatenate([np.asarray(s, dtype=np.int64) for s in sets if len(s)])
-            x = np.zeros((len(sets), n_items), dtype=np.int32)
-            x[rows, cols] = 1
-            total += x.T.astype(np.int64) @ x.astype(np.int64)
+            # Float products run on BLAS; per-batch counts are far below 2**53, so exact.
+            x = np.zeros((len(sets), n_items), dtype=np.float64)
+            x[rows, cols] = 1.0
+            total += np.rint(x.T @ x).astype(np.int64)
         if not seen:
             return
         a, b = np.nonzero(np.triu(total))

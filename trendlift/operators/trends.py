@@ -1,13 +1,14 @@
 """Trend detection: turn labels into trends, each a set of authors.
 
 The facts (labelled posts) are reduced once, by an aggregation with map-side
-combine, to a small table of (type, month, label) counts. Zero-filling,
-scaling and the seasonal test then run on that aggregated grid, never on the
-facts, so a label holding a large share of all rows costs no more than any
-other. Chosen labels join back to the facts to collect their authors; the
-join key includes the label and the distinct step is keyed by
-(label, author), so neither a popular label nor a very large account forms
-a single hot group.
+combine, to a table of (type, label, month, author) row counts, which is
+checkpointed (written to the shared checkpoint folder, lineage cut) so the
+facts are read once. Monthly counts and cohorts both derive from it.
+Zero-filling, scaling and the seasonal test run on the aggregated grid,
+never on the facts, so a label holding a large share of all rows costs no
+more than any other. Chosen labels join the (label, author) pairs to collect
+their authors; every shuffle key there includes the author, so neither a
+popular label nor a very large account forms a single hot group.
 """
 
 from __future__ import annotations
@@ -37,6 +38,19 @@ def _typed_rows(labelled: DataFrame, label_type: str | None) -> DataFrame:
     return rows.where(F.col("TYPE").isNotNull())
 
 
+def label_month_authors(labelled: DataFrame, label_type: str | None = "pattern") -> DataFrame:
+    """Rows per (TYPE, LABEL_NAME, month_year, AUTHORID); month_year is null for undated rows.
+
+    This one aggregation (combined map-side) is all that trend detection
+    needs from the facts: summing over authors gives the monthly counts,
+    the distinct (label, author) pairs give the cohorts.
+    """
+    rows = _typed_rows(labelled, label_type).where(F.col("LABEL_NAME").isNotNull())
+    return rows.groupBy(
+        "TYPE", "LABEL_NAME", month_bucket("POST_PUBLICATION_DATE").alias("month_year"), "AUTHORID"
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
 def monthly_label_counts(labelled: DataFrame, label_type: str | None = "pattern") -> DataFrame:
     """Label rows per (TYPE, month_year, LABEL_NAME), zero-filled over observed months and labels.
 
@@ -50,6 +64,10 @@ def monthly_label_counts(labelled: DataFrame, label_type: str | None = "pattern"
     counts = rows.groupBy(
         "TYPE", month_bucket("POST_PUBLICATION_DATE").alias("month_year"), "LABEL_NAME"
     ).agg(F.count(F.lit(1)).alias("n"))
+    return _zero_filled(counts)
+
+
+def _zero_filled(counts: DataFrame) -> DataFrame:
     months = counts.groupBy("TYPE").agg(F.collect_set("month_year").alias("months"))
     labels = counts.select("TYPE", "LABEL_NAME").distinct()
     grid = labels.join(months, on="TYPE").select(
@@ -131,19 +149,29 @@ def seasonal_trends(
     The season picks the label; the members are every author who ever posted
     it with that type. ``trend_name`` is tag + '_' + label.
     """
-    grid = monthly_label_counts(labelled, label_type)
+    base = label_month_authors(labelled, label_type).checkpoint()
+    grid = _grid_from(base)
     diffs = seasonal_label_differences(
         minmax_scaled_counts(grid), summer, winter, threshold, summer_tag, winter_tag
     )
     chosen = diffs.where(F.col("tag").isNotNull()).select(
         "TYPE", "LABEL_NAME", F.concat("tag", F.lit("_"), "LABEL_NAME").alias("trend_name")
     )
-    members = label_authors(labelled, label_type)
+    members = base.select("TYPE", "LABEL_NAME", "AUTHORID").distinct()
     return members.join(chosen, on=["TYPE", "LABEL_NAME"]).select(
         "TYPE", "trend_name", "LABEL_NAME", "AUTHORID"
     )
 
 
+def _grid_from(base: DataFrame) -> DataFrame:
+    counts = (
+        base.where(F.col("month_year").isNotNull())
+        .groupBy("TYPE", "month_year", "LABEL_NAME")
+        .agg(F.sum("n").cast("bigint").alias("n"))
+    )
+    return _zero_filled(counts)
+
+
 def seasonal_trends_every_year(
     labelled: DataFrame, label_type: str = "pattern", threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -152,7 +180,8 @@ def seasonal_trends_every_year(
     Scaling covers the whole history. A year needs at least one grid month in
     each period. ``trend_name`` is yy + 'W_' + label or yy + 'S_' + label.
     """
-    scaled = minmax_scaled_counts(monthly_label_counts(labelled, label_type))
+    base = label_month_authors(labelled, label_type).checkpoint()
+    scaled = minmax_scaled_counts(_grid_from(base))
     year = F.substring("month_year", 1, 4).cast("int")
     month = F.substring("month_year", 6, 2).cast("int")
     season = (
@@ -182,7 +211,7 @@ def seasonal_trends_every_year(
             "diff",
         )
     )
-    members = label_authors(labelled, label_type)
+    members = base.select("TYPE", "LABEL_NAME", "AUTHORID").distinct()
     return members.join(tagged, on=["TYPE", "LABEL_NAME"]).select(
         "season_year", "trend_name", "LABEL_NAME", "diff", "AUTHORID"
     )

@@ -81,19 +81,19 @@ def sport_image_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def author_image_counts(spark: SparkSession, base: str) -> DataFrame:
-    return features.author_image_counts(Panel(spark, base).labelled)
+    return features.author_image_counts(Panel(spark, base).facts)
 
 
 def author_image_shares(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base)
     merged = p.merged_authors.select("AUTHORID", "NB_FOLLOWERS")
-    return features.author_image_shares(merged, features.author_image_counts(p.labelled))
+    return features.author_image_shares(merged, features.author_image_counts(p.facts))
 
 
 def strict_sport_shares(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base)
     merged = p.merged_authors.select("AUTHORID")
-    counts = features.author_image_counts(p.labelled, strict_sport_labels=p.sport_labels)
+    counts = features.author_image_counts(p.facts, strict_sport_labels=p.sport_labels)
     return features.author_image_shares(merged, counts).select(
         "AUTHORID", "PROP_SPORT_POSTS_STRICT", "PROP_SPORT_POSTS"
     )
@@ -139,25 +139,25 @@ def unknown_vocabulary_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_labels(spark: SparkSession, base: str, label_type: str = DEFAULT_LABEL_TYPE_FOR_COHORTS) -> DataFrame:
-    return trends.distinct_labels(Panel(spark, base).clothing, label_type)
+    return trends.distinct_labels(Panel(spark, base).clothing_facts, label_type)
 
 
 def monthly_label_counts(spark: SparkSession, base: str, label_type: str = "pattern") -> DataFrame:
-    return trends.monthly_label_counts(Panel(spark, base).labelled, label_type).drop("TYPE")
+    return trends.monthly_label_counts(Panel(spark, base).facts, label_type).drop("TYPE")
 
 
 def minmax_scaled_counts(spark: SparkSession, base: str, label_type: str = "pattern") -> DataFrame:
-    grid = trends.monthly_label_counts(Panel(spark, base).labelled, label_type)
+    grid = trends.monthly_label_counts(Panel(spark, base).facts, label_type)
     return trends.minmax_scaled_counts(grid).drop("TYPE")
 
 
 def seasonal_label_differences(spark: SparkSession, base: str, label_type: str = "pattern") -> DataFrame:
-    grid = trends.monthly_label_counts(Panel(spark, base).labelled, label_type)
+    grid = trends.monthly_label_counts(Panel(spark, base).facts, label_type)
     return trends.seasonal_label_differences(trends.minmax_scaled_counts(grid)).drop("TYPE")
 
 
 def _seasonal_set(spark: SparkSession, base: str, label_type: str) -> DataFrame:
-    cohorts = trends.seasonal_trends(Panel(spark, base).labelled, label_type).drop("TYPE")
+    cohorts = trends.seasonal_trends(Panel(spark, base).facts, label_type).drop("TYPE")
     path = f"{output_root(spark, base)}/trends/{label_type}"
     write_trend_set(cohorts, path)
     return read_trend_set(spark, path, "AUTHORID bigint, LABEL_NAME string, trend_name string").select(
@@ -174,18 +174,18 @@ def seasonal_shoe_trends(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seasonal_trends_all_types(spark: SparkSession, base: str) -> DataFrame:
-    cohorts = trends.seasonal_trends(Panel(spark, base).labelled, None)
+    cohorts = trends.seasonal_trends(Panel(spark, base).facts, None)
     return cohorts.select(
         "TYPE", F.concat("TYPE", F.lit("/"), "trend_name").alias("trend_name"), "LABEL_NAME", "AUTHORID"
     )
 
 
 def seasonal_trends_every_year(spark: SparkSession, base: str, label_type: str = "pattern") -> DataFrame:
-    return trends.seasonal_trends_every_year(Panel(spark, base).labelled, label_type)
+    return trends.seasonal_trends_every_year(Panel(spark, base).facts, label_type)
 
 
 def label_type_trends(spark: SparkSession, base: str, label_type: str = DEFAULT_LABEL_TYPE_FOR_COHORTS) -> DataFrame:
-    cohorts = trends.label_type_trends(Panel(spark, base).clothing, label_type).drop("TYPE")
+    cohorts = trends.label_type_trends(Panel(spark, base).clothing_facts, label_type).drop("TYPE")
     path = f"{output_root(spark, base)}/trends/{label_type}"
     write_trend_set(cohorts, path)
     return read_trend_set(spark, path, "AUTHORID bigint, LABEL_NAME string, trend_name string").select(
@@ -194,11 +194,11 @@ def label_type_trends(spark: SparkSession, base: str, label_type: str = DEFAULT_
 
 
 def label_type_trends_all_types(spark: SparkSession, base: str) -> DataFrame:
-    return trends.label_type_trends(Panel(spark, base).clothing, None)
+    return trends.label_type_trends(Panel(spark, base).clothing_facts, None)
 
 
 def cohort_members_for_labels(spark: SparkSession, base: str) -> DataFrame:
-    return trends.cohort_members_for_labels(spark, Panel(spark, base).labelled, DEFAULT_COHORT_LABELS)
+    return trends.cohort_members_for_labels(spark, Panel(spark, base).facts, DEFAULT_COHORT_LABELS)
 
 
 # ---------------------------------------------------------------- lift
@@ -228,8 +228,8 @@ def trend_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pattern_trend_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    p = Panel(spark, base)
-    cohorts = trends.seasonal_trends(p.labelled, "pattern").select("AUTHORID", "trend_name")
+    p = Panel(spark, base, materialize=True)
+    cohorts = trends.seasonal_trends(p.facts, "pattern").select("AUTHORID", "trend_name")
     return lift.trend_scorecard(cohorts, p.author_table)
 
 
@@ -245,11 +245,11 @@ def evaluate_trend_folder(spark: SparkSession, folder: str, authors: DataFrame)
 
 
 def compare_segmentations(spark: SparkSession, base: str) -> DataFrame:
-    p = Panel(spark, base)
-    pattern = trends.seasonal_trends(p.labelled, "pattern").select(
+    p = Panel(spark, base, materialize=True)
+    pattern = trends.seasonal_trends(p.facts, "pattern").select(
         "AUTHORID", "trend_name", F.lit("pattern").alias("trend_set")
     )
-    brands = trends.label_type_trends(p.clothing, "shoe_brand").select(
+    brands = trends.label_type_trends(p.clothing_facts, "shoe_brand").select(
         "AUTHORID", "trend_name", F.lit("shoe_brand").alias("trend_set")
     )
     long = lift.score_cohorts(
@@ -291,9 +291,9 @@ def chi_squared_trend_test(spark: SparkSession, base: str) -> DataFrame:
 def monthly_label_segment_lift(spark: SparkSession, base: str, label_type: str = "pattern") -> DataFrame:
     from trendlift.functions.columns import month_bucket
 
-    p = Panel(spark, base)
+    p = Panel(spark, base, materialize=True)
     members = (
-        p.labelled.where(
+        p.facts.where(
             (F.col("TYPE") == label_type)
             & F.col("LABEL_NAME").isNotNull()
             & (F.col("LABEL_NAME") != "")
@@ -309,14 +309,14 @@ def monthly_label_segment_lift(spark: SparkSession, base: str, label_type: str =
 def brand_panel(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.panels import brand_panel as build
 
-    return build(spark, Panel(spark, base).labelled, DEFAULT_BRANDS)
+    return build(spark, Panel(spark, base).facts, DEFAULT_BRANDS)
 
 
 def top_labels_by_segment(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     from trendlift.operators.panels import top_labels_by_segment as build
 
-    p = Panel(spark, base)
-    return build(p.labelled, p.author_table, k)
+    p = Panel(spark, base, materialize=True)
+    return build(p.facts, p.author_table, k)
 
 
 # ---------------------------------------------------------------- pairs, itemsets, sketches
@@ -331,38 +331,38 @@ def trend_pair_jaccard(spark: SparkSession, base: str) -> DataFrame:
 def label_cooccurrence_pairs(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.itemsets import label_cooccurrence_pairs as build
 
-    return build(Panel(spark, base).labelled)
+    return build(Panel(spark, base).facts)
 
 
 def frequent_label_itemsets(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.itemsets import frequent_label_itemsets as build
 
-    return build(Panel(spark, base).labelled)
+    return build(Panel(spark, base).facts)
 
 
 def label_association_rules(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.itemsets import label_association_rules as build
 
-    return build(Panel(spark, base).labelled)
+    return build(Panel(spark, base).facts)
 
 
 def closed_label_itemsets(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.itemsets import closed_label_itemsets as build
 
-    return build(Panel(spark, base).labelled)
+    return build(Panel(spark, base).facts)
 
 
 def itemset_trend_scorecard(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.itemsets import itemset_cohorts
 
-    p = Panel(spark, base)
-    return lift.trend_scorecard(itemset_cohorts(p.labelled), p.author_table)
+    p = Panel(spark, base, materialize=True)
+    return lift.trend_scorecard(itemset_cohorts(p.facts), p.author_table)
 
 
 def approx_distinct_authors_per_label(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.sketches import approx_distinct_authors_per_label as build
 
-    return build(Panel(spark, base).labelled)
+    return build(Panel(spark, base).facts)
 
 
 def approx_median_engagement(spark: SparkSession, base: str) -> DataFrame:
@@ -374,7 +374,7 @@ def approx_median_engagement(spark: SparkSession, base: str) -> DataFrame:
 def label_count_sketch(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.sketches import label_count_sketch as build
 
-    return build(Panel(spark, base).labelled)
+    return build(Panel(spark, base).facts)
 
 
 def minhash_trend_similarity(spark: SparkSession, base: str) -> DataFrame:
@@ -390,15 +390,15 @@ def image_label_kmeans(spark: SparkSession, base: str, k: int = 20) -> DataFrame
     from trendlift.operators.itemsets import image_item_sets
     from trendlift.operators.models import kmeans_fixed_point
 
-    points = image_item_sets(Panel(spark, base).labelled).where(F.size("items") > 0).select("IMAGE_ID", "items")
+    points = image_item_sets(Panel(spark, base).facts).where(F.size("items") > 0).select("IMAGE_ID", "items")
     return kmeans_fixed_point(points, "IMAGE_ID", k)
 
 
 def author_trend_clusters(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
     from trendlift.operators.models import kmeans_fixed_point
 
-    p = Panel(spark, base)
-    pattern = trends.seasonal_trends(p.labelled, "pattern").select("trend_name", "AUTHORID")
+    p = Panel(spark, base, materialize=True)
+    pattern = trends.seasonal_trends(p.facts, "pattern").select("trend_name", "AUTHORID")
     members = p.tables.cohorts.select("trend_name", "AUTHORID").unionByName(pattern).distinct()
     points = members.groupBy("AUTHORID").agg(F.collect_set("trend_name").alias("items"))
     return kmeans_fixed_point(points, "AUTHORID", k)
@@ -407,4 +407,4 @@ def author_trend_clusters(spark: SparkSession, base: str, k: int = 8) -> DataFra
 def segment_logistic_model(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.models import segment_logistic_model as fit
 
-    return fit(Panel(spark, base).author_table)
+    return fit(Panel(spark, base, materialize=True).author_table)

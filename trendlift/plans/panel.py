@@ -9,6 +9,7 @@ lazy DataFrame and Catalyst prunes what a query does not use.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,33 @@ from trendlift.sources.tables import PanelTables
 from trendlift.sources.vocabulary import CLOTHING_GROUP, SPORT_GROUP, group_labels
 
 
+# Columns of labelled posts that the analytics read; the caption is left out.
+FACT_COLUMNS = [
+    "IMAGE_ID",
+    "POST_ID",
+    "AUTHORID",
+    "POST_PUBLICATION_DATE",
+    "IS_COLLAB",
+    "TYPE",
+    "LABEL_NAME",
+    "HAS_SPORT_ITEM",
+]
+
+
 class Panel:
-    def __init__(self, spark: SparkSession, base: str):
+    """Derived tables of one panel folder.
+
+    With ``materialize=True`` the labelled posts that analytics read (without
+    captions) are written once, as Parquet below the shared folder, and every
+    later use reads that copy: a job that uses them in several branches then
+    runs the posts-by-labels join once, and lineage is cut there.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, materialize: bool = False):
         self.spark = spark
         self.base = base
         self.tables = PanelTables(spark, base)
+        self.materialize = materialize
 
     @cached_property
     def sport_labels(self) -> list[str]:
@@ -45,17 +68,32 @@ class Panel:
     def labelled(self) -> DataFrame:
         return features.labelled_posts(self.flagged_posts, self.tables.labels, self.sport_labels)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Labelled posts without captions; written once when the panel materializes."""
+        slim = self.labelled.select(*FACT_COLUMNS)
+        if not self.materialize:
+            return slim
+        from trendlift.session import work_path
+        from trendlift.sources.storage import write_and_read
+
+        return write_and_read(self.spark, slim, work_path(self.spark, "facts", uuid.uuid4().hex))
+
     @cached_property
     def clothing(self) -> DataFrame:
         return features.clothing_labelled_posts(self.labelled, self.clothing_labels)
 
+    @cached_property
+    def clothing_facts(self) -> DataFrame:
+        return features.clothing_labelled_posts(self.facts, self.clothing_labels)
+
     @cached_property
     def sport(self) -> DataFrame:
         return features.sport_image_labels(self.labelled)
 
     @cached_property
     def author_table(self) -> DataFrame:
-        return features.author_feature_table(self.merged_authors, self.flagged_posts, self.labelled)
+        return features.author_feature_table(self.merged_authors, self.flagged_posts, self.facts)
 
     @cached_property
     def segmented_authors(self) -> DataFrame:
