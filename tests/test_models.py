@@ -80,3 +80,16 @@ def test_logistic_model_matches_newton(spark, odd_dir):
             w -= np.linalg.solve(h, g)
         for i, n in enumerate(names):
             assert got[(s, n)] == pytest.approx(w[i], abs=1e-5)
+
+
+def test_random_forest_importances(spark, odd_dir):
+    rows = jobs.segment_random_forest_importance(spark, odd_dir).collect()
+    by_col = {}
+    for r in rows:
+        by_col.setdefault(r.segment_column, []).append(r)
+    assert set(by_col) == {"BASELINE_SEGMENTATION", "IS_COLLAB", "IS_SPORT"}
+    for col, rs in by_col.items():
+        assert sum(r.importance for r in rs) == pytest.approx(1.0)
+        assert [r.rank for r in sorted(rs, key=lambda r: r.rank)] == list(range(1, len(rs) + 1))
+        assert all(r.feature != {"BASELINE_SEGMENTATION": "NB_FOLLOWERS", "IS_COLLAB": "PROP_COLLAB_POSTS",
+                                 "IS_SPORT": "PROP_SPORT_POSTS"}[col] for r in rs)

@@ -408,3 +408,9 @@ def segment_logistic_model(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.models import segment_logistic_model as fit
 
     return fit(Panel(spark, base, materialize=True).author_table)
+
+
+def segment_random_forest_importance(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.models import segment_random_forest_importance as fit
+
+    return fit(Panel(spark, base, materialize=True).segmented_authors)
