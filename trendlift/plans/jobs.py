@@ -414,3 +414,18 @@ def segment_random_forest_importance(spark: SparkSession, base: str) -> DataFram
     from trendlift.operators.models import segment_random_forest_importance as fit
 
     return fit(Panel(spark, base, materialize=True).segmented_authors)
+
+
+# ---------------------------------------------------------------- captions
+
+
+def caption_embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.captions import caption_embedding_clusters as build
+
+    return build(Panel(spark, base).tables.posts)
+
+
+def caption_similarity_panel(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.captions import caption_similarity_panel as build
+
+    return build(Panel(spark, base).tables.posts)
