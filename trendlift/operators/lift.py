@@ -353,3 +353,32 @@ def chi_squared_trend_test(cohorts: DataFrame, authors: DataFrame, segment_colum
     return per_trend.where(F.col("n") > 0).select(
         "trend_name", F.col("n").cast("bigint").alias("n"), "statistic", "dof", chi2_sf("statistic", "dof").alias("p_value")
     )
+
+
+def trend_monthly_reach(cohorts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per trend and month: distinct members who published a post image that month, and their
+    share of the trend's distinct members.
+
+    Post images are first reduced to distinct (author, month) pairs with
+    map-side combine, so a very large account adds one row per month before
+    the join with the cohorts.
+    """
+    from trendlift.functions.columns import month_bucket
+
+    active = (
+        posts.where(F.col("POST_PUBLICATION_DATE").isNotNull())
+        .select("AUTHORID", month_bucket("POST_PUBLICATION_DATE").alias("month_year"))
+        .distinct()
+    )
+    members = cohorts.select("trend_name", "AUTHORID").distinct()
+    sizes = members.groupBy("trend_name").agg(F.count(F.lit(1)).alias("members"))
+    reach = members.join(active, on="AUTHORID").groupBy("trend_name", "month_year").agg(
+        F.count(F.lit(1)).alias("active_members")
+    )
+    return reach.join(sizes, on="trend_name").select(
+        "trend_name",
+        "month_year",
+        "active_members",
+        F.col("members").cast("bigint").alias("members"),
+        (F.col("active_members") / F.col("members")).alias("reach"),
+    )

@@ -429,3 +429,8 @@ def caption_similarity_panel(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.captions import caption_similarity_panel as build
 
     return build(Panel(spark, base).tables.posts)
+
+
+def trend_monthly_reach(spark: SparkSession, base: str) -> DataFrame:
+    t = Panel(spark, base).tables
+    return lift.trend_monthly_reach(t.cohorts, t.posts)

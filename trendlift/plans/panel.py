@@ -9,7 +9,6 @@ lazy DataFrame and Catalyst prunes what a query does not use.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,10 +73,9 @@ class Panel:
         slim = self.labelled.select(*FACT_COLUMNS)
         if not self.materialize:
             return slim
-        from trendlift.session import work_path
-        from trendlift.sources.storage import write_and_read
+        from trendlift.sources.storage import stage
 
-        return write_and_read(self.spark, slim, work_path(self.spark, "facts", uuid.uuid4().hex))
+        return stage(slim, "facts")
 
     @cached_property
     def clothing(self) -> DataFrame:

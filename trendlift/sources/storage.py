@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COHORT_SCHEMA = "AUTHORID bigint, trend_name string"
+# Tasks (and so files) per trend when a trend set is written.
+WRITE_SPLITS = 8
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -36,11 +38,13 @@ def write_trend_set(cohorts: DataFrame, path: str) -> None:
     """Store cohorts (trend_name, AUTHORID, ...) as one stored cohort per trend.
 
     The whole set is replaced, so a trend from an earlier run that is absent
-    now never comes back. Rows are clustered by trend before the write so each
-    trend lands in few files.
+    now never comes back. Rows are clustered by trend and a small hash of the
+    author before the write: each trend lands in at most ``WRITE_SPLITS``
+    files, and a trend holding most members is still written by several tasks.
     """
     rows = cohorts.select("AUTHORID", "trend_name", *[c for c in cohorts.columns if c not in ("AUTHORID", "trend_name")])
-    rows = rows.repartition("trend_name", "AUTHORID").sortWithinPartitions("trend_name")
+    split = F.pmod(F.xxhash64("AUTHORID"), F.lit(WRITE_SPLITS))
+    rows = rows.repartition("trend_name", split).sortWithinPartitions("trend_name")
     write_table(rows, path, partition_by=["trend_name"])
 
 
@@ -64,3 +68,18 @@ def read_trend_files(spark: SparkSession, folder: str) -> DataFrame:
     # File names arrive URL-encoded ('a%20b'); protect '+' before decoding.
     name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return raw.select(F.col("AUTHORID").cast("bigint"), name.alias("trend_name"))
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and return the written table.
+
+    Used where a plan reads an intermediate result more than once: lineage is
+    cut (a lost executor recomputes nothing before this point) and later reads
+    get column pruning and vectorized scans. Each call writes a fresh folder.
+    """
+    import uuid
+
+    from trendlift.session import work_path
+
+    spark = df.sparkSession
+    return write_and_read(spark, df, work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}"))
