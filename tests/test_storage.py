@@ -45,3 +45,27 @@ def test_required_columns_are_checked(spark):
         conform(df, {"AUTHORID": T.LongType(), "NB_FOLLOWERS": T.DoubleType()})
     out = conform(df, {"AUTHORID": T.LongType()})
     assert out.schema["AUTHORID"].dataType == T.LongType() and "other" in out.columns
+
+
+def test_vocabulary_json(spark, tmp_path):
+    import json
+
+    from trendlift.sources.vocabulary import read_vocabulary_json, vocabulary_groups
+
+    path = tmp_path / "vocab.json"
+    path.write_text(json.dumps({"shoe": ["boots", "Velvet "], "bag_brand": ["selvane"], "shoe_brand": ["selvane"]}))
+    groups = {(r.group_name, r.LABEL_NAME) for r in vocabulary_groups(read_vocabulary_json(spark, str(path))).collect()}
+    assert groups == {("shoe", "boots"), ("shoe", "Velvet "), ("bag_brand", "selvane"), ("shoe_brand", "selvane")}
+
+
+def test_flat_cohort_files_named_after_file(spark, tmp_path):
+    from trendlift.sources.storage import read_trend_files
+
+    for i, name in enumerate(["a b", "x+y", "007"]):
+        spark.createDataFrame([(i, name)], "AUTHORID bigint, trend_name string").coalesce(1).write.parquet(
+            str(tmp_path / "tmp" / str(i))
+        )
+        part = next((tmp_path / "tmp" / str(i)).glob("part-*.parquet"))
+        part.rename(tmp_path / f"{name}.parquet")
+    got = sorted((r.trend_name, r.AUTHORID) for r in read_trend_files(spark, str(tmp_path)).collect())
+    assert got == [("007", 2), ("a b", 0), ("x+y", 1)]
