@@ -93,3 +93,29 @@ def test_random_forest_importances(spark, odd_dir):
         assert [r.rank for r in sorted(rs, key=lambda r: r.rank)] == list(range(1, len(rs) + 1))
         assert all(r.feature != {"BASELINE_SEGMENTATION": "NB_FOLLOWERS", "IS_COLLAB": "PROP_COLLAB_POSTS",
                                  "IS_SPORT": "PROP_SPORT_POSTS"}[col] for r in rs)
+
+
+def test_graph_embeddings_rank_held_out_edges(spark, odd_dir):
+    """Embeddings fitted without 20% of the author-label edges still score those edges
+    above random author-label pairs (held-out ranking accuracy)."""
+    from pyspark.sql import functions as F
+
+    from trendlift.operators.models import author_graph_embeddings, author_label_edges
+    from trendlift.plans.panel import Panel
+
+    facts = Panel(spark, odd_dir).facts
+    edges = author_label_edges(facts).withColumn("item", F.concat("TYPE", F.lit(":"), "LABEL_NAME"))
+    held = edges.where(F.pmod(F.xxhash64("AUTHORID", "item"), F.lit(5)) == 0)
+    kept_images = facts.join(held.select("AUTHORID", "TYPE", "LABEL_NAME"), on=["AUTHORID", "TYPE", "LABEL_NAME"], how="left_anti")
+    emb = {(r.node_type, r.node_id): np.array(r.embedding) for r in author_graph_embeddings(kept_images).collect()}
+    labels = [k[1] for k in emb if k[0] == "label"]
+    rng = np.random.default_rng(0)
+    wins = total = 0
+    for r in held.collect():
+        a, lab = emb.get(("author", str(r.AUTHORID))), emb.get(("label", r.item))
+        if a is None or lab is None:
+            continue
+        other = emb[("label", labels[rng.integers(len(labels))])]
+        wins += float(a @ lab > a @ other) + 0.5 * float(a @ lab == a @ other)
+        total += 1
+    assert total > 50 and wins / total > 0.6

@@ -126,3 +126,12 @@ def test_association_rules_brute_force(spark, odd_dir, brute):
     assert set(got) == set(want)
     for k in want:
         assert got[k] == pytest.approx(want[k])
+
+
+def test_dense_index_is_a_bijection(spark):
+    from trendlift.operators.pairs import dense_index
+
+    values = [(v,) for v in [40_000_000_001, 5, 5, 17, -3, None, 2**40]]
+    got = dense_index(spark.createDataFrame(values, "v bigint").repartition(3), "v").collect()
+    assert sorted(r.idx for r in got) == [0, 1, 2, 3, 4]
+    assert sorted(r.v for r in got) == sorted({v for (v,) in values if v is not None})

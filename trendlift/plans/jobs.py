@@ -434,3 +434,9 @@ def caption_similarity_panel(spark: SparkSession, base: str) -> DataFrame:
 def trend_monthly_reach(spark: SparkSession, base: str) -> DataFrame:
     t = Panel(spark, base).tables
     return lift.trend_monthly_reach(t.cohorts, t.posts)
+
+
+def author_graph_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.models import author_graph_embeddings as fit
+
+    return fit(Panel(spark, base).facts)
