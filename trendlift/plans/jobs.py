@@ -51,18 +51,18 @@ def flag_collab_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_authors(spark: SparkSession, base: str) -> DataFrame:
-    return Panel(spark, base).merged_authors.select("AUTHORID", "NB_FOLLOWERS")
+    return Panel(spark, base).merged_authors
 
 
 def segment_by_followers(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.segments import segment_by_followers as band
 
-    return band(Panel(spark, base).merged_authors).select("AUTHORID", "NB_FOLLOWERS", "BASELINE_SEGMENTATION")
+    return band(Panel(spark, base).merged_authors)
 
 
 def author_engagement_stats(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base)
-    return features.author_engagement_stats(p.merged_authors.select("AUTHORID", "NB_FOLLOWERS"), p.flagged_posts)
+    return features.author_engagement_stats(p.merged_authors, p.flagged_posts)
 
 
 def labelled_posts(spark: SparkSession, base: str) -> DataFrame:
@@ -86,8 +86,7 @@ def author_image_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def author_image_shares(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base)
-    merged = p.merged_authors.select("AUTHORID", "NB_FOLLOWERS")
-    return features.author_image_shares(merged, features.author_image_counts(p.facts))
+    return features.author_image_shares(p.merged_authors, features.author_image_counts(p.facts))
 
 
 def strict_sport_shares(spark: SparkSession, base: str) -> DataFrame:

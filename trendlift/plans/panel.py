@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlift.operators import features
 from trendlift.operators.segments import segment_by_collab, segment_by_sport
 from trendlift.sources.tables import PanelTables
-from trendlift.sources.vocabulary import CLOTHING_GROUP, SPORT_GROUP, group_labels
+from trendlift.sources.vocabulary import CLOTHING_GROUP, SPORT_GROUP, group_map
 
 
 # Columns of labelled posts that the analytics read; the caption is left out.
@@ -47,13 +47,17 @@ class Panel:
         self.tables = PanelTables(spark, base)
         self.materialize = materialize
 
+    @cached_property
+    def vocabulary_groups(self) -> dict[str, list[str]]:
+        return group_map(self.tables.vocabulary)
+
     @cached_property
     def sport_labels(self) -> list[str]:
-        return group_labels(self.tables.vocabulary, SPORT_GROUP)
+        return self.vocabulary_groups.get(SPORT_GROUP, [])
 
     @cached_property
     def clothing_labels(self) -> list[str]:
-        return group_labels(self.tables.vocabulary, CLOTHING_GROUP)
+        return self.vocabulary_groups.get(CLOTHING_GROUP, [])
 
     @cached_property
     def flagged_posts(self) -> DataFrame:

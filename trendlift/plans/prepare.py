@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlift.operators import features
 from trendlift.sources.storage import write_and_read, write_table
 from trendlift.sources.tables import PanelTables
-from trendlift.sources.vocabulary import CLOTHING_GROUP, SPORT_GROUP, group_labels
+from trendlift.sources.vocabulary import CLOTHING_GROUP, SPORT_GROUP, group_map
 
 # Names of the prepared tables below the output folder.
 AUTHORS = "authors_features"
@@ -34,8 +34,8 @@ def prepare_dataset(spark: SparkSession, base: str, out: str) -> DataFrame:
     # Reading every table first checks its required columns and types.
     authors, segmentations = tables.authors, tables.segmentations
     posts, labels, vocabulary = tables.posts, tables.labels, tables.vocabulary
-    sport_labels = group_labels(vocabulary, SPORT_GROUP)
-    clothing_labels = group_labels(vocabulary, CLOTHING_GROUP)
+    groups = group_map(vocabulary)
+    sport_labels, clothing_labels = groups.get(SPORT_GROUP, []), groups.get(CLOTHING_GROUP, [])
 
     write_table(labels, prepared_path(out, LABELS))
     flagged = write_and_read(spark, features.flag_collab_posts(posts), prepared_path(out, POSTS))

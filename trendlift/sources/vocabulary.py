@@ -58,3 +58,17 @@ def known_labels(vocabulary: DataFrame) -> DataFrame:
     return vocabulary_groups(vocabulary).select(
         F.col("group_name").alias("TYPE"), "LABEL_NAME"
     )
+
+
+def group_map(vocabulary: DataFrame) -> dict[str, list[str]]:
+    """Every group's distinct labels in one pass over the (small, fixed) vocabulary."""
+    rows = (
+        vocabulary_groups(vocabulary)
+        .groupBy("group_name")
+        .agg(F.array_sort(F.collect_set("LABEL_NAME")).alias("labels"))
+        .collect()
+    )
+    groups = {r.group_name: list(r.labels) for r in rows}
+    if sum(len(v) for v in groups.values()) > MAX_GROUP_LABELS:
+        raise ValueError(f"vocabulary has more than {MAX_GROUP_LABELS} labels")
+    return groups
