@@ -19,6 +19,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlift.session import checkpointed
+
 # Split captions on anything that is not a letter, digit, '#' or '_' (hashtags stay whole).
 TOKEN_PATTERN = r"[^\p{L}\p{N}#_]+"
 VECTOR_SIZE = 32
@@ -46,7 +48,7 @@ def caption_model(posts: DataFrame, vector_size: int = VECTOR_SIZE, min_count: i
     tokens = RegexTokenizer(
         inputCol="POST_CAPTION", outputCol="tokens", pattern=TOKEN_PATTERN, toLowercase=True, minTokenLength=1
     ).transform(post_captions(posts))
-    tokens = tokens.where(F.size("tokens") > 0).checkpoint()
+    tokens = tokens.where(F.size("tokens") > 0).transform(checkpointed)
     w2v = Word2Vec(
         vectorSize=vector_size, minCount=min_count, seed=seed, inputCol="tokens", outputCol="vec", maxIter=2
     )
@@ -66,7 +68,7 @@ def author_caption_vectors(posts: DataFrame, **kwargs) -> tuple[DataFrame, objec
 def caption_embedding_clusters(posts: DataFrame, k: int = 8, seed: int = SEED) -> DataFrame:
     """(AUTHORID, n_posts, cluster): k-means groups of authors by caption embedding."""
     authors, _ = author_caption_vectors(posts)
-    authors = authors.checkpoint()
+    authors = authors.transform(checkpointed)
     model = KMeans(k=k, seed=seed, featuresCol="vec", predictionCol="cluster", maxIter=100).fit(authors)
     return model.transform(authors).select("AUTHORID", "n_posts", F.col("cluster").cast("int"))
 
@@ -88,7 +90,7 @@ def caption_similarity_panel(
     literals.
     """
     authors, model = author_caption_vectors(posts)
-    authors = authors.checkpoint()
+    authors = authors.transform(checkpointed)
     spark = posts.sparkSession
     words = model.getVectors()
     phrase_rows = [(name, w) for name, text in panels.items() for w in RegexTokenizer(

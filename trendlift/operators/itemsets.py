@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trendlift.functions.columns import is_valid_item, item_name
 from trendlift.operators.pairs import MAX_DENSE_ITEMS, index_items, pair_counts
+from trendlift.session import checkpointed
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
@@ -37,13 +38,13 @@ def label_cooccurrence_pairs(labelled: DataFrame) -> DataFrame:
     """(item_a, item_b, n_images, n_authors) for every pair of items seen together on an image."""
     sets = image_item_sets(labelled)
     rows = sets.select("IMAGE_ID", "AUTHORID", F.explode("items").alias("item"))
-    names = index_items(rows, "item").checkpoint()
+    names = index_items(rows, "item").transform(checkpointed)
     n_items = names.count()
     if n_items > MAX_DENSE_ITEMS:
         raise ValueError(f"{n_items} distinct labels exceed the pair-count limit of {MAX_DENSE_ITEMS}")
     # The item dictionary's size is checked just above, so it may be broadcast.
     # The (image, author, item index) rows feed two branches; cut lineage once.
-    indexed = rows.join(F.broadcast(names), on="item").checkpoint()
+    indexed = rows.join(F.broadcast(names), on="item").transform(checkpointed)
     per_image = indexed.groupBy("IMAGE_ID").agg(F.collect_set("idx").alias("items"))
     images = pair_counts(per_image, n_items).where(F.col("a") < F.col("b")).withColumnRenamed("n", "n_images")
     # An author counts once for a pair when any of their images holds both:
@@ -80,7 +81,7 @@ def _pairs_of(arr: str):
 
 def _fit(labelled: DataFrame, min_support: float, min_confidence: float):
     # FP-growth passes over the transactions several times; read the facts once.
-    sets = image_item_sets(labelled).select("IMAGE_ID", "AUTHORID", "items").checkpoint()
+    sets = image_item_sets(labelled).select("IMAGE_ID", "AUTHORID", "items").transform(checkpointed)
     fp = FPGrowth(
         itemsCol="items",
         minSupport=max(min_support - _SUPPORT_SLACK, 0.0),
@@ -153,7 +154,7 @@ def itemset_cohorts(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> Da
     sets = frequent.select(
         F.array_join("items", " & ").alias("trend_name"), F.size("items").alias("k"), F.explode("items").alias("item")
     )
-    image_items = image_item_sets(labelled).checkpoint().select("IMAGE_ID", "AUTHORID", F.explode("items").alias("item"))
+    image_items = image_item_sets(labelled).transform(checkpointed).select("IMAGE_ID", "AUTHORID", F.explode("items").alias("item"))
     hits = image_items.join(sets, on="item").groupBy("trend_name", "k", "IMAGE_ID", "AUTHORID").agg(
         F.count(F.lit(1)).alias("m")
     )

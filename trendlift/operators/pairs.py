@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlift.session import checkpointed
+
 # Largest item dimension for which a task builds the dense Gram matrix.
 MAX_DENSE_ITEMS = 8_192
 
@@ -116,7 +118,7 @@ def dense_index(df: DataFrame, column: str, name: str = "idx") -> DataFrame:
     """
     distinct = (
         df.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_pid", F.spark_partition_id())
-    ).checkpoint()
+    ).transform(checkpointed)
     counts = distinct.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_pid", "_off")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.columns import month_bucket
+from trendlift.session import checkpointed
 
 # Default seasonal comparison: summer 2023 against winter 2023-24.
 SUMMER_MONTHS = ("2023-06", "2023-07", "2023-08")
@@ -149,7 +150,7 @@ def seasonal_trends(
     The season picks the label; the members are every author who ever posted
     it with that type. ``trend_name`` is tag + '_' + label.
     """
-    base = label_month_authors(labelled, label_type).checkpoint()
+    base = label_month_authors(labelled, label_type).transform(checkpointed)
     grid = _grid_from(base)
     diffs = seasonal_label_differences(
         minmax_scaled_counts(grid), summer, winter, threshold, summer_tag, winter_tag
@@ -180,7 +181,7 @@ def seasonal_trends_every_year(
     Scaling covers the whole history. A year needs at least one grid month in
     each period. ``trend_name`` is yy + 'W_' + label or yy + 'S_' + label.
     """
-    base = label_month_authors(labelled, label_type).checkpoint()
+    base = label_month_authors(labelled, label_type).transform(checkpointed)
     scaled = minmax_scaled_counts(_grid_from(base))
     year = F.substring("month_year", 1, 4).cast("int")
     month = F.substring("month_year", 6, 2).cast("int")

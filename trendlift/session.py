@@ -57,9 +57,11 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a unit test), a fresh local folder
-    is made and registered as the checkpoint folder, so ``checkpoint()`` and
-    the jobs' written tables land in the same place.
+    When the session has none and runs in local mode (a laptop or a unit
+    test), a fresh local folder is made and registered as the checkpoint
+    folder, so ``checkpoint()`` and the jobs' written tables land in the same
+    place. On a cluster a machine-local folder would not be shared by the
+    executors, so the setting is required there.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -68,6 +70,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a random sub-folder; its parent is the root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="trendlift-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -94,3 +98,13 @@ def is_local(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder (registered first if needed).
+
+    A reliable checkpoint: the data is written to the shared folder and the
+    lineage is cut, so a lost executor never recomputes what came before.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
