@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.columns import share
+from trendlift.session import checkpointed
 
 BASELINE = "BASELINE_SEGMENTATION"
 BASELINE_SEGMENTS = ("EDGY", "MAINSTREAM", "TRENDY")
@@ -78,7 +79,10 @@ def score_cohorts(
     * seg_count, seg_total: the counts behind ``share``.
     """
     keys = list(trend_keys)
-    seg_long = long_segments(authors, segment_columns)
+    # The segments are read twice (the join and the population shares); one
+    # small row per author and segmentation is checkpointed so the author
+    # features behind them are computed once.
+    seg_long = long_segments(authors, segment_columns).transform(checkpointed)
     columns = F.array(*[F.lit(c) for c in segment_columns])
     rows = cohorts.select("AUTHORID", *keys, F.explode(columns).alias("segment_column"))
     joined = rows.join(seg_long, on=["AUTHORID", "segment_column"], how="left")

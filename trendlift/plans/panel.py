@@ -32,13 +32,20 @@ FACT_COLUMNS = [
 ]
 
 
+# Below this many label rows, recomputing the posts-by-labels join in each
+# branch is cheaper than writing and re-reading it (measured on local runs).
+STAGE_MIN_LABEL_ROWS = 50_000_000
+
+
 class Panel:
     """Derived tables of one panel folder.
 
-    With ``materialize=True`` the labelled posts that analytics read (without
-    captions) are written once, as Parquet below the shared folder, and every
-    later use reads that copy: a job that uses them in several branches then
-    runs the posts-by-labels join once, and lineage is cut there.
+    With ``materialize=True``, and when the label table has at least
+    ``STAGE_MIN_LABEL_ROWS`` rows, the labelled posts that analytics read
+    (without captions) are written once as Parquet below the shared folder
+    and every later use reads that copy: a job that uses them in several
+    branches then runs the posts-by-labels join once, and lineage is cut
+    there. The row count is answered from Parquet footers.
     """
 
     def __init__(self, spark: SparkSession, base: str, materialize: bool = False):
@@ -75,7 +82,7 @@ class Panel:
     def facts(self) -> DataFrame:
         """Labelled posts without captions; written once when the panel materializes."""
         slim = self.labelled.select(*FACT_COLUMNS)
-        if not self.materialize:
+        if not self.materialize or self.tables.labels.count() < STAGE_MIN_LABEL_ROWS:
             return slim
         from trendlift.sources.storage import stage
 
