@@ -69,3 +69,30 @@ def test_flat_cohort_files_named_after_file(spark, tmp_path):
         part.rename(tmp_path / f"{name}.parquet")
     got = sorted((r.trend_name, r.AUTHORID) for r in read_trend_files(spark, str(tmp_path)).collect())
     assert got == [("007", 2), ("a b", 0), ("x+y", 1)]
+
+
+def test_nanosecond_timestamps_read_as_timestamp_ntz(spark, tmp_path):
+    from datetime import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from trendlift.sources.tables import read_table
+
+    when = datetime(2023, 12, 24, 18, 30, 15, 123456)
+    table = pa.table({
+        "IMAGE_ID": pa.array([1], pa.int64()), "POST_ID": pa.array([2], pa.int64()),
+        "AUTHORID": pa.array([3], pa.int64()),
+        "POST_PUBLICATION_DATE": pa.array([when], pa.timestamp("ns")),
+        "POST_CAPTION": pa.array(["x"]), "NB_LIKES": pa.array([1], pa.int64()),
+        "COMMENT_COUNT": pa.array([0], pa.int64()),
+    })
+    pq.write_table(table, str(tmp_path / "mart_images_of_posts.parquet"), version="2.6", coerce_timestamps=None)
+    previous = spark.conf.get("spark.sql.legacy.parquet.nanosAsLong", "false")
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    try:
+        df = read_table(spark, str(tmp_path), "mart_images_of_posts")
+        assert df.schema["POST_PUBLICATION_DATE"].dataType == T.TimestampNTZType()
+        assert df.first().POST_PUBLICATION_DATE == when
+    finally:
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", previous)

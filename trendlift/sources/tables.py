@@ -83,6 +83,11 @@ def conform(df: DataFrame, required: dict[str, T.DataType], table: str = "table"
         if any(isinstance(have, a) and isinstance(wanted, b) for a, b in _WIDENING):
             casts[column] = F.col(column).cast(wanted)
             continue
+        if isinstance(have, T.LongType) and isinstance(wanted, T.TimestampNTZType):
+            # Nanosecond Parquet timestamps (as pandas writes them) arrive as
+            # bigint nanoseconds when spark.sql.legacy.parquet.nanosAsLong is on.
+            casts[column] = F.timestamp_micros(F.floor(F.col(column) / 1000)).cast(wanted)
+            continue
         raise SchemaError(f"{table}: column {column!r} is {have.simpleString()}, expected {wanted.simpleString()}")
     return df.withColumns(casts) if casts else df
 
