@@ -126,16 +126,6 @@ def seasonal_label_differences(
     )
 
 
-def label_authors(labelled: DataFrame, label_type: str | None = None) -> DataFrame:
-    """Distinct (TYPE, LABEL_NAME, AUTHORID) over all dates."""
-    return (
-        _typed_rows(labelled, label_type)
-        .where(F.col("LABEL_NAME").isNotNull())
-        .select("TYPE", "LABEL_NAME", "AUTHORID")
-        .distinct()
-    )
-
-
 def seasonal_trends(
     labelled: DataFrame,
     label_type: str | None = "pattern",

@@ -8,7 +8,6 @@ stays on; divisions that may hit zero use ``try_divide``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -82,24 +81,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "trendlift", *parts])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's os functions can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def checkpointed(df):
     """``df.checkpoint()`` into the shared folder (registered first if needed).
 

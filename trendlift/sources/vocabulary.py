@@ -34,41 +34,12 @@ def read_vocabulary_json(spark: SparkSession, path: str) -> DataFrame:
     return parsed.select(F.explode("groups").alias("group_name", "labels"))
 
 
-def group_labels(vocabulary: DataFrame, group: str) -> list[str]:
-    """The labels of one group, for use in an ``isin`` predicate.
-
-    The vocabulary has a fixed, small size, so collecting one group is bounded;
-    the guard stops a mis-loaded table from being pulled to the driver.
-    """
-    rows = (
-        vocabulary.where(F.col("group_name") == group)
-        .select(F.explode("labels").alias("label"))
-        .where(F.col("label").isNotNull())
-        .distinct()
-        .limit(MAX_GROUP_LABELS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_GROUP_LABELS:
-        raise ValueError(f"vocabulary group {group!r} has more than {MAX_GROUP_LABELS} labels")
-    return sorted(r.label for r in rows)
-
-
-def known_labels(vocabulary: DataFrame) -> DataFrame:
-    """(TYPE, LABEL_NAME) pairs the vocabulary declares, groups read as types."""
-    return vocabulary_groups(vocabulary).select(
-        F.col("group_name").alias("TYPE"), "LABEL_NAME"
-    )
-
-
 def group_map(vocabulary: DataFrame) -> dict[str, list[str]]:
     """Every group's distinct labels in one pass over the (small, fixed) vocabulary."""
-    rows = (
-        vocabulary_groups(vocabulary)
-        .groupBy("group_name")
-        .agg(F.array_sort(F.collect_set("LABEL_NAME")).alias("labels"))
-        .collect()
-    )
-    groups = {r.group_name: list(r.labels) for r in rows}
-    if sum(len(v) for v in groups.values()) > MAX_GROUP_LABELS:
+    rows = vocabulary_groups(vocabulary).limit(MAX_GROUP_LABELS + 1).collect()
+    if len(rows) > MAX_GROUP_LABELS:
         raise ValueError(f"vocabulary has more than {MAX_GROUP_LABELS} labels")
-    return groups
+    groups: dict[str, list[str]] = {}
+    for r in rows:
+        groups.setdefault(r.group_name, []).append(r.LABEL_NAME)
+    return {g: sorted(labels) for g, labels in groups.items()}
