@@ -93,3 +93,19 @@ def test_missing_period_months_average_what_is_present(spark):
     counts = {"2023-06": 4, "2024-03": 2}
     row = trends.seasonal_label_differences(trends.minmax_scaled_counts(_grid(spark, counts))).first()
     assert row.p2_months == 0 and row.diff is None and row.tag is None and row.position == 1
+
+
+def test_cohorts_are_all_time(spark):
+    from datetime import datetime
+
+    # Made-up label rows: 'fur' is a winter label; author 9 posted it only in March.
+    rows = []
+    for month, n in [("2023-06", 1), ("2023-07", 1), ("2023-08", 1), ("2023-11", 4), ("2023-12", 4), ("2024-01", 4)]:
+        y, m = map(int, month.split("-"))
+        rows += [(1, "pattern", "fur", datetime(y, m, 10))] * n
+        rows += [(2, "pattern", "plain", datetime(y, m, 10))]
+    rows.append((9, "pattern", "fur", datetime(2024, 3, 5)))
+    rows.append((7, "pattern", "fur", None))
+    facts = spark.createDataFrame(rows, "AUTHORID bigint, TYPE string, LABEL_NAME string, POST_PUBLICATION_DATE timestamp_ntz")
+    got = {(r.trend_name, r.AUTHORID) for r in trends.seasonal_trends(facts, "pattern").collect()}
+    assert got == {("23W_fur", 1), ("23W_fur", 9), ("23W_fur", 7)}
