@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.functions.columns import is_valid_item, item_name
-from trendlift.operators.pairs import MAX_DENSE_ITEMS, index_items, pair_counts
 from trendlift.session import checkpointed
 
 MIN_SUPPORT = 0.01
@@ -35,39 +34,22 @@ def image_item_sets(labelled: DataFrame) -> DataFrame:
 
 
 def label_cooccurrence_pairs(labelled: DataFrame) -> DataFrame:
-    """(item_a, item_b, n_images, n_authors) for every pair of items seen together on an image."""
+    """(item_a, item_b, n_images, n_authors) for every pair of items seen together on an image.
+
+    Each image lists the pairs of its distinct items (an image carries a
+    handful of labels, so a handful of pairs), and one aggregation counts the
+    images per pair and, in its two-phase distinct step, the authors. Both
+    phases combine map-side, so a popular pair never gathers raw rows.
+    """
     sets = image_item_sets(labelled)
-    rows = sets.select("IMAGE_ID", "AUTHORID", F.explode("items").alias("item"))
-    names = index_items(rows, "item").transform(checkpointed)
-    n_items = names.count()
-    if n_items > MAX_DENSE_ITEMS:
-        raise ValueError(f"{n_items} distinct labels exceed the pair-count limit of {MAX_DENSE_ITEMS}")
-    # The item dictionary's size is checked just above, so it may be broadcast.
-    # The (image, author, item index) rows feed two branches; cut lineage once.
-    indexed = rows.join(F.broadcast(names), on="item").transform(checkpointed)
-    per_image = indexed.groupBy("IMAGE_ID").agg(F.collect_set("idx").alias("items"))
-    images = pair_counts(per_image, n_items).where(F.col("a") < F.col("b")).withColumnRenamed("n", "n_images")
-    # An author counts once for a pair when any of their images holds both:
-    # each image lists its label pairs (a handful per image), made distinct
-    # per author with map-side combine before the shuffle.
-    per_author_pairs = (
-        indexed.groupBy("AUTHORID", "IMAGE_ID")
-        .agg(F.collect_set("idx").alias("s"))
-        .select("AUTHORID", F.explode(_pairs_of("s")).alias("p"))
-        .select("AUTHORID", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
-        .distinct()
-    )
-    authors = per_author_pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_authors"))
-    out = images.join(authors, on=["a", "b"])
-    return (
-        out.join(names.select(F.col("idx").alias("a"), F.col("item").alias("item_a")), on="a")
-        .join(names.select(F.col("idx").alias("b"), F.col("item").alias("item_b")), on="b")
-        .select("item_a", "item_b", F.col("n_images").cast("bigint"), F.col("n_authors").cast("bigint"))
+    pairs = sets.select("AUTHORID", F.explode(_pairs_of("items")).alias("p"))
+    return pairs.groupBy(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b")).agg(
+        F.count(F.lit(1)).alias("n_images"), F.count_distinct("AUTHORID").alias("n_authors")
     )
 
 
 def _pairs_of(arr: str):
-    """Ordered pairs (a < b) of one image's label indexes (an image holds a few labels)."""
+    """Ordered pairs (a < b) of one image's distinct items (an image holds a few labels)."""
     return F.flatten(
         F.transform(
             F.array_sort(F.col(arr)),
