@@ -109,3 +109,25 @@ def test_cohorts_are_all_time(spark):
     facts = spark.createDataFrame(rows, "AUTHORID bigint, TYPE string, LABEL_NAME string, POST_PUBLICATION_DATE timestamp_ntz")
     got = {(r.trend_name, r.AUTHORID) for r in trends.seasonal_trends(facts, "pattern").collect()}
     assert got == {("23W_fur", 1), ("23W_fur", 9), ("23W_fur", 7)}
+
+
+def test_exact_median_with_one_hot_key(spark):
+    import random
+    import statistics
+
+    # Made-up values: key 1 holds most rows and many distinct values.
+    rnd = random.Random(4)
+    rows = [(1, rnd.randint(0, 5000)) for _ in range(20_000)]
+    rows += [(k, rnd.choice([None, 3, 3, 8, 10, 40])) for k in range(2, 60) for _ in range(k % 5 + 1)]
+    rows += [(99, None)]
+    df = spark.createDataFrame(rows, "k bigint, x bigint").repartition(7)
+    got = {r.k: r.median_x for r in features.exact_medians(df, "k", ["x"]).collect()}
+    by_key = {}
+    for k, x in rows:
+        by_key.setdefault(k, []).append(x)
+    for k, xs in by_key.items():
+        vals = [x for x in xs if x is not None]
+        if vals:
+            assert got[k] == statistics.median(vals)
+        else:
+            assert k not in got or got[k] is None

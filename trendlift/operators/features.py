@@ -11,8 +11,8 @@ Shuffle plan, for one pass over the facts:
   with map-side partial aggregation, so a very large account never lands as
   raw rows in one task;
 * the exact median is computed from a per-author value histogram
-  (value -> count), pre-aggregated before the shuffle. Its size grows with
-  the number of distinct values, not with the number of rows.
+  (value -> count), pre-aggregated before the shuffle and ranked by a
+  distributed prefix sum, so even one author's values are split over tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.columns import is_collab_caption, nan_to_null, parse_number, share
+from trendlift.session import checkpointed
 
 OBJECT_DETECTION = "object_detection"
 
@@ -56,6 +57,12 @@ def exact_medians(df: DataFrame, key: str, measures: list[str]) -> DataFrame:
 
     Returns ``key`` plus ``median_<measure>`` columns. An even count's median is
     the mean of the two middle values; a key with no non-null value gets null.
+
+    The histogram (key, measure, value -> count) is range-partitioned on
+    (key, measure, value), so a key with very many distinct values spans
+    several tasks. Each task takes running sums over its slice; a slice's
+    offset is the total of the earlier slices of the same key (a table of
+    one row per task and key), which turns the local sums into exact ranks.
     """
     pairs = F.explode(
         F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
@@ -66,26 +73,36 @@ def exact_medians(df: DataFrame, key: str, measures: list[str]) -> DataFrame:
         .where(F.col("value").isNotNull())
         .groupBy(key, "measure", "value")
         .agg(F.count(F.lit(1)).alias("c"))
-        # One partition per key keeps the window and the final pivot shuffle-free.
-        .repartition(key)
     )
-    ordered = Window.partitionBy(key, "measure").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(key, "measure")
-    ranked = hist.withColumn("cum", F.sum("c").over(ordered)).withColumn("n", F.sum("c").over(whole))
+    sliced = (
+        hist.repartitionByRange(key, "measure", "value")
+        .withColumn("_slice", F.spark_partition_id())
+        .transform(checkpointed)
+    )
+    group = [key, "measure"]
+    in_slice = Window.partitionBy("_slice", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumn("_local", F.sum("c").over(in_slice))
+    totals = sliced.groupBy("_slice", *group).agg(F.sum("c").alias("_slice_total"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_slice_total").over(earlier), F.lit(0))).withColumn(
+        "n", F.sum("_slice_total").over(Window.partitionBy(*group))
+    )
+    ranked = local.join(offsets.select("_slice", *group, "_offset", "n"), on=["_slice", *group]).withColumn(
+        "cum", F.col("_local") + F.col("_offset")
+    )
     lo = F.floor((F.col("n") - 1) / 2)
     hi = F.floor(F.col("n") / 2)
     start = F.col("cum") - F.col("c")
-    per_measure = ranked.groupBy(key, "measure").agg(
+    per_measure = ranked.groupBy(*group).agg(
         F.max(F.when((start <= lo) & (lo < F.col("cum")), F.col("value"))).alias("lo_v"),
         F.max(F.when((start <= hi) & (hi < F.col("cum")), F.col("value"))).alias("hi_v"),
     )
-    medians = per_measure.groupBy(key).agg(
+    return per_measure.groupBy(key).agg(
         *[
             F.max(F.when(F.col("measure") == m, (F.col("lo_v") + F.col("hi_v")) / 2.0)).alias(f"median_{m}")
             for m in measures
         ]
     )
-    return medians
 
 
 def author_post_stats(flagged_posts: DataFrame) -> DataFrame:
