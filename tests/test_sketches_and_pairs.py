@@ -135,3 +135,45 @@ def test_dense_index_is_a_bijection(spark):
     got = dense_index(spark.createDataFrame(values, "v bigint").repartition(3), "v").collect()
     assert sorted(r.idx for r in got) == [0, 1, 2, 3, 4]
     assert sorted(r.v for r in got) == sorted({v for (v,) in values if v is not None})
+
+
+def test_chi_squared_against_counts(spark, odd_dir):
+    import math
+
+    from trendlift.plans.sql import reference_sql
+
+    cols, rows = duck_rows(
+        "WITH p AS (" + reference_sql()["prepare_dataset"] + "), "
+        "pop AS (SELECT BASELINE_SEGMENTATION s, count(*) n FROM p WHERE BASELINE_SEGMENTATION IS NOT NULL GROUP BY 1), "
+        "j AS (SELECT c.trend_name, p.BASELINE_SEGMENTATION s FROM analyst_cohorts c LEFT JOIN p ON c.AUTHORID = p.AUTHORID) "
+        "SELECT j.trend_name, pop.s, count(j.s) FILTER (WHERE j.s = pop.s), pop.n / sum(pop.n) OVER (PARTITION BY j.trend_name) "
+        "FROM (SELECT DISTINCT trend_name FROM j) t JOIN j ON j.trend_name = t.trend_name CROSS JOIN pop GROUP BY 1, 2, pop.n",
+        odd_dir,
+    )
+    observed = {}
+    for trend, seg, o, share in rows:
+        observed.setdefault(trend, {})[seg] = (o, share)
+    got = {r.trend_name: r for r in jobs.chi_squared_trend_test(spark, odd_dir).collect()}
+    for trend, cells in observed.items():
+        n = sum(o for o, _ in cells.values())
+        if n == 0:
+            assert trend not in got
+            continue
+        stat = sum((o - n * s) ** 2 / (n * s) for o, s in cells.values())
+        r = got[trend]
+        assert (r.n, r.dof) == (n, len(cells) - 1)
+        assert r.statistic == pytest.approx(stat)
+        if r.dof == 2:
+            # With two degrees of freedom the upper tail is exactly exp(-x / 2).
+            assert r.p_value == pytest.approx(math.exp(-stat / 2), rel=1e-9, abs=1e-300)
+
+
+def test_chi_squared_tail_closed_forms():
+    import math
+
+    from trendlift.operators.lift import _gamma_q
+
+    for x in [0.01, 0.3, 1.0, 2.5, 7.0, 30.0]:
+        assert _gamma_q(0.5, x) == pytest.approx(math.erfc(math.sqrt(x)), rel=1e-9, abs=1e-300)
+        assert _gamma_q(1.0, x) == pytest.approx(math.exp(-x), rel=1e-9, abs=1e-300)
+        assert _gamma_q(2.0, x) == pytest.approx(math.exp(-x) * (1 + x), rel=1e-9, abs=1e-300)
