@@ -64,10 +64,12 @@ def _pairs_of(arr: str):
 def _fit(labelled: DataFrame, min_support: float, min_confidence: float):
     # FP-growth passes over the transactions several times; read the facts once.
     sets = image_item_sets(labelled).select("IMAGE_ID", "AUTHORID", "items").transform(checkpointed)
+    # Mining is split into item groups; one group per core spreads it over the cluster.
     fp = FPGrowth(
         itemsCol="items",
         minSupport=max(min_support - _SUPPORT_SLACK, 0.0),
         minConfidence=min_confidence,
+        numPartitions=sets.sparkSession.sparkContext.defaultParallelism,
     )
     return sets, fp.fit(sets)
 
