@@ -23,18 +23,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both = links.where(F.col("a") != F.col("b")).select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link"))
     rest = stage(both.select("link.*").distinct(), "links")
-    labels = None
-    turn = 0
+    rounds: list[DataFrame] = []
     while not rest.isEmpty():
-        turn += 1
-        order = lambda node: F.struct(F.xxhash64(node, F.lit(turn)).alias("order"), node.alias("head"))
-        joins = stage(rest.groupBy("a").agg(F.least(order(F.col("a")), F.min(order(F.col("b"))))["head"].alias("head")), "heads")
-        labels = joins.select(F.col("a").alias("node"), "head") if labels is None else labels.join(joins.withColumnsRenamed({"a": "head", "head": "next"}), "head", "left").select("node", F.coalesce("next", "head").alias("head"))
-        labels = stage(labels, "labels")
-        first = rest.join(joins, "a").select(F.col("head").alias("from"), F.col("b").alias("a"))
-        rest = first.join(joins, "a").where(F.col("from") != F.col("head")).select(F.col("from").alias("a"), F.col("head").alias("b")).distinct()
+        order = lambda node: F.struct(F.xxhash64(node, F.lit(len(rounds))).alias("order"), node.alias("head"))
+        heads = rest.groupBy("a").agg(F.least(order(F.col("a")), F.min(order(F.col("b"))))["head"].alias("head"))
+        heads = stage(heads, "heads")
+        rounds.append(heads)
+        first = rest.join(heads, "a").select(F.col("head").alias("from"), F.col("b").alias("a"))
+        rest = first.join(heads, "a").where(F.col("from") != F.col("head")).select(F.col("from").alias("a"), F.col("head").alias("b")).distinct()
         rest = stage(rest, "links")
-    if labels is None:
+    if not rounds:
         return rest.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = rounds[0].withColumnRenamed("a", "node")
+    for heads in rounds[1:]:
+        further = heads.select(F.col("a").alias("head"), F.col("head").alias("next"))
+        labels = labels.join(further, "head", "left").select("node", F.coalesce("next", "head").alias("head"))
+    labels = stage(labels, "labels")
     smallest = labels.groupBy("head").agg(F.min("node").alias("component"))
     return labels.join(smallest, "head").select("node", "component")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trendlift.llm.components import connected_components
 from trendlift.llm.tasks import free_columns, quoted, summed_histogram, with_computed
-from trendlift.llm.words import WordHashes, shingles
+from trendlift.llm.words import distinct, shingles, word_hashes
 from trendlift.sources.storage import stage
 
 # Counters that the rarity order is read from; n-grams that share one count as equally frequent.
@@ -48,12 +48,12 @@ def _signatures(frequencies, width: int, percent: int):
     """For each text: set size, 128-bit identity of the set, difference bitmap and prefix."""
 
     def make():
-        words, counts = WordHashes(), frequencies.value
+        counts = frequencies.value
 
         def sign(texts: pa.Array) -> list:
             out: list[list] = [[], [], [], [], []]
             for value in texts:
-                grams = np.unique(shingles(words.of(value.as_py() or b""), width))
+                grams = distinct(shingles(word_hashes(value.as_py() or b""), width))
                 n = len(grams)
                 row = [n, None, None, None, None]
                 if n:
@@ -76,10 +76,8 @@ def _signatures(frequencies, width: int, percent: int):
 
 def _count_grams(width: int):
     def make():
-        words = WordHashes()
-
         def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-            found = [np.unique(shingles(words.of(value.as_py()), width)) for value in batch.column(0)]
+            found = [distinct(shingles(word_hashes(value.as_py()), width)) for value in batch.column(0)]
             if found:
                 counts += np.bincount(_cells(np.concatenate(found), _ORDER_BITS), minlength=len(counts))
 
@@ -111,11 +109,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     sided = pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text a"}), "a").join(texts.withColumnsRenamed({"id": "b", "text": "text b"}), "b")
 
     def verify(batches):
-        words = WordHashes()
         for batch in batches:
             passed = []
             for one, other in zip(batch.column("text a"), batch.column("text b"), strict=True):
-                x, y = (np.unique(shingles(words.of(t.as_py()), width)) for t in (one, other))
+                x, y = (distinct(shingles(word_hashes(t.as_py()), width)) for t in (one, other))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 passed.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
