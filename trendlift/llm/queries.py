@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlift.llm import bpe, language, ngram_join, secrets
+from trendlift.llm import bpe, decontamination, language, ngram_join, quality, secrets
 
 LANGUAGES = ["en", "de", "fr", "es"]
 
@@ -52,3 +52,14 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(secrets.spelled(by_form), 256).alias("base_sha256"),
         secrets.spelled(F.col("secrets")).alias("spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item, its place and the similarity."""
+    return decontamination.find_leaks(_table(spark, base, "documents"), "doc_id", "text", _table(spark, base, "benchmark"), "item_id", "text")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept by the rules' combined judgement."""
+    judged = quality.judge_quality(_table(spark, base, "documents").select("doc_id", "text"), "text")
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "posterior")
