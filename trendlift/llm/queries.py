@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlift.llm import bpe, decontamination, language, ngram_join, quality, secrets
+from trendlift.llm import bpe, decontamination, extraction, language, ngram_join, quality, secrets, warc
 
 LANGUAGES = ["en", "de", "fr", "es"]
 
@@ -63,3 +63,16 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality counts of every document and whether it is kept by the rules' combined judgement."""
     judged = quality.judge_quality(_table(spark, base, "documents").select("doc_id", "text"), "text")
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "posterior")
+
+
+def page_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Every web page written to a WARC archive and read back: payload size and digest, and which page it repeats."""
+    archive = warc.write_archive(_table(spark, base, "pages"), "page_id", "url", "html")
+    return warc.read_archive(spark, archive).select("page_id", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"), F.when(F.col("kind") == "revisit", "revisit").otherwise("response").alias("record_type"), "refers_to")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    host = F.regexp_extract("url", r"//([^/:?#]+)", 1)
+    found = extraction.main_text(_table(spark, base, "pages").select("page_id", "url", "html"), "html", host)
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
