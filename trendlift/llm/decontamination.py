@@ -38,8 +38,12 @@ _SLACK = 3
 
 
 def _class_of(n_words: int) -> int:
-    """Window size for an item: the largest power of two within two thirds of it, so one edited word spares a window."""
-    return 1 << min(14, max(0, (2 * n_words // 3).bit_length() - 1))
+    """Window size for an item: the largest power of two within half of it, so one edited word spares a window.
+
+    Below 8 words a window says little, and items that short match whole or not at all.
+    """
+    size = 1 << min(14, max(0, (n_words // 2).bit_length() - 1))
+    return max(size, min(8, n_words))
 
 
 def _running_bits(words: np.ndarray) -> np.ndarray:
@@ -71,7 +75,8 @@ class Index:
         words = [(key, hashes) for key, text in items if len(hashes := word_hashes(text or b""))]
         self.keys = [key for key, _ in words]
         self.sizes = [len(hashes) for _, hashes in words]
-        self.shingles = [np.unique(shingles(hashes, SHINGLE)) for _, hashes in words]
+        self.ordered = [shingles(hashes, SHINGLE) for _, hashes in words]
+        self.shingles = [np.unique(grams) for grams in self.ordered]
         everything = np.concatenate(self.shingles) if words else np.zeros(0, dtype=np.uint64)
         terms, counts = np.unique(everything, return_counts=True)
         rarity = np.log1p(len(words) / counts)
@@ -113,7 +118,7 @@ class Index:
     def leaks(self, text: bytes) -> list[tuple[int, int, float]]:
         """(item key, first word, similarity) of the best match of each item in a text."""
         words = word_hashes(text)
-        best: dict[int, tuple[float, int]] = {}
+        best: dict[int, tuple[float, int, int]] = {}
         grams = None
         for start in range(0, len(words), _PIECE):
             piece = words[start : start + _PIECE + max(self.classes, default=0) - 1]
@@ -130,9 +135,13 @@ class Index:
                         there = shingles(words[max(0, first) : first + self.sizes[item]], SHINGLE)
                     weights = self.weights[item]
                     similarity = float(weights[np.isin(self.shingles[item], there)].sum() / weights.sum())
-                    if similarity >= MIN_SIMILARITY and (similarity, -first) > best.get(item, (0.0, 0)):
-                        best[item] = (similarity, -first)
-        return [(self.keys[item], max(0, -first), similarity) for item, (similarity, first) in sorted(best.items())]
+                    if similarity >= MIN_SIMILARITY:
+                        # Of neighbouring positions, the one where most shingles are in their place; then the first.
+                        ordered, at = self.ordered[item], max(0, first)
+                        there = grams[at : at + len(ordered)]
+                        in_place = int((there == ordered[: len(there)]).sum())
+                        best[item] = max(best.get(item, (0.0, 0, 0)), (similarity, in_place, -at))
+        return [(self.keys[item], -first, similarity) for item, (similarity, _, first) in sorted(best.items())]
 
 
 def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:

@@ -169,7 +169,8 @@ def identify_languages(
 
     # How often each declared value and each suffix goes with each language, and the language mix of
     # hosts, domains and everything: grouped sums, combined before they are shuffled.
-    overall = scored.agg(F.array(*[F.sum(F.col("by_text")[i]) for i in range(n)]).alias("mix")).first()["mix"] or [1.0] * n
+    overall = scored.agg(F.array(*[F.sum(F.col("by_text")[i]) for i in range(n)]).alias("mix")).first()["mix"]
+    overall = [x or 0.0 for x in overall]
     share = [(x + 1.0) / (sum(overall) + n) for x in overall]
     hosts = stage(_mix(scored.where(F.col("host").isNotNull()), ["host", "domain"], n, "host_mix"), "hosts")
     domains = hosts.groupBy("domain").agg(F.array(*[F.sum(F.col("host_mix")[i]) for i in range(n)]).alias("domain_mix"))
