@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     ev = sub.add_parser("evaluate_trends", help="score a trend folder against a segmentation")
     ev.add_argument("--trends", required=True, help="trend-set folder")
     ev.add_argument("--prepared", required=True, help="folder written by data_preparation")
+    ev.add_argument("--flat", action="store_true", help="the folder holds one Parquet file per trend, named after it")
     ev.add_argument("--segment-column", default="BASELINE_SEGMENTATION")
     ev.add_argument("--out", required=True, help="where to write the scorecard")
 
@@ -66,12 +67,12 @@ def main(argv: list[str] | None = None) -> None:
         cohorts = seasonal_trends(labelled, args.type).drop("TYPE")
         write_trend_set(cohorts, f"{args.out.rstrip('/')}/{args.type}")
     elif args.command == "evaluate_trends":
-        from trendlift.operators.lift import trend_scorecard
+        from trendlift.plans.jobs import evaluate_trend_folder
         from trendlift.plans.prepare import AUTHORS, prepared_path
-        from trendlift.sources.storage import read_trend_set, write_table
+        from trendlift.sources.storage import write_table
 
         authors = spark.read.parquet(prepared_path(args.prepared, AUTHORS))
-        card = trend_scorecard(read_trend_set(spark, args.trends), authors, args.segment_column)
+        card = evaluate_trend_folder(spark, args.trends, authors, args.segment_column, args.flat)
         write_table(card, args.out)
 
 

@@ -24,7 +24,7 @@ from trendlift.session import checkpointed
 # Split captions on anything that is not a letter, digit, '#' or '_' (hashtags stay whole).
 TOKEN_PATTERN = r"[^\p{L}\p{N}#_]+"
 VECTOR_SIZE = 32
-MIN_COUNT = 3
+MIN_COUNT = 1
 SEED = 5
 
 DEFAULT_PANELS = {
@@ -50,7 +50,8 @@ def caption_model(posts: DataFrame, vector_size: int = VECTOR_SIZE, min_count: i
     ).transform(post_captions(posts))
     tokens = tokens.where(F.size("tokens") > 0).transform(checkpointed)
     w2v = Word2Vec(
-        vectorSize=vector_size, minCount=min_count, seed=seed, inputCol="tokens", outputCol="vec", maxIter=2
+        vectorSize=vector_size, minCount=min_count, seed=seed, inputCol="tokens", outputCol="vec", maxIter=2,
+        numPartitions=tokens.sparkSession.sparkContext.defaultParallelism,
     )
     return w2v.fit(tokens), tokens
 

@@ -26,10 +26,6 @@ from trendlift.session import checkpointed
 BASELINE = "BASELINE_SEGMENTATION"
 BASELINE_SEGMENTS = ("EDGY", "MAINSTREAM", "TRENDY")
 
-# Segment values that may appear as scorecard columns before the plan refuses
-# to pivot them (a scorecard is a report, one column pair per segment).
-MAX_PIVOT_SEGMENTS = 1_000
-
 
 def _segment_text(column: str):
     return F.col(column).cast("string")
@@ -62,6 +58,7 @@ def score_cohorts(
     authors: DataFrame,
     segment_columns: Sequence[str] = (BASELINE,),
     trend_keys: Sequence[str] = ("trend_name",),
+    keep_unscored: bool = False,
 ) -> DataFrame:
     """Share, lift and member total of every population segment in every trend.
 
@@ -77,6 +74,9 @@ def score_cohorts(
     * max_lift: the greatest lift among segments present (share > 0), null
       when no member has a segment;
     * seg_count, seg_total: the counts behind ``share``.
+
+    When no author has a segment there is nothing to score and no row;
+    ``keep_unscored=True`` then keeps one row per trend with a null segment.
     """
     keys = list(trend_keys)
     # The segments are read twice (the join and the population shares); one
@@ -112,7 +112,9 @@ def score_cohorts(
         "Total",
         "_seg_total",
         "_seg_counts",
-        F.explode(F.try_element_at(pop_map.scalar(), F.col("segment_column"))).alias("p"),
+        (F.explode_outer if keep_unscored else F.explode)(
+            F.try_element_at(pop_map.scalar(), F.col("segment_column"))
+        ).alias("p"),
     )
     seg_count = F.coalesce(F.try_element_at("_seg_counts", F.col("p.segment")), F.lit(0)).cast("bigint")
     scored = exploded.select(
@@ -155,8 +157,6 @@ def scorecard(
     keys: Sequence[str] = ("trend_name",),
 ) -> DataFrame:
     """One row per trend: ``<column>_<segment>`` share and ``_lift`` per segment, Total, max_lift, rank."""
-    if len(segments) > MAX_PIVOT_SEGMENTS:
-        raise ValueError(f"{len(segments)} segments are too many for scorecard columns")
     aggs = []
     for s in segments:
         aggs.append(F.coalesce(F.max(F.when(F.col("segment") == s, F.col("share"))), F.lit(0.0)).alias(f"{segment_column}_{s}"))
@@ -184,21 +184,18 @@ def trend_scorecard(
     """
     if segments is None:
         segments = BASELINE_SEGMENTS if segment_column == BASELINE else distinct_segments(authors, segment_column)
-    long = score_cohorts(cohorts, authors, [segment_column])
+    long = score_cohorts(cohorts, authors, [segment_column], keep_unscored=True)
     return scorecard(long, segments, segment_column)
 
 
 def distinct_segments(authors: DataFrame, segment_column: str) -> list[str]:
-    """Sorted non-null values of a segment column (bounded; used for column names)."""
+    """Sorted non-null values of a segment column, which name the columns of its scorecard."""
     rows = (
         authors.select(_segment_text(segment_column).alias("s"))
         .where(F.col("s").isNotNull())
         .distinct()
-        .limit(MAX_PIVOT_SEGMENTS + 1)
         .collect()
     )
-    if len(rows) > MAX_PIVOT_SEGMENTS:
-        raise ValueError(f"{segment_column} has more than {MAX_PIVOT_SEGMENTS} distinct values")
     return sorted(r.s for r in rows)
 
 

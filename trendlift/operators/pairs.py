@@ -1,28 +1,17 @@
 """Co-membership counts between members of small dimensions (trends, labels).
 
-A *transaction* (an author, an image) holds a set of item indexes. The number
-of transactions holding both a and b, for every pair (a, b), is the Gram
-matrix XᵀX of the 0/1 transaction-by-item matrix X. Each task adds up XᵀX
-over its Arrow batches with numpy and emits only the non-zero cells, so no
-per-transaction pair rows are ever produced; a final aggregation sums the
-partial matrices. The item dimension must be small enough for an
-``n_items x n_items`` matrix per task (it is: trends and label vocabularies).
+A *transaction* (an author, an image) holds a set of item indexes. A
+transaction holds few items, so listing its pairs and counting them with
+map-side combine serves any number of items.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.session import checkpointed
 
-# Largest item dimension for which a task builds the dense Gram matrix.
-MAX_DENSE_ITEMS = 8_192
-
-PAIR_SCHEMA = "a int, b int, n long"
-
 
 def index_items(items: DataFrame, column: str) -> DataFrame:
     """Give each distinct value of ``column`` a dense 0-based index in code-point order.
@@ -34,44 +23,16 @@ def index_items(items: DataFrame, column: str) -> DataFrame:
     return distinct.withColumn("idx", (F.dense_rank().over(order) - 1).cast("int"))
 
 
-def _gram_batches(n_items: int):
-    def run(batches):
-        total = np.zeros((n_items, n_items), dtype=np.int64)
-        seen = False
-        for pdf in batches:
-            sets = pdf["items"]
-            if len(sets) == 0:
-                continue
-            seen = True
-            lengths = np.fromiter((len(s) for s in sets), dtype=np.int64, count=len(sets))
-            if lengths.sum() == 0:
-                continue
-            rows = np.repeat(np.arange(len(sets)), lengths)
-            cols = np.concatenate([np.asarray(s, dtype=np.int64) for s in sets if len(s)])
-            # Float products run on BLAS; per-batch counts are far below 2**53, so exact.
-            x = np.zeros((len(sets), n_items), dtype=np.float64)
-            x[rows, cols] = 1.0
-            total += np.rint(x.T @ x).astype(np.int64)
-        if not seen:
-            return
-        a, b = np.nonzero(np.triu(total))
-        if len(a):
-            yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": total[a, b]})
-
-    return run
-
-
-def pair_counts(transactions: DataFrame, n_items: int) -> DataFrame:
+def pair_counts(transactions: DataFrame) -> DataFrame:
     """(a, b, n) for a <= b: transactions holding both items; the diagonal holds item counts.
 
-    ``transactions`` has an ``items`` column of distinct item indexes.
+    ``transactions`` has an ``items`` column of distinct item indexes. Pairs are
+    listed per transaction and counted with map-side combine.
     """
-    if n_items > MAX_DENSE_ITEMS:
-        raise ValueError(f"{n_items} items exceed the dense pair-count limit of {MAX_DENSE_ITEMS}")
-    if n_items == 0:
-        return transactions.sparkSession.createDataFrame([], PAIR_SCHEMA)
-    partial = transactions.select("items").mapInPandas(_gram_batches(n_items), PAIR_SCHEMA)
-    return partial.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    items = F.array_sort("items")
+    later = lambda a, i: F.transform(F.slice(items, i + 1, F.size(items)), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = transactions.select(F.explode(F.flatten(F.transform(items, later))).alias("pair"))
+    return pairs.groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("n"))
 
 
 def trend_pair_jaccard(cohorts: DataFrame) -> DataFrame:
@@ -84,7 +45,7 @@ def trend_pair_jaccard(cohorts: DataFrame) -> DataFrame:
         .groupBy("AUTHORID")
         .agg(F.collect_set("idx").alias("items"))
     )
-    counts = pair_counts(per_author, n_items)
+    counts = pair_counts(per_author)
     sizes = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("idx"), F.col("n").alias("size"))
     inter = counts.where(F.col("a") < F.col("b"))
     # Every unordered pair of trend indexes, generated from the index range.

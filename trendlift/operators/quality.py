@@ -102,9 +102,8 @@ def unknown_vocabulary_labels(labels: DataFrame, vocabulary: DataFrame) -> DataF
     groups = vocabulary_groups(vocabulary).where(~F.col("group_name").isin(CLOTHING_GROUP, SPORT_GROUP))
     known = groups.select(F.col("group_name").alias("TYPE"), "LABEL_NAME").distinct()
     types = groups.select(F.col("group_name").alias("TYPE"), F.lit(True).alias("_known_type")).distinct()
-    # The vocabulary is a fixed dimension of a few hundred rows.
-    unknown = labels.join(F.broadcast(known), on=["TYPE", "LABEL_NAME"], how="left_anti")
-    unknown = unknown.join(F.broadcast(types), on="TYPE", how="left")
+    unknown = labels.join(known, on=["TYPE", "LABEL_NAME"], how="left_anti")
+    unknown = unknown.join(types, on="TYPE", how="left")
     reason = (
         F.when(F.col("TYPE").isNull(), "null_type")
         .when(F.col("_known_type").isNull(), "unknown_type")

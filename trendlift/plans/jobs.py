@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from trendlift.operators import features, lift, quality, trends
 from trendlift.plans.panel import Panel
 from trendlift.plans.prepare import prepare_dataset as run_preparation
-from trendlift.session import work_path
-from trendlift.sources.storage import read_trend_set, write_and_read, write_trend_set
+from trendlift.session import checkpointed, work_path
+from trendlift.sources.storage import read_trend_files, read_trend_set, write_and_read, write_trend_set
 from trendlift.sources.vocabulary import vocabulary_groups
 
 # Default parameters of the reports.
@@ -208,28 +208,28 @@ def _cohorts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_distribution(spark: SparkSession, base: str, segment_column: str = lift.BASELINE) -> DataFrame:
-    return lift.segment_distribution(Panel(spark, base).author_table, segment_column)
+    return lift.segment_distribution(Panel(spark, base).banded_authors, segment_column)
 
 
 def segment_lift(spark: SparkSession, base: str, trend: str = DEFAULT_SCORED_TREND) -> DataFrame:
     p = Panel(spark, base)
-    return lift.segment_lift(p.tables.cohorts, p.author_table, trend)
+    return lift.segment_lift(p.tables.cohorts, p.banded_authors, trend)
 
 
 def trend_segment_lift(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base)
-    return lift.trend_segment_lift(p.tables.cohorts, p.author_table)
+    return lift.trend_segment_lift(p.tables.cohorts, p.banded_authors)
 
 
 def trend_scorecard(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base)
-    return lift.trend_scorecard(p.tables.cohorts, p.author_table)
+    return lift.trend_scorecard(p.tables.cohorts, p.banded_authors)
 
 
 def pattern_trend_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    p = Panel(spark, base, materialize=True)
+    p = Panel(spark, base)
     cohorts = trends.seasonal_trends(p.facts, "pattern").select("AUTHORID", "trend_name")
-    return lift.trend_scorecard(cohorts, p.author_table)
+    return lift.trend_scorecard(cohorts, p.banded_authors)
 
 
 def cohort_folder_roundtrip(spark: SparkSession, base: str) -> DataFrame:
@@ -238,9 +238,16 @@ def cohort_folder_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return read_trend_set(spark, path).select("trend_name", "AUTHORID").distinct()
 
 
-def evaluate_trend_folder(spark: SparkSession, folder: str, authors: DataFrame) -> DataFrame:
-    """Score every cohort stored in a trend-set folder against the follower segmentation."""
-    return lift.trend_scorecard(read_trend_set(spark, folder), authors)
+def evaluate_trend_folder(
+    spark: SparkSession, folder: str, authors: DataFrame, segment_column: str = lift.BASELINE, flat: bool = False
+) -> DataFrame:
+    """Score every cohort stored in a folder against one segmentation.
+
+    The folder is a trend set, or with ``flat=True`` one Parquet file per trend,
+    named after the trend.
+    """
+    cohorts = read_trend_files(spark, folder) if flat else read_trend_set(spark, folder)
+    return lift.trend_scorecard(cohorts, authors, segment_column)
 
 
 def compare_segmentations(spark: SparkSession, base: str) -> DataFrame:
@@ -266,7 +273,7 @@ def combined_segmentation_lift(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.segments import combined_segment
 
     p = Panel(spark, base)
-    authors = combined_segment(p.author_table)
+    authors = combined_segment(p.segmented_authors)
     return lift.score_cohorts(p.tables.cohorts, authors, ["COMBINED_SEGMENT"]).select(
         "trend_name", "segment", "share", "overall_share", "lift", "Total"
     )
@@ -274,17 +281,17 @@ def combined_segmentation_lift(spark: SparkSession, base: str) -> DataFrame:
 
 def segment_adoption_rate(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base)
-    return lift.segment_adoption_rate(p.tables.cohorts, p.author_table)
+    return lift.segment_adoption_rate(p.tables.cohorts, p.banded_authors)
 
 
 def trend_segment_jaccard(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base)
-    return lift.trend_segment_jaccard(p.tables.cohorts, p.author_table)
+    return lift.trend_segment_jaccard(p.tables.cohorts, p.banded_authors)
 
 
 def chi_squared_trend_test(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base)
-    return lift.chi_squared_trend_test(p.tables.cohorts, p.author_table)
+    return lift.chi_squared_trend_test(p.tables.cohorts, p.banded_authors)
 
 
 def monthly_label_segment_lift(spark: SparkSession, base: str, label_type: str = "pattern") -> DataFrame:
@@ -301,7 +308,7 @@ def monthly_label_segment_lift(spark: SparkSession, base: str, label_type: str =
         .select("LABEL_NAME", month_bucket("POST_PUBLICATION_DATE").alias("month_year"), "AUTHORID")
         .distinct()
     )
-    long = lift.score_cohorts(members, p.author_table, [lift.BASELINE], trend_keys=["LABEL_NAME", "month_year"])
+    long = lift.score_cohorts(members, p.banded_authors, [lift.BASELINE], trend_keys=["LABEL_NAME", "month_year"])
     return long.select("LABEL_NAME", "month_year", "segment", "share", "overall_share", "lift", "Total")
 
 
@@ -315,7 +322,7 @@ def top_labels_by_segment(spark: SparkSession, base: str, k: int = 20) -> DataFr
     from trendlift.operators.panels import top_labels_by_segment as build
 
     p = Panel(spark, base, materialize=True)
-    return build(p.facts, p.author_table, k)
+    return build(p.facts, p.banded_authors, k)
 
 
 # ---------------------------------------------------------------- pairs, itemsets, sketches
@@ -355,7 +362,7 @@ def itemset_trend_scorecard(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.itemsets import itemset_cohorts
 
     p = Panel(spark, base, materialize=True)
-    return lift.trend_scorecard(itemset_cohorts(p.facts), p.author_table)
+    return lift.trend_scorecard(itemset_cohorts(p.facts), p.banded_authors)
 
 
 def approx_distinct_authors_per_label(spark: SparkSession, base: str) -> DataFrame:
@@ -406,13 +413,16 @@ def author_trend_clusters(spark: SparkSession, base: str, k: int = 8) -> DataFra
 def segment_logistic_model(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.models import segment_logistic_model as fit
 
-    return fit(Panel(spark, base, materialize=True).author_table)
+    return fit(Panel(spark, base).author_table.transform(checkpointed))
 
 
 def segment_random_forest_importance(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.models import segment_random_forest_importance as fit
 
-    return fit(Panel(spark, base, materialize=True).segmented_authors)
+    from trendlift.operators.segments import segment_by_collab, segment_by_sport
+
+    authors = Panel(spark, base).author_table.transform(checkpointed)
+    return fit(segment_by_sport(segment_by_collab(authors)))
 
 
 # ---------------------------------------------------------------- captions

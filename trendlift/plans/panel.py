@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlift.operators import features
-from trendlift.operators.segments import segment_by_collab, segment_by_sport
+from trendlift.operators.segments import segment_by_collab, segment_by_followers, segment_by_sport
 from trendlift.sources.tables import PanelTables
 from trendlift.sources.vocabulary import CLOTHING_GROUP, SPORT_GROUP, group_map
 
@@ -32,20 +32,13 @@ FACT_COLUMNS = [
 ]
 
 
-# Below this many label rows, recomputing the posts-by-labels join in each
-# branch is cheaper than writing and re-reading it (measured on local runs).
-STAGE_MIN_LABEL_ROWS = 50_000_000
-
-
 class Panel:
     """Derived tables of one panel folder.
 
-    With ``materialize=True``, and when the label table has at least
-    ``STAGE_MIN_LABEL_ROWS`` rows, the labelled posts that analytics read
-    (without captions) are written once as Parquet below the shared folder
-    and every later use reads that copy: a job that uses them in several
-    branches then runs the posts-by-labels join once, and lineage is cut
-    there. The row count is answered from Parquet footers.
+    With ``materialize=True`` the labelled posts that analytics read (without
+    captions) are written once as Parquet below the shared folder and every
+    later use reads that copy: a job that uses them in several branches then
+    runs the posts-by-labels join once, and lineage is cut there.
     """
 
     def __init__(self, spark: SparkSession, base: str, materialize: bool = False):
@@ -82,7 +75,7 @@ class Panel:
     def facts(self) -> DataFrame:
         """Labelled posts without captions; written once when the panel materializes."""
         slim = self.labelled.select(*FACT_COLUMNS)
-        if not self.materialize or self.tables.labels.count() < STAGE_MIN_LABEL_ROWS:
+        if not self.materialize:
             return slim
         from trendlift.sources.storage import stage
 
@@ -104,7 +97,16 @@ class Panel:
     def author_table(self) -> DataFrame:
         return features.author_feature_table(self.merged_authors, self.flagged_posts, self.facts)
 
+    @cached_property
+    def banded_authors(self) -> DataFrame:
+        """Author rows with their follower band only; reads no posts."""
+        return segment_by_followers(self.merged_authors)
+
     @cached_property
     def segmented_authors(self) -> DataFrame:
-        """Author table with the collab (``IS_COLLAB``) and sport (``IS_SPORT``) segments."""
-        return segment_by_sport(segment_by_collab(self.author_table))
+        """Author rows with follower band, image shares, collab (``IS_COLLAB``) and sport (``IS_SPORT``) segments.
+
+        Needs the labelled images but none of the post statistics.
+        """
+        shares = features.author_image_shares(self.banded_authors, features.author_image_counts(self.facts))
+        return segment_by_sport(segment_by_collab(shares))

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 CLOTHING_GROUP = "object_detection_clothing"
 SPORT_GROUP = "object_detection_sport"
 
-# The vocabulary is a small dimension; refuse to pull an unexpectedly large one
-# into a predicate.
-MAX_GROUP_LABELS = 100_000
-
 
 def vocabulary_groups(vocabulary: DataFrame) -> DataFrame:
     """One row per distinct (group_name, LABEL_NAME); values kept exactly."""
@@ -36,9 +32,7 @@ def read_vocabulary_json(spark: SparkSession, path: str) -> DataFrame:
 
 def group_map(vocabulary: DataFrame) -> dict[str, list[str]]:
     """Every group's distinct labels in one pass over the (small, fixed) vocabulary."""
-    rows = vocabulary_groups(vocabulary).limit(MAX_GROUP_LABELS + 1).collect()
-    if len(rows) > MAX_GROUP_LABELS:
-        raise ValueError(f"vocabulary has more than {MAX_GROUP_LABELS} labels")
+    rows = vocabulary_groups(vocabulary).collect()
     groups: dict[str, list[str]] = {}
     for r in rows:
         groups.setdefault(r.group_name, []).append(r.LABEL_NAME)

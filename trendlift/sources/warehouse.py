@@ -17,7 +17,7 @@ from trendlift.sources.storage import write_table
 
 
 def _reader(spark: SparkSession, url: str, properties: Mapping[str, str] | None):
-    reader = spark.read.format("jdbc").option("url", url)
+    reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true")
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     return reader
@@ -92,19 +92,14 @@ def snapshot_tables(
     """Copy each table whole to ``<out>/<table in lower case>``, replacing earlier copies.
 
     Returns (table_name, row_count, column_count) of what was written, counted
-    from the written copies. A range-split read skips rows whose split column
-    is null, so those rows are read by one extra task.
+    from the written copies. The first slice of a range-split read also takes
+    the rows whose split column is null.
     """
     columns = dict(MART_PARTITION_COLUMNS if partition_columns is None else partition_columns)
     summary = []
     for table in tables:
         column = columns.get(table)
         df = read_source(spark, url, table, properties, column, num_partitions)
-        if column:
-            nulls = _reader(spark, url, properties).option(
-                "query", f"SELECT * FROM {table} WHERE {column} IS NULL"
-            ).load()
-            df = df.unionByName(nulls)
         path = f"{out.rstrip('/')}/{table.lower()}"
         write_table(df, path)
         written = spark.read.parquet(path)
