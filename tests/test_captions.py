@@ -1,9 +1,8 @@
-"""Caption embeddings: clusters cover every author with a caption; panel similarities are
-the cosine of centred vectors and meet the threshold."""
+"""Caption embeddings: every captioned author gets a vector and a cluster, every word counts,
+and panel similarities are the cosine of centred vectors."""
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from trendlift.operators import captions
@@ -14,30 +13,34 @@ from trendlift.plans.panel import Panel
 def test_clusters_cover_captioned_authors(spark, odd_dir):
     posts = Panel(spark, odd_dir).tables.posts
     got = jobs.caption_embedding_clusters(spark, odd_dir).collect()
-    authors = {r.AUTHORID for r in captions.post_captions(posts).select("AUTHORID").distinct().collect()}
-    assert {r.AUTHORID for r in got} <= authors
-    assert all(0 <= r.cluster < 8 for r in got)
+    worded = captions.post_captions(posts).where(F.lower("POST_CAPTION").rlike(r"[\p{L}\p{N}#@_]"))
+    authors = {r.AUTHORID for r in worded.select("AUTHORID").distinct().collect()}
+    assert authors and {r.AUTHORID for r in got} == authors
+    assert {r.cluster for r in got} == set(range(8))
+
+
+def test_a_word_used_once_moves_its_author(spark):
+    ready = spark.createDataFrame([("dress", [1.0] + [0.0] * 15)], "word string, vector array<double>")
+    rows = [(1, 1, "Dress!"), (2, 2, "dress zyxwv"), (3, 3, " ")]
+    posts = spark.createDataFrame(rows, "POST_ID long, AUTHORID long, POST_CAPTION string")
+    got = {r.AUTHORID: r.vec for r in captions.author_caption_vectors(posts, ready).collect()}
+    assert set(got) == {1, 2} and got[1] == [1.0] + [0.0] * 15 and got[2] != got[1]
 
 
 def test_panel_similarity_is_centred_cosine(spark, odd_dir):
-    posts = Panel(spark, odd_dir).tables.posts
-    panel = {("luxury", "luxury designer couture haute tailored classic")}
-    got = captions.caption_similarity_panel(posts, dict(panel), threshold=-1.0).collect()
-    vecs, model = captions.author_caption_vectors(posts)
-    a = {r.AUTHORID: np.array(r.v) for r in vecs.select("AUTHORID", vector_to_array("vec").alias("v")).collect()}
-    words = {r.word: np.array(r.vector.toArray()) for r in model.getVectors().collect()}
-    known = [w for w in "luxury designer couture haute tailored classic".split() if w in words]
-    if not known:
-        assert got == []
-        return
-    centre = np.mean(list(a.values()), axis=0)
-    p = np.mean([words[w] for w in known], axis=0) - centre
+    tables = Panel(spark, odd_dir).tables
+    ready = tables.table("word_vectors")
+    got = captions.caption_similarity_panel(tables.posts, ready, {"luxury": "luxury"}, threshold=-1.0).collect()
+    vectors = {r.AUTHORID: np.array(r.vec) for r in captions.author_caption_vectors(tables.posts, ready).collect()}
+    centre = np.mean(list(vectors.values()), axis=0)
+    phrase = np.array(ready.where("word = 'luxury'").first().vector) - centre
+    assert len(got) == len(vectors) > 0
     for r in got:
-        x = a[r.AUTHORID] - centre
-        assert r.similarity == pytest.approx(x @ p / (np.linalg.norm(x) * np.linalg.norm(p)), abs=1e-6)
-    assert len(got) == len(a)
+        x = vectors[r.AUTHORID] - centre
+        assert r.similarity == pytest.approx(x @ phrase / (np.linalg.norm(x) * np.linalg.norm(phrase)), abs=1e-6)
 
 
-def test_panel_threshold(spark, odd_dir):
+def test_default_panels_find_authors(spark, odd_dir):
     got = jobs.caption_similarity_panel(spark, odd_dir).collect()
+    assert {r.panel for r in got} == set(captions.DEFAULT_PANELS)
     assert all(r.similarity >= captions.PANEL_THRESHOLD for r in got)

@@ -1,11 +1,10 @@
-"""Author representations learned from post captions with Spark ML Word2Vec.
-
-A caption is repeated on every image of its post, so captions are first
-reduced to one per post. Word2Vec trains on the executors over whole
-captions (long captions are split into chunks of ``maxSentenceLength``
-words, so no text is cut); a post's vector is the mean of its word vectors
-and an author's vector is the mean over their posts. Authors are then
-clustered with k-means, or matched to query phrases by cosine similarity.
+"""Caption embeddings: author vectors from the words of their captions.
+
+Words with a ready-made meaning vector bring it; any other word gets a fixed
+pseudo-random vector made from its hash, so every word counts, also one used
+once. An author's vector is the mean over the words of their posts' captions.
+Words are counted per author before vectors are attached, so a very busy author
+costs one row per different word.
 """
 
 from __future__ import annotations
@@ -13,24 +12,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import RegexTokenizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.session import checkpointed
 
-# Split captions on anything that is not a letter, digit, '#' or '_' (hashtags stay whole).
-TOKEN_PATTERN = r"[^\p{L}\p{N}#_]+"
-VECTOR_SIZE = 32
-MIN_COUNT = 1
+# Split captions on anything that is not a letter, digit, '#', '@' or '_' (hashtags and handles stay whole).
+TOKEN_PATTERN = r"[^\p{L}\p{N}#@_]+"
+DIMENSIONS = 16
 SEED = 5
 
-DEFAULT_PANELS = {
-    "luxury": "luxury designer couture haute tailored classic",
-    "football": "football match stadium jersey goal team",
-}
+DEFAULT_PANELS = {"luxury": "luxury", "football": "football"}
 PANEL_THRESHOLD = 0.5
 
 
@@ -43,81 +36,63 @@ def post_captions(posts: DataFrame) -> DataFrame:
     )
 
 
-def caption_model(posts: DataFrame, vector_size: int = VECTOR_SIZE, min_count: int = MIN_COUNT, seed: int = SEED):
-    """Fit Word2Vec on tokenised captions; return (model, tokenised posts)."""
-    tokens = RegexTokenizer(
-        inputCol="POST_CAPTION", outputCol="tokens", pattern=TOKEN_PATTERN, toLowercase=True, minTokenLength=1
-    ).transform(post_captions(posts))
-    tokens = tokens.where(F.size("tokens") > 0).transform(checkpointed)
-    w2v = Word2Vec(
-        vectorSize=vector_size, minCount=min_count, seed=seed, inputCol="tokens", outputCol="vec", maxIter=2,
-        numPartitions=tokens.sparkSession.sparkContext.defaultParallelism,
-    )
-    return w2v.fit(tokens), tokens
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), TOKEN_PATTERN), lambda w: w != "")
 
 
-def author_caption_vectors(posts: DataFrame, **kwargs) -> tuple[DataFrame, object]:
-    """(AUTHORID, n_posts, vec): mean caption vector per author, and the fitted model."""
-    model, tokens = caption_model(posts, **kwargs)
-    per_post = model.transform(tokens)
-    authors = per_post.groupBy("AUTHORID").agg(
-        F.count(F.lit(1)).alias("n_posts"), Summarizer.mean(F.col("vec")).alias("vec")
-    )
-    return authors, model
+def _hashed_vector(word: Column) -> Column:
+    """``DIMENSIONS`` numbers in [-1, 1) from the word's hash, scaled to a length of about 1."""
+    number = lambda i: F.pmod(F.xxhash64(word, i), F.lit(2_000)) / 1_000.0 - 1.0
+    return F.transform(F.sequence(F.lit(1), F.lit(DIMENSIONS)), lambda i: number(i) * (3.0 / DIMENSIONS) ** 0.5)
+
 
+def _mean(vector: str, weight: Column) -> Column:
+    return F.array(*[F.sum(F.col(vector)[i] * weight) / F.sum(weight) for i in range(DIMENSIONS)])
 
-def caption_embedding_clusters(posts: DataFrame, k: int = 8, seed: int = SEED) -> DataFrame:
+
+def author_caption_vectors(posts: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """(AUTHORID, n_posts, vec) for every author with a word in a caption."""
+    captions = post_captions(posts).select("AUTHORID", _words(F.col("POST_CAPTION")).alias("words")).where(F.size("words") > 0)
+    n_posts = captions.groupBy("AUTHORID").agg(F.count(F.lit(1)).alias("n_posts"))
+    counts = captions.select("AUTHORID", F.explode("words").alias("word")).groupBy("AUTHORID", "word").agg(F.count(F.lit(1)).alias("n"))
+    known = counts.join(word_vectors.select("word", "vector"), on="word", how="left")
+    known = known.withColumn("vector", F.coalesce("vector", _hashed_vector(F.col("word"))))
+    return known.groupBy("AUTHORID").agg(_mean("vector", F.col("n")).alias("vec")).join(n_posts, on="AUTHORID").select("AUTHORID", "n_posts", "vec")
+
+
+def caption_embedding_clusters(posts: DataFrame, word_vectors: DataFrame, k: int = 8, seed: int = SEED) -> DataFrame:
     """(AUTHORID, n_posts, cluster): k-means groups of authors by caption embedding."""
-    authors, _ = author_caption_vectors(posts)
-    authors = authors.transform(checkpointed)
-    model = KMeans(k=k, seed=seed, featuresCol="vec", predictionCol="cluster", maxIter=100).fit(authors)
+    authors = author_caption_vectors(posts, word_vectors).withColumn("features", array_to_vector("vec")).transform(checkpointed)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=100).fit(authors)
     return model.transform(authors).select("AUTHORID", "n_posts", F.col("cluster").cast("int"))
 
 
-def _dot(a, b):
+def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
 def caption_similarity_panel(
-    posts: DataFrame, panels: Mapping[str, str] = DEFAULT_PANELS, threshold: float = PANEL_THRESHOLD
+    posts: DataFrame,
+    word_vectors: DataFrame,
+    panels: Mapping[str, str] = DEFAULT_PANELS,
+    threshold: float = PANEL_THRESHOLD,
 ) -> DataFrame:
     """(panel, AUTHORID, similarity): authors whose caption vector is close to a query phrase.
 
-    A phrase's vector is the mean of the vectors of its words that the model
-    knows; a phrase with no known word gives an empty panel. Author and
-    phrase vectors are centred on the mean author vector before the cosine,
-    so words every caption shares do not make everyone similar. Phrase
-    vectors and the mean are a few short arrays and travel in the plan as
-    literals.
+    A phrase's vector is the mean of the ready-made vectors of its words; a
+    phrase without such a word gives an empty panel. Author and phrase vectors
+    are centred on the mean author vector before the cosine, so words that every
+    caption shares do not make everyone similar.
     """
-    authors, model = author_caption_vectors(posts)
-    authors = authors.transform(checkpointed)
-    spark = posts.sparkSession
-    words = model.getVectors()
-    phrase_rows = [(name, w) for name, text in panels.items() for w in RegexTokenizer(
-        inputCol="t", outputCol="w", pattern=TOKEN_PATTERN, toLowercase=True
-    ).transform(spark.createDataFrame([(text,)], "t string")).first().w]
-    wanted = spark.createDataFrame(phrase_rows, "panel string, word string")
-    phrase_vecs = (
-        wanted.join(words, on="word")
-        .groupBy("panel")
-        .agg(Summarizer.mean(F.col("vector")).alias("v"))
-        .select("panel", vector_to_array("v").alias("v"))
-        .collect()
-    )
-    centre = authors.agg(Summarizer.mean(F.col("vec")).alias("m")).select(vector_to_array("m").alias("m")).first().m
-    mean = F.array(*[F.lit(float(x)) for x in centre])
-    arr = F.zip_with(vector_to_array("vec"), mean, lambda x, m: x - m)
-    norm_a = F.sqrt(_dot(arr, arr))
-    parts = []
-    for row in phrase_vecs:
-        phrase = F.array(*[F.lit(float(x) - float(m)) for x, m in zip(row.v, centre)])
-        norm_p = F.sqrt(_dot(phrase, phrase))
-        sim = F.try_divide(_dot(arr, phrase), norm_a * norm_p)
-        parts.append(authors.select(F.lit(row.panel).alias("panel"), "AUTHORID", sim.alias("similarity")))
-    if not parts:
-        return spark.createDataFrame([], "panel string, AUTHORID bigint, similarity double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("similarity") >= threshold)
+    authors = author_caption_vectors(posts, word_vectors).transform(checkpointed)
+    phrases = F.explode(F.array(*[F.struct(F.lit(name).alias("panel"), _words(F.lit(text)).alias("words")) for name, text in panels.items()]))
+    wanted = posts.sparkSession.range(1).select(phrases.alias("p")).select("p.panel", F.explode("p.words").alias("word"))
+    phrase = wanted.join(word_vectors, on="word").groupBy("panel").agg(_mean("vector", F.lit(1)).alias("phrase"))
+    mean = authors.agg(_mean("vec", F.lit(1)).alias("mean")).first()["mean"]
+    centred = lambda name: F.zip_with(F.col(name), F.array(*[F.lit(m) for m in mean]), lambda x, m: x - m)
+    # A handful of phrases travels inside one row, so every author row is read once.
+    rows = phrase.select("panel", centred("phrase").alias("phrase")).agg(F.collect_list(F.struct("panel", "phrase"))).scalar()
+    pairs = authors.select("AUTHORID", centred("vec").alias("vec"), F.explode(rows).alias("p"))
+    length = F.sqrt(_dot(F.col("vec"), F.col("vec"))) * F.sqrt(_dot(F.col("p.phrase"), F.col("p.phrase")))
+    similar = pairs.select("p.panel", "AUTHORID", F.try_divide(_dot(F.col("vec"), F.col("p.phrase")), length).alias("similarity"))
+    return similar.where(F.col("similarity") >= threshold)

@@ -431,13 +431,15 @@ def segment_random_forest_importance(spark: SparkSession, base: str) -> DataFram
 def caption_embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.captions import caption_embedding_clusters as build
 
-    return build(Panel(spark, base).tables.posts)
+    tables = Panel(spark, base).tables
+    return build(tables.posts, tables.table("word_vectors"))
 
 
 def caption_similarity_panel(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.captions import caption_similarity_panel as build
 
-    return build(Panel(spark, base).tables.posts)
+    tables = Panel(spark, base).tables
+    return build(tables.posts, tables.table("word_vectors"))
 
 
 def trend_monthly_reach(spark: SparkSession, base: str) -> DataFrame:
