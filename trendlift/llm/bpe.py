@@ -27,7 +27,7 @@ from trendlift.llm.tasks import quoted, with_computed
 # space, then white space. White space is Unicode's property, written out.
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-_MEMO_PIECES = 500_000
+_MEMO_PIECES = 200_000
 _NONE = 1 << 62
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlift.llm.tasks import quoted
+from trendlift.llm.tasks import in_pieces, quoted
 
 START, END = "<|im_start|>", "<|im_end|>"
 # Strings that chat formats use to mark turns.
@@ -114,7 +114,7 @@ def format_conversations(turns: DataFrame, key: str, order: str, role: str, text
 
     def run(batches):
         tokenizer = _tokenizer(path)
-        for batch in batches:
+        for batch in in_pieces(batches):
             rows = []
             for conversation, said in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 formatted, spans = render([(x["role"], x["text"]) for x in said])

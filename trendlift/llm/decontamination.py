@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlift.llm.tasks import quoted
+from trendlift.llm.tasks import in_pieces, quoted
 from trendlift.llm.words import shingles, word_hashes
 
 # Four blocks of 16 bits make a 64-bit fingerprint, so three differing bits leave one block alike.
@@ -165,7 +165,7 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
 
     def search(index):
         def run(tables):
-            for table in tables:
+            for table in in_pieces(tables):
                 found = [(doc, *leak) for doc, value in zip(table.column(0).to_pylist(), table.column(1), strict=True) for leak in index.value.leaks(value.as_py())]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found, strict=True) if found else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["doc_id", "item_id", "first_word", "similarity"])
 

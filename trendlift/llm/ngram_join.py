@@ -79,7 +79,7 @@ def _count_grams(width: int):
         def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
             found = [distinct(shingles(word_hashes(value.as_py()), width)) for value in batch.column(0)]
             if found:
-                counts += np.bincount(_cells(np.concatenate(found), _ORDER_BITS), minlength=len(counts))
+                np.add.at(counts, _cells(np.concatenate(found), _ORDER_BITS), 1)
 
         return add
 
@@ -96,7 +96,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         return _cells(ids * np.uint64(0x9E3779B97F4A7C15), _FLAG_BITS)
 
     def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        counts += np.bincount(flag(batch), minlength=len(counts))
+        np.add.at(counts, flag(batch), 1)
 
     # Flags of fixed size spare most other documents the shuffle; the join below decides.
     wanted = spark.sparkContext.broadcast(summed_histogram(ends, 1 << _FLAG_BITS, lambda: add) > 0)

@@ -15,6 +15,15 @@ from pyspark.sql import types as T
 
 # Cells of a histogram that travel together in one row.
 _BLOCK = 1 << 14
+# Rows worked on at once; results leave a task in pieces of this size.
+_ROWS = 256
+
+
+def in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what a task makes of them stays small too."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(start, _ROWS)
 
 
 def free_columns(df: DataFrame, taken: Iterable[str]) -> list[str]:
@@ -46,7 +55,7 @@ def with_computed(df: DataFrame, value, schema: str, make: Callable[[], Callable
 
         compute = make()
         kinds = [to_arrow_type(f.dataType) for f in new.fields]
-        for batch in batches:
+        for batch in in_pieces(batches):
             made = compute(batch.column(batch.num_columns - 1))
             made = [x if isinstance(x, pa.Array) else pa.array(x, type=k) for x, k in zip(made, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=out.names)
@@ -65,7 +74,7 @@ def summed_histogram(df: DataFrame, cells: int, make: Callable[[], Callable[[pa.
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         add, counts = make(), np.zeros(cells, dtype=np.int64)
-        for batch in batches:
+        for batch in in_pieces(batches):
             add(batch, counts)
         for start in range(0, cells, _BLOCK):
             block = counts[start : start + _BLOCK]
