@@ -128,12 +128,13 @@ def shared_encoder(path: str, split: str = SPLIT) -> Encoder:
     return Encoder(read_ranks(path), split)
 
 
-def encode(docs: DataFrame, text: str, ranks_file: str | None = None, split: str = SPLIT) -> DataFrame:
+def encode(docs: DataFrame, text: str, ranks_file: str | None = None, split: str = SPLIT, keep_text: bool = True) -> DataFrame:
     """``docs`` plus ``token_ids`` (array<int>), the ids of each whole text.
 
     Null and empty texts have no ids. Strings of special tokens are ordinary
     text. ``ranks_file`` must be readable on every machine. An input column
-    called ``token_ids`` is replaced.
+    called ``token_ids`` is replaced. ``keep_text=False`` leaves the text out of
+    the result.
     """
     path = ranks_file or default_ranks_file()
 
@@ -149,7 +150,7 @@ def encode(docs: DataFrame, text: str, ranks_file: str | None = None, split: str
 
         return compute
 
-    return with_computed(docs, F.col(quoted(text)), "token_ids array<int>", make)
+    return with_computed(docs, F.col(quoted(text)), "token_ids array<int>", make, drop=() if keep_text else [text])
 
 
 def decode(docs: DataFrame, ids: str = "token_ids", ranks_file: str | None = None) -> DataFrame:

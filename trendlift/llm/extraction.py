@@ -167,7 +167,7 @@ def main_text(pages: DataFrame, html: str, host) -> DataFrame:
 
         return best
 
-    votes = with_computed(pages.select(site.alias("site"), F.col(quoted(html)).alias("html")), F.col("html"), "path string", vote)
+    votes = with_computed(pages.select(site.alias("site"), F.col(quoted(html)).alias("html")), F.col("html"), "path string", vote, drop=["html"])
     votes = votes.where(F.col("path").isNotNull()).groupBy("site", "path").agg(F.count("*").alias("n"))
     # The largest count wins; of equal counts, the path that comes last in the alphabet.
     winners = stage(votes.groupBy("site").agg(F.max(F.struct("n", "path"))["path"].alias("path")), "paths")

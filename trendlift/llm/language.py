@@ -161,7 +161,7 @@ def identify_languages(
         (F.lower(host) if host is not None else nothing).alias("host"),
         (F.lower(suffix) if suffix is not None else nothing).alias("suffix"),
     )
-    scored = with_computed(facts, F.col("text"), "scores array<double>", _text_scores(model, markup)).drop("text")
+    scored = with_computed(facts, F.col("text"), "scores array<double>", _text_scores(model, markup), drop=["text"])
     even = F.array(*[F.lit(1.0 / n)] * n)
     scored = scored.withColumn("by_text", F.coalesce(_normalised(F.col("scores")), even))
     scored = scored.withColumn("domain", F.regexp_extract("host", r"([^.]+(?:\.[^.]+)?)$", 1))

@@ -139,7 +139,7 @@ def near_duplicates(docs: DataFrame, key: str, text: str, width: int = 5, percen
     counts = summed_histogram(rows.where(F.col("text").isNotNull()).select("text"), 1 << _ORDER_BITS, _count_grams(width))
     frequencies = docs.sparkSession.sparkContext.broadcast(counts)
     schema = "n_shingles bigint, sum1 bigint, sum2 bigint, bitmap array<bigint>, prefix array<bigint>"
-    signed = stage(with_computed(rows, F.col("text"), schema, _signatures(frequencies, width, percent)).drop("text"), "signatures")
+    signed = stage(with_computed(rows, F.col("text"), schema, _signatures(frequencies, width, percent), drop=["text"]), "signatures")
 
     identity = ["n_shingles", "sum1", "sum2"]
     whole = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())

@@ -37,13 +37,13 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of every document, encoded by byte-level BPE and decoded again."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
-    tokens = bpe.decode(bpe.with_ids_digest(bpe.encode(docs, "text").drop("text")))
+    tokens = bpe.decode(bpe.with_ids_digest(bpe.encode(docs, "text", keep_text=False)))
     return tokens.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets in every document: counts by kind, all spans, and a digest of those found by form alone."""
-    found = secrets.find_secrets(_table(spark, base, "documents").select("doc_id", "text"), "text")
+    found = secrets.find_secrets(_table(spark, base, "documents").select("doc_id", "text"), "text", keep_text=False)
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
     by_form = F.filter("secrets", lambda s: s["kind"].isin(*secrets.STRONG))
     return found.select(

@@ -103,15 +103,16 @@ def _scan(scope: int):
     return make
 
 
-def find_secrets(docs: DataFrame, text: str, scope: int = SCOPE) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str, scope: int = SCOPE, keep_text: bool = True) -> DataFrame:
     """``docs`` plus ``secrets``: an array of (kind, start, end), by start.
 
     Positions count characters; ``end`` is exclusive. Kinds are assign, access
     and hex for secrets by form, and weak_identifier, weak_secret and
     weak_endpoint for linked parts. Null and empty texts have none. An input
-    column called ``secrets`` is replaced.
+    column called ``secrets`` is replaced. ``keep_text=False`` leaves the text out
+    of the result.
     """
-    found = with_computed(docs, F.col(quoted(text)), "`secret kinds` array<string>, `secret starts` array<bigint>, `secret ends` array<bigint>", _scan(scope))
+    found = with_computed(docs, F.col(quoted(text)), "`secret kinds` array<string>, `secret starts` array<bigint>, `secret ends` array<bigint>", _scan(scope), drop=() if keep_text else [text])
     spans = F.arrays_zip(F.col("secret kinds").alias("kind"), F.col("secret starts").alias("start"), F.col("secret ends").alias("end"))
     spans = spans.cast("array<struct<kind:string,start:bigint,end:bigint>>")
     return found.withColumn("secrets", spans).drop("secret kinds", "secret starts", "secret ends")

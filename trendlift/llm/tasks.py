@@ -37,15 +37,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def with_computed(df: DataFrame, value, schema: str, make: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
+def with_computed(
+    df: DataFrame, value, schema: str, make: Callable[[], Callable[[pa.Array], list]], drop: Iterable[str] = ()
+) -> DataFrame:
     """``df`` plus the columns of ``schema``, computed from the column ``value``.
 
     ``make`` is called once per task and returns the function that maps the
     values of one batch to one list or Arrow array per new column. A column of
-    ``df`` that has the name of a new one is replaced.
+    ``df`` that has the name of a new one is replaced. Columns in ``drop`` are
+    left out before the rows travel to Python and back.
     """
     new = T._parse_datatype_string(schema)
-    kept = free_columns(df, new.names)
+    kept = free_columns(df, [*new.names, *drop])
     slot = "value to compute from"
     rows = df.select(*[F.col(quoted(c)) for c in kept], value.alias(slot))
     out = T.StructType([*[f for f in rows.schema.fields if f.name != slot], *new.fields])
