@@ -27,7 +27,7 @@ from trendlift.llm.tasks import quoted, with_computed
 # space, then white space. White space is Unicode's property, written out.
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-_MEMO_PIECES = 200_000
+_MEMO_PIECES = 400_000
 _NONE = 1 << 62
 
 
@@ -100,15 +100,15 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Encoder(dict):
-    """Piece (text) -> token ids; keeps at most ``_MEMO_PIECES`` pieces, then starts afresh."""
+    """Piece (text) -> token ids as packed 32-bit integers; keeps at most ``_MEMO_PIECES`` pieces, then starts afresh."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         super().__init__()
         self.ranks = ranks
         self.pieces = regex.compile(split).findall
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = merged(piece.encode(), self.ranks)
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", merged(piece.encode(), self.ranks)).tobytes()
         if len(piece) <= 64:
             if len(self) >= _MEMO_PIECES:
                 self.clear()
@@ -116,10 +116,7 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> array:
-        ids = array("i")
-        for piece in self.pieces(text):
-            ids.extend(self[piece])
-        return ids
+        return array("i", b"".join(map(self.__getitem__, self.pieces(text))))
 
 
 @lru_cache(maxsize=2)
