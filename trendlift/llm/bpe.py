@@ -6,6 +6,9 @@ A segment tree over the piece's byte positions holds the rank of the pair that
 starts at each live position; its root is the leftmost minimum. A merge changes
 the pairs at two live neighbours and removes one position, so it costs a few
 logarithmic updates and a piece of n bytes takes n log n steps, however long.
+
+Most pieces are short words. The trees of all short pieces that a task has not
+seen yet are rows of one array, and each step merges one pair in every row.
 """
 
 from __future__ import annotations
@@ -14,8 +17,10 @@ import base64
 import hashlib
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -26,9 +31,15 @@ from trendlift.llm.tasks import quoted, with_computed
 # How texts are split before merging: contractions, words, numbers and other runs with one leading
 # space, then white space. White space is Unicode's property, written out.
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
-SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-_MEMO_PIECES = 400_000
+SPLIT = rf" ?\p{{L}}++| ?\p{{N}}++|'(?:[stmd]|re|ve|ll)| ?[^{_SPACE}\p{{L}}\p{{N}}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+# Runs of words with single spaces between them: white space and first word, then the others. No piece crosses
+# a space between two words, though it may start with that space, so each word can be looked up whole.
+_RUN = rf"([{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++)((?: [^{_SPACE}]++)*+)"
+_MEMO_WORDS = 400_000
 _NONE = 1 << 62
+# Pieces up to this many bytes are merged together, and texts of so many characters are encoded at once.
+_SHORT = 64
+_CHARS_AT_ONCE = 1 << 20
 
 
 def default_ranks_file() -> str:
@@ -99,24 +110,136 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoder(dict):
-    """Piece (text) -> token ids as packed 32-bit integers; keeps at most ``_MEMO_PIECES`` pieces, then starts afresh."""
+class Pairs:
+    """Which two tokens merge into which, for arrays of tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        found = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    found[left << 32 | right] = rank
+        self.keys = np.array(sorted(found), dtype=np.int64)
+        self.merged = np.array([found[key] for key in self.keys.tolist()], dtype=np.int64)
+        self.bytes = np.array([ranks.get(bytes([i]), -1) for i in range(256)], dtype=np.int64)
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each merged pair, -1 where the two do not merge."""
+        if not len(self.keys):
+            return np.full(len(left), -1)
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.merged[at], -1)
+
+
+def merged_together(pieces: list[bytes], pairs: Pairs, size: int) -> list[bytes]:
+    """Token ids, as packed 32-bit integers, of many pieces of at most ``size`` bytes (a power of two).
+
+    The same trees as in ``merged``, one per row. Position ``size`` stands for the end of a piece.
+    """
+    rows = np.arange(len(pieces))
+    lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+    letters = np.frombuffer(b"".join(piece.ljust(size, b"\0") for piece in pieces), dtype=np.uint8).reshape(-1, size)
+    inside = np.arange(size) < lengths[:, None]
+    tokens = np.where(inside, pairs.bytes[letters], -1)
+    tree = np.full((len(pieces), 2 * size), _NONE)
+    row, at = np.nonzero(inside[:, 1:])
+    rank = pairs.ranks(tokens[row, at], tokens[row, at + 1])
+    tree[row, size + at] = np.where(rank < 0, _NONE, rank * size + at)
+    for level in (1 << k for k in reversed(range(size.bit_length() - 1))):
+        np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2], out=tree[:, level : 2 * level])
+    after = np.tile(np.arange(1, size + 1), (len(pieces), 1))
+    after[rows, lengths - 1] = size
+    before = np.tile(np.arange(-1, size), (len(pieces), 1))
+    while len(rows := rows[tree[rows, 1] < _NONE]):
+        rank, at = np.divmod(tree[rows, 1], size)
+        gone = after[rows, at]
+        follower, leader = after[rows, gone], before[rows, at]
+        after[rows, at], before[rows, follower] = follower, at
+        tokens[rows, at], tokens[rows, gone] = rank, -1
+        tree[rows, size + gone] = _NONE
+        # The pairs that start at the merged token and at the one before it, where there are such.
+        for first, second, there in ((at, follower, follower < size), (leader, at, leader >= 0)):
+            r, i = rows[there], first[there]
+            new = pairs.ranks(tokens[r, i], tokens[r, second[there]])
+            tree[r, size + i] = np.where(new < 0, _NONE, new * size + i)
+        ended = follower == size
+        tree[rows[ended], size + at[ended]] = _NONE
+        row, node = np.tile(rows, 3), size + np.concatenate([gone, at, np.maximum(leader, 0)])
+        for _ in range(size.bit_length() - 1):
+            node >>= 1
+            tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+    live = tokens >= 0
+    ids = tokens[live].astype(np.int32).tobytes()
+    ends = np.cumsum(live.sum(axis=1) * 4).tolist()
+    return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+
+class Encoder:
+    """Encodes texts and remembers the words it has seen, as packed 32-bit token ids.
+
+    Long words are forgotten after each group of texts, all others once there are ``_MEMO_WORDS``.
+    """
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
-        super().__init__()
-        self.ranks = ranks
+        self.ranks, self.pairs = ranks, Pairs(ranks)
         self.pieces = regex.compile(split).findall
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merged(piece.encode(), self.ranks)).tobytes()
-        if len(piece) <= 64:
-            if len(self) >= _MEMO_PIECES:
-                self.clear()
-            self[piece] = ids
+        self.runs = regex.compile(_RUN).findall
+        # Keys are words that follow a space, without it; a run's start is kept as a space and itself.
+        self.known: dict[str, bytes] = {}
+
+    def merge(self, pieces: set[str]) -> dict[str, bytes]:
+        """Token ids of each piece."""
+        ids: dict[str, bytes] = {}
+        by_size: dict[int, list[tuple[str, bytes]]] = {}
+        for piece in pieces:
+            encoded = piece.encode()
+            if encoded in self.ranks or len(encoded) > _SHORT:
+                ids[piece] = array("i", merged(encoded, self.ranks)).tobytes()
+            else:
+                by_size.setdefault(1 << (len(encoded) - 1).bit_length(), []).append((piece, encoded))
+        for size, found in by_size.items():
+            ids.update(zip([piece for piece, _ in found], merged_together([encoded for _, encoded in found], self.pairs, size), strict=True))
         return ids
 
-    def encode(self, text: str) -> array:
-        return array("i", b"".join(map(self.__getitem__, self.pieces(text))))
+    def words(self, text: str) -> list[str]:
+        """The keys of a text's words, in order."""
+        found = []
+        for start, others in self.runs(text):
+            found.append(" " + start)
+            if others:
+                found += others[1:].split(" ")
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed token ids of each text."""
+        if len(self.known) >= _MEMO_WORDS:
+            self.known.clear()
+        words = [self.words(text) for text in texts]
+        new = list(set().union(*words).difference(self.known))
+        split = [self.pieces(word[1:] if word[0] == " " else " " + word) for word in new]
+        ids = self.merge(set().union(*split))
+        for word, pieces in zip(new, split, strict=True):
+            self.known[word] = ids[pieces[0]] if len(pieces) == 1 else b"".join([ids[piece] for piece in pieces])
+        out = [b"".join(map(self.known.__getitem__, keys)) for keys in words]
+        for word in new:
+            if len(word) > _SHORT:
+                del self.known[word]
+        return out
+
+
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in groups of bounded size; a longer text is a group of its own."""
+    group, chars = [], 0
+    for value in texts:
+        text = value.as_py() or ""
+        if group and chars + len(text) > _CHARS_AT_ONCE:
+            yield group
+            group, chars = [], 0
+        group.append(text)
+        chars += len(text)
+    yield group
 
 
 @lru_cache(maxsize=2)
@@ -131,7 +254,8 @@ def encode(docs: DataFrame, text: str, ranks_file: str | None = None, split: str
     Null and empty texts have no ids. Strings of special tokens are ordinary
     text. ``ranks_file`` must be readable on every machine. An input column
     called ``token_ids`` is replaced. ``keep_text=False`` leaves the text out of
-    the result.
+    the result. ``split`` must not match across a space between two words, except
+    from that space on.
     """
     path = ranks_file or default_ranks_file()
 
@@ -139,11 +263,9 @@ def encode(docs: DataFrame, text: str, ranks_file: str | None = None, split: str
         encoder = shared_encoder(path, split)
 
         def compute(texts: pa.Array) -> list:
-            ids, ends = array("i"), array("i", [0])
-            for value in texts:
-                ids.extend(encoder.encode(value.as_py() or ""))
-                ends.append(len(ids))
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))]
+            ids = [packed for group in _groups(texts) for packed in encoder.encode(group)]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))]
 
         return compute
 
@@ -155,10 +277,12 @@ def decode(docs: DataFrame, ids: str = "token_ids", ranks_file: str | None = Non
     path = ranks_file or default_ranks_file()
 
     def make():
-        tokens = {rank: token for token, rank in read_ranks(path).items()}
+        ranks = read_ranks(path)
+        tokens = np.full(max(ranks.values()) + 1, None, dtype=object)
+        tokens[list(ranks.values())] = list(ranks)
 
         def join(lists: pa.Array) -> list:
-            return [[b"".join(map(tokens.__getitem__, value.as_py() or ())) for value in lists]]
+            return [[b"".join(tokens[value.values.to_numpy(zero_copy_only=False)].tolist()) if value.is_valid else b"" for value in lists]]
 
         return join
 
