@@ -84,7 +84,8 @@ def frequent_label_itemsets(labelled: DataFrame, min_support: float = MIN_SUPPOR
 def _with_support(freq: DataFrame, n, min_support: float) -> DataFrame:
     out = freq.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
     out = out.withColumn("support", F.col("freq") / n)
-    return out.where(F.col("support") >= min_support)
+    # Rules and closed sets read the mined sets several times.
+    return out.where(F.col("support") >= min_support).transform(checkpointed)
 
 
 def label_association_rules(

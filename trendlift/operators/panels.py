@@ -49,17 +49,17 @@ def top_labels_by_segment(
         .where(F.col("segment").isNotNull())
         .distinct()
     )
-    any_seg = seg_authors.select("AUTHORID").distinct()
     seg_sizes = seg_authors.groupBy("segment").agg(F.count(F.lit(1)).alias("seg_size"))
-    all_size = any_seg.agg(F.count(F.lit(1))).scalar()
+    all_size = seg_authors.select("AUTHORID").distinct().agg(F.count(F.lit(1))).scalar()
 
-    n_seg = posters.join(seg_authors, on="AUTHORID").groupBy("TYPE", "LABEL_NAME", "segment").agg(
-        F.count(F.lit(1)).alias("n_seg")
-    )
-    n_all = posters.join(any_seg, on="AUTHORID").groupBy("TYPE", "LABEL_NAME").agg(F.count(F.lit(1)).alias("n_all"))
+    # Each author counts once for every segment of theirs and once for all authors (null segment).
+    groups = seg_authors.groupBy("AUTHORID").agg(F.collect_set("segment").alias("segments"))
+    groups = groups.select("AUTHORID", F.explode(F.array_append("segments", F.lit(None).cast("string"))).alias("segment"))
+    counts = posters.join(groups, on="AUTHORID").groupBy("TYPE", "LABEL_NAME", "segment").agg(F.count(F.lit(1)).alias("n_seg"))
+    n_all = F.max(F.when(F.col("segment").isNull(), F.col("n_seg"))).over(Window.partitionBy("TYPE", "LABEL_NAME"))
     scored = (
-        n_seg.join(seg_sizes, on="segment")
-        .join(n_all, on=["TYPE", "LABEL_NAME"])
+        counts.withColumn("n_all", n_all)
+        .join(seg_sizes, on="segment")
         .withColumn("seg_rate", F.col("n_seg") / F.col("seg_size"))
         .withColumn("all_rate", F.col("n_all") / all_size)
         .withColumn("lift", F.col("seg_rate") / F.col("all_rate"))

@@ -24,11 +24,22 @@ def _long(table: str, counts: DataFrame) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """One-row table: rows minus distinct rows (exact, grouped on every column)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    """One-row table: rows minus distinct rows.
+
+    Rows are compared by a digest of all their values, so long texts are not
+    shuffled. In the digested JSON array a null differs from an empty text.
+    """
+    digest = F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns])), 256)
+    groups = df.groupBy(digest).agg(F.count(F.lit(1)).alias("_c"))
     return groups.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_rows"))
 
 
+def unjoinable(labels: DataFrame, post_ids: DataFrame) -> DataFrame:
+    """Label rows without a post image. Null ids match nothing and stay out of the join, where they would share one task."""
+    unknown = labels.where(F.col("IMAGE_ID").isNotNull()).join(post_ids, on="IMAGE_ID", how="left_anti")
+    return unknown.unionByName(labels.where(F.col("IMAGE_ID").isNull()))
+
+
 def _basic(df: DataFrame, extra: dict[str, F.Column] | None = None) -> DataFrame:
     first = df.columns[0]
     aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col(first).isNull()).alias("null_key")]
@@ -73,7 +84,7 @@ def raw_input_profile(
         _long("mart_images_labels", repeated_rows(labels)),
         _long(
             "mart_images_labels",
-            labels.join(post_ids, on="IMAGE_ID", how="left_anti").agg(F.count(F.lit(1)).alias("orphan_labels")),
+            unjoinable(labels, post_ids).agg(F.count(F.lit(1)).alias("orphan_labels")),
         ),
         _long(
             "mart_images_of_posts",
@@ -86,7 +97,7 @@ def raw_input_profile(
 def quarantine_unjoinable_labels(labels: DataFrame, posts: DataFrame) -> DataFrame:
     """Label rows that cannot join any post image, with reason 'null_image_id' or 'unknown_image'."""
     post_ids = posts.select("IMAGE_ID").where(F.col("IMAGE_ID").isNotNull()).distinct()
-    orphans = labels.join(post_ids, on="IMAGE_ID", how="left_anti")
+    orphans = unjoinable(labels, post_ids)
     reason = F.when(F.col("IMAGE_ID").isNull(), F.lit("null_image_id")).otherwise(F.lit("unknown_image"))
     return orphans.withColumn("reason", reason)
 
