@@ -27,7 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not rest.isEmpty():
         order = lambda node: F.struct(F.xxhash64(node, F.lit(len(rounds))).alias("order"), node.alias("head"))
         heads = rest.groupBy("a").agg(F.least(order(F.col("a")), F.min(order(F.col("b"))))["head"].alias("head"))
-        heads = stage(heads, "heads")
+        # A head that has joined another node takes its followers along.
+        further = heads.select(F.col("a").alias("head"), F.col("head").alias("next"))
+        heads = stage(heads.join(further, "head").select("a", F.col("next").alias("head")), "heads")
         rounds.append(heads)
         first = rest.join(heads, "a").select(F.col("head").alias("from"), F.col("b").alias("a"))
         rest = first.join(heads, "a").where(F.col("from") != F.col("head")).select(F.col("from").alias("a"), F.col("head").alias("b")).distinct()
@@ -41,3 +43,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = stage(labels, "labels")
     smallest = labels.groupBy("head").agg(F.min("node").alias("component"))
     return labels.join(smallest, "head").select("node", "component")
+
+
+def renamed_by_component(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """``rows`` with each node in ``column`` replaced by its component; nodes without one stay."""
+    names = components.withColumnsRenamed({"node": column, "component": "component of node"})
+    return rows.join(names, column, "left").withColumn(column, F.coalesce("component of node", column)).drop("component of node")

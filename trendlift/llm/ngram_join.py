@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlift.llm.components import connected_components
+from trendlift.llm.components import connected_components, renamed_by_component
 from trendlift.llm.tasks import free_columns, quoted, summed_histogram, with_computed
 from trendlift.llm.words import distinct, shingles, word_hashes
 from trendlift.sources.storage import stage
@@ -187,11 +187,14 @@ def near_duplicates(docs: DataFrame, key: str, text: str, width: int = 5, percen
     # Two outsiders meet twice; one of the two is enough.
     met = out.join(rest, "gram").where((F.col("component a") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("b"))))
     late = stage(_similar(met, percent), "pairs")
+    named = renamed_by_component(sets.withColumn("component_id", F.col("id")), "component_id", found)
     if not late.isEmpty():
-        links = links.unionByName(_verified(late, texts, width, percent))
-        found = stage(connected_components(links), "components")
-
-    named = sets.join(found.withColumnRenamed("node", "id"), "id", "left").select(*identity, F.coalesce("component", "id").alias("component_id"), "n_copies")
+        # Whole components are the nodes now, so little is left to connect.
+        links = _verified(late, texts, width, percent)
+        for end in ("a", "b"):
+            links = renamed_by_component(links, end, found)
+        named = renamed_by_component(named, "component_id", stage(connected_components(links), "components"))
+    named = named.select(*identity, "component_id", "n_copies")
     result = signed.select("doc_id", *identity).join(stage(named, "named"), identity, "left")
     named_rows = F.col("doc_id").isNotNull()
     return result.select("doc_id", "n_shingles", F.when(named_rows, F.coalesce("component_id", "doc_id")).alias("component_id"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
