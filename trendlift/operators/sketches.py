@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.columns import item_name
+from trendlift.session import checkpointed
 
 # HyperLogLog++ relative standard deviation: 1% keeps every estimate well
 # inside 10% and small counts (below ~100) essentially exact.
@@ -21,9 +22,9 @@ MEDIAN_ACCURACY = 10_000
 # ln(1 / delta) rows so that bound holds with probability 1 - delta per item.
 CMS_EPS = 0.001
 CMS_DELTA = 0.01
-# MinHash signature length: the standard error of a Jaccard estimate is at
-# most 0.5 / sqrt(k), 0.0177 for k = 800.
-MINHASH_K = 800
+# Theta sketches keep 2**11 hash values: the standard error of a Jaccard estimate
+# is about 0.5 / sqrt(2048) = 0.011 at most.
+THETA_LOG_SIZE = 11
 
 
 def approx_distinct_authors_per_label(labelled: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -85,58 +86,28 @@ def label_count_sketch(labelled: DataFrame, eps: float = CMS_EPS, delta: float =
     return cms_estimates(rows, "item", sketch, eps, delta)
 
 
-def minhash_signatures(cohorts: DataFrame, k: int = MINHASH_K) -> DataFrame:
-    """(trend_name, sig): k-value MinHash signature of each trend's distinct members.
-
-    The minimum is taken per (trend, hash) with partial aggregation, so a
-    large cohort never gathers in one task before the shuffle.
-    """
-    members = cohorts.select("trend_name", "AUTHORID").where(F.col("AUTHORID").isNotNull())
-    hashed = members.select(
-        "trend_name", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("h"), "AUTHORID"
-    ).select("trend_name", "h", F.xxhash64(F.col("h"), F.col("AUTHORID")).alias("v"))
-    mins = hashed.groupBy("trend_name", "h").agg(F.min("v").alias("v"))
-    return mins.groupBy("trend_name").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("h", "v"))), lambda s: s["v"]).alias("sig")
-    )
-
-
-def minhash_trend_similarity(cohorts: DataFrame, k: int = MINHASH_K) -> DataFrame:
+def minhash_trend_similarity(cohorts: DataFrame, log_size: int = THETA_LOG_SIZE) -> DataFrame:
     """(trend_a, trend_b, approx_jaccard) for every unordered pair of trends.
 
-    The estimate is the share of signature positions that agree. An estimate
-    of exactly 0 or 1 would claim certainty a sample cannot give, so those
-    are moved half a position inward (to 1/2k and 1 - 1/2k), unless the two
-    cohorts have the same size and the same member checksum (then 1 stands),
-    or one of them is empty (then 0 stands).
+    Each trend's members are reduced to a theta sketch, which keeps the smallest
+    hash values: one pass, repeated members count once. The estimate is the
+    intersection of two sketches over their union. Small unions are held whole,
+    so theirs is exact. Otherwise it is a sample that cannot show that two sets
+    are equal or disjoint, so it stays one sketch entry away from 0 and 1.
     """
-    sigs = minhash_signatures(cohorts, k)
-    sizes = cohorts.select("trend_name", "AUTHORID").distinct().groupBy("trend_name").agg(
-        F.count("AUTHORID").alias("size"),
-        # Order-free checksum of the member set (sum of bounded hashes, no overflow).
-        F.sum(F.pmod(F.xxhash64("AUTHORID"), F.lit(1_000_000_007))).alias("checksum"),
-    )
-    order = Window.orderBy("trend_name")
-    indexed = sigs.join(sizes, on="trend_name").withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
-    n = indexed.agg(F.count(F.lit(1))).scalar()
-    pairs = indexed.select(F.col("idx").alias("a"), F.explode(F.sequence(F.col("idx") + 1, n - 1)).alias("b")).where(
-        F.col("b") > F.col("a")
-    )
-    left = indexed.select(
-        F.col("idx").alias("a"), F.col("trend_name").alias("trend_a"), F.col("sig").alias("sa"),
-        F.col("size").alias("na"), F.col("checksum").alias("ca"),
-    )
-    right = indexed.select(
-        F.col("idx").alias("b"), F.col("trend_name").alias("trend_b"), F.col("sig").alias("sb"),
-        F.col("size").alias("nb"), F.col("checksum").alias("cb"),
-    )
-    joined = pairs.join(left, on="a").join(right, on="b")
-    agree = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, x: acc + x)
-    raw = agree / F.lit(float(k))
-    half = 0.5 / k
-    est = (
-        F.when((raw >= 1.0) & ((F.col("na") != F.col("nb")) | (F.col("ca") != F.col("cb"))), F.lit(1.0 - half))
-        .when((raw <= 0.0) & (F.col("na") > 0) & (F.col("nb") > 0), F.lit(half))
-        .otherwise(raw)
-    )
-    return joined.select("trend_a", "trend_b", est.alias("approx_jaccard"))
+    members = cohorts.select("trend_name", "AUTHORID").where(F.col("AUTHORID").isNotNull())
+    sketches = members.groupBy("trend_name").agg(F.theta_sketch_agg("AUTHORID", log_size).alias("sketch")).transform(checkpointed)
+    # Only names are numbered and paired; sketches join afterwards.
+    names = sketches.select("trend_name", F.row_number().over(Window.orderBy("trend_name")).alias("idx"))
+    n = sketches.count()
+    left = names.where(F.col("idx") < n).select(F.col("trend_name").alias("trend_a"), F.explode(F.sequence(F.col("idx") + 1, F.lit(n).cast("int"))).alias("idx"))
+    pairs = left.join(names.withColumnRenamed("trend_name", "trend_b"), on="idx").drop("idx")
+    for end in ("a", "b"):
+        pairs = pairs.join(sketches.withColumnsRenamed({"trend_name": f"trend_{end}", "sketch": f"sketch_{end}"}), on=f"trend_{end}")
+    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", log_size))
+    size = 2**log_size
+    counted = pairs.select("trend_a", "trend_b", both.alias("both"), either.alias("either"))
+    share = F.col("both") / F.col("either")
+    sampled = F.greatest(F.lit(1 / size), F.least(F.lit(1 - 1 / size), share))
+    return counted.select("trend_a", "trend_b", F.when(F.col("either") <= size // 2, share).otherwise(sampled).alias("approx_jaccard"))

@@ -7,7 +7,7 @@ facts are read once. Monthly counts and cohorts both derive from it.
 Zero-filling, scaling and the seasonal test run on the aggregated grid,
 never on the facts, so a label holding a large share of all rows costs no
 more than any other. Chosen labels join the (label, author) pairs to collect
-their authors; every shuffle key there includes the author, so neither a
+their authors; every shuffle key there includes the author or a hash of it, so neither a
 popular label nor a very large account forms a single hot group.
 """
 
@@ -30,6 +30,8 @@ THRESHOLD = 0.3
 # Differences are rounded before the threshold test so that a value of exactly
 # 0.3 does not fall either way with summation order.
 DIFF_DECIMALS = 12
+# Tasks that the authors of one label are spread over when trends are named.
+AUTHOR_SPLITS = 32
 
 
 def _typed_rows(labelled: DataFrame, label_type: str | None) -> DataFrame:
@@ -148,12 +150,23 @@ def seasonal_trends(
     chosen = diffs.where(F.col("tag").isNotNull()).select(
         "TYPE", "LABEL_NAME", F.concat("tag", F.lit("_"), "LABEL_NAME").alias("trend_name")
     )
-    members = base.select("TYPE", "LABEL_NAME", "AUTHORID").distinct()
-    return members.join(chosen, on=["TYPE", "LABEL_NAME"]).select(
+    return _members_of(base, chosen).select(
         "TYPE", "trend_name", "LABEL_NAME", "AUTHORID"
     )
 
 
+def _members_of(base: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The distinct authors of each chosen (TYPE, LABEL_NAME).
+
+    The few chosen rows are repeated once per split, so that the authors of a
+    popular label meet them in many tasks.
+    """
+    split = F.pmod(F.xxhash64("AUTHORID"), F.lit(AUTHOR_SPLITS)).cast("int")
+    members = base.select("TYPE", "LABEL_NAME", "AUTHORID").distinct().withColumn("split", split)
+    repeated = chosen.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(AUTHOR_SPLITS - 1))))
+    return members.join(repeated, on=["TYPE", "LABEL_NAME", "split"]).drop("split")
+
+
 def _grid_from(base: DataFrame) -> DataFrame:
     counts = (
         base.where(F.col("month_year").isNotNull())
@@ -202,8 +215,7 @@ def seasonal_trends_every_year(
             "diff",
         )
     )
-    members = base.select("TYPE", "LABEL_NAME", "AUTHORID").distinct()
-    return members.join(tagged, on=["TYPE", "LABEL_NAME"]).select(
+    return _members_of(base, tagged).select(
         "season_year", "trend_name", "LABEL_NAME", "diff", "AUTHORID"
     )
 
