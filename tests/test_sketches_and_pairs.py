@@ -61,6 +61,19 @@ def test_minhash_close_to_exact(spark, odd_dir):
             assert v == 1.0
 
 
+def test_similarity_of_cohorts_larger_than_a_sketch(spark):
+    from trendlift.operators.sketches import minhash_trend_similarity
+
+    ranges = {"a": (0, 20_000), "b": (10_000, 30_000), "c": (0, 20_001), "d": (50_000, 70_000), "e": (0, 20_000)}
+    rows = None
+    for name, (start, end) in ranges.items():
+        part = spark.range(start, end).selectExpr("id AS AUTHORID", f"'{name}' AS trend_name")
+        rows = part if rows is None else rows.unionByName(part)
+    found = {r.trend_a + r.trend_b: r.approx_jaccard for r in minhash_trend_similarity(rows.unionByName(rows)).collect()}
+    assert len(found) == 10 and all(0 < x < 1 for x in found.values())
+    assert abs(found["ab"] - 1 / 3) < 0.06 and found["ac"] > 0.99 and found["ae"] > 0.99 and found["ad"] < 0.01
+
+
 def test_pair_jaccard_brute_force(spark, odd_dir):
     _, rows = duck_rows("SELECT DISTINCT trend_name, AUTHORID FROM analyst_cohorts", odd_dir)
     members = {}

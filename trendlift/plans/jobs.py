@@ -451,3 +451,10 @@ def author_graph_embeddings(spark: SparkSession, base: str) -> DataFrame:
     from trendlift.operators.models import author_graph_embeddings as fit
 
     return fit(Panel(spark, base).facts)
+
+
+def segment_trend_lead(spark: SparkSession, base: str) -> DataFrame:
+    from trendlift.operators.adoption import segment_trend_lead as build
+
+    p = Panel(spark, base)
+    return build(p.facts, p.banded_authors)
