@@ -96,3 +96,16 @@ def test_nanosecond_timestamps_read_as_timestamp_ntz(spark, tmp_path):
         assert df.first().POST_PUBLICATION_DATE == when
     finally:
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", previous)
+
+
+def test_trend_files_written_flat_and_replaced(spark, tmp_path):
+    from trendlift.sources.storage import read_trend_files, write_trend_files
+
+    folder = str(tmp_path / "set")
+    for names in (["gone", "007"], ["007", "a b", "Café+x", "100%", "p=q "]):
+        rows = [(name, i, "label") for i, name in enumerate(names)]
+        write_trend_files(spark.createDataFrame(rows, "file string, AUTHORID long, trend_name string"), folder, "file")
+        assert sorted(p.name for p in (tmp_path / "set").glob("*.parquet")) == sorted(f"{name}.parquet" for name in names)
+        assert {(r.trend_name, r.AUTHORID) for r in read_trend_files(spark, folder).collect()} == {(name, i) for name, i, _ in rows}
+    (tmp_path / "empty").mkdir()
+    assert read_trend_files(spark, str(tmp_path / "empty")).count() == 0

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,6 +251,12 @@ def evaluate_trend_folder(
     return lift.trend_scorecard(cohorts, authors, segment_column)
 
 
+def evaluate_trend_files(spark: SparkSession, folders: dict[str, str], authors: DataFrame) -> DataFrame:
+    """Score every trend file of several folders (trend set -> folder); ranks start from 1 in each."""
+    cards = [evaluate_trend_folder(spark, path, authors, flat=True).select(F.lit(name).alias("trend_set"), "*") for name, path in folders.items()]
+    return reduce(DataFrame.unionByName, cards)
+
+
 def compare_segmentations(spark: SparkSession, base: str) -> DataFrame:
     p = Panel(spark, base, materialize=True)
     pattern = trends.seasonal_trends(p.facts, "pattern").select(

@@ -63,13 +63,34 @@ def read_trend_set(spark: SparkSession, path: str, schema: str = COHORT_SCHEMA)
 
 def read_trend_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read flat cohort files ``<folder>/<trend>.parquet``, naming each trend after its file."""
-    raw = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
+    raw = spark.read.schema("AUTHORID bigint").option("pathGlobFilter", "*.parquet").parquet(folder)
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", "")
     # File names arrive URL-encoded ('a%20b'); protect '+' before decoding.
     name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return raw.select(F.col("AUTHORID").cast("bigint"), name.alias("trend_name"))
 
 
+def write_trend_files(cohorts: DataFrame, folder: str, name: str) -> None:
+    """Write one flat file ``<folder>/<trend>.parquet`` per value of the column ``name``, replacing the whole folder.
+
+    The other columns are stored. Spark writes one folder per trend; its only
+    file is then moved up. Names must be valid file names (no slash or colon).
+    """
+    from urllib.parse import unquote
+
+    spark = cohorts.sparkSession
+    write_table(cohorts.repartition(name), folder, partition_by=[name])
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    for written in fs.globStatus(hadoop.Path(root, f"{name}=*/*.parquet")):
+        own = written.getPath().getParent()
+        trend = unquote(own.getName().split("=", 1)[1])
+        if not fs.rename(written.getPath(), hadoop.Path(root, f"{trend}.parquet")):
+            raise OSError(f"could not name the file of trend {trend!r}")
+        fs.delete(own, False)
+
+
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet below the shared folder and return the written table.
 
