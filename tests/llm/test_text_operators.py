@@ -140,6 +140,16 @@ def test_main_text_drops_everything_around_the_article(spark):
     assert found == {0: "", 1: "", 2: wanted, 3: wanted, 4: "Only this.", 5: "bare"}
 
 
+def test_main_text_keeps_headline_and_all_parts_of_an_article():
+    # Pages are made up for the test.
+    long = "Long text here. " * 9
+    links = "<div>" + "<p><a href='/'>Another story of the day</a></p>" * 3 + "</div>"
+    nested = page(f"<article><h1>Head</h1><div class=wrap><div class=body><p>{long}</div></div><div>By me</div></article>{links}")
+    split = page(f"<div><div class=intro><p>Short start.</div><div class=rest><p>{long}</div></div>{links}")
+    assert extraction.extract(nested) == f"Head\n\n{long.strip()}\n\nBy me"
+    assert extraction.extract(split) == extraction.extract(split, ">body>div>div.rest") == f"Short start.\n\n{long.strip()}"
+
+
 def test_archives_round_trip_with_segments_and_revisits(spark, monkeypatch):
     monkeypatch.setattr(warc, "SEGMENT_CHARS", 50_000)
     bodies = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", None, "", "x𝄞" * 70_000, "<p>é\r\n\r\nWARC/1.1\r\n</p>", "x𝄞" * 70_000]

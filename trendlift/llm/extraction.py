@@ -1,11 +1,12 @@
 """Main-text extraction from web pages by consensus among the pages of a host.
 
 Every page's containers get a score: text in paragraphs counts for them, text in
-links against them. Each page votes for the generalised path (tags and classes,
-without numbers) of its best container, the votes are added up per host, and
-every page is extracted again at the path that won on its host. One odd page
-thus follows the template of its siblings; a page that lacks the path keeps its
-own choice.
+links against them. From the best one, the choice moves up to the container of
+the whole article, with its headline and all its parts. Each page votes for the
+generalised path (tags and classes, without numbers) of that container, the votes
+are added up per host, and every page is extracted again at the path that won on
+its host. One odd page thus follows the template of its siblings; a page that
+lacks the path keeps its own choice.
 """
 
 from __future__ import annotations
@@ -58,20 +59,25 @@ def _step(tag: str, attributes: str) -> tuple[str, str]:
     return (f"{tag}.{classes}" if classes else tag), " ".join(found.values())
 
 
-def parse(html: str) -> tuple[list[tuple[str, _Node]], list[_Node]]:
-    """The visible text blocks of a page with their nearest container, and all containers in page order."""
+def _plain(pieces: list[str]) -> str:
+    return " ".join(entities.unescape("".join(pieces)).split())
+
+
+def parse(html: str) -> tuple[list[tuple[str, _Node, int]], list[_Node]]:
+    """The visible text blocks of a page, each with its innermost element and the length of its links, and all containers in page order."""
     root = _Node("body", "", False, None, False)
     stack, containers, blocks = [root], [root], []
     pieces: list[str] = []
+    links: list[str] = []
     home = root
 
     def flush() -> None:
-        nonlocal pieces
+        nonlocal pieces, links
         if pieces:
-            text = " ".join(entities.unescape("".join(pieces)).split())
+            text = _plain(pieces)
             if text:
-                blocks.append((text, home))
-            pieces = []
+                blocks.append((text, home, len(_plain(links)) if links else 0))
+            pieces, links = [], []
 
     for token in _TOKEN.finditer(html):
         tag = token[3]
@@ -84,7 +90,7 @@ def parse(html: str) -> tuple[list[tuple[str, _Node]], list[_Node]]:
                         home = top
                     pieces.append(text)
                     if top.link:
-                        top.linked += len(text)
+                        links.append(text)
             continue
         tag = tag.lower()
         if tag in _BLOCKS:
@@ -123,29 +129,53 @@ def parse(html: str) -> tuple[list[tuple[str, _Node]], list[_Node]]:
     return blocks, containers
 
 
+def _whole(node: _Node) -> _Node:
+    """The container of the whole article that ``node`` is a part of.
+
+    An article element around the node is taken as it is. Other containers are
+    taken when less than half of the text that they add is in links; those
+    beyond the outermost article or main element are not considered.
+    """
+    around = [node]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    marked = [i for i, outer in enumerate(around) if outer.tag in ("article", "main")]
+    whole = node
+    for outer in around[1 : marked[-1] + 1 if marked else None]:
+        if outer.tag == "article" or outer.tag in _CONTAINERS and 2 * (outer.linked - whole.linked) < outer.text - whole.text:
+            whole = outer
+    return whole
+
+
 def _scored(html: str):
-    """The blocks by container path, and the path of the best container."""
+    """The text blocks, the containers, and the one that holds the page's article."""
     blocks, containers = parse(html)
-    for i, (text, node) in enumerate(blocks):
+    for i, (text, node, linked) in enumerate(blocks):
         prose = len(text) if node.tag in ("p", "pre", "blockquote") or len(text) > 80 else len(text) // 2
         # A container's own paragraphs count in full, those of the containers inside it at half and less.
         weight = 1.0
         while node is not None:
             node.blocks.append(i)
+            node.text += len(text)
+            node.linked += linked
             if node.tag in _CONTAINERS:
                 node.prose += prose * weight
                 weight /= 2
             node = node.parent
     bonus = {"article": 2.0, "main": 1.2}
-    best = max(containers, key=lambda node: (node.prose * bonus.get(node.tag, 1.0)), default=None)
-    return blocks, containers, best
+    best = max(containers, key=lambda node: (node.prose * bonus.get(node.tag, 1.0)))
+    return blocks, containers, _whole(best)
 
 
 def extract(html: str, path: str | None = None) -> str:
-    """The main text at ``path``, or at the page's own best container when no container has that path."""
+    """The main text at ``path``, or at the page's own best container when no container has that path.
+
+    What belongs to the same article around the path comes along, so a page with
+    more parts than its siblings keeps them.
+    """
     blocks, containers, best = _scored(html)
-    wanted = sorted({i for node in containers if node.path == path for i in node.blocks}) if path is not None else []
-    return "\n\n".join(blocks[i][0] for i in (wanted or (best.blocks if best else [])))
+    wanted = sorted({i for node in containers if node.path == path for i in _whole(node).blocks}) if path is not None else []
+    return "\n\n".join(blocks[i][0] for i in (wanted or best.blocks))
 
 
 def main_text(pages: DataFrame, html: str, host) -> DataFrame:
@@ -162,7 +192,7 @@ def main_text(pages: DataFrame, html: str, host) -> DataFrame:
             out = []
             for value in values:
                 chosen = _scored(value.as_py() or "")[2]
-                out.append(chosen.path if chosen and chosen.blocks else None)
+                out.append(chosen.path if chosen.blocks else None)
             return [out]
 
         return best
