@@ -150,6 +150,21 @@ def test_main_text_keeps_headline_and_all_parts_of_an_article():
     assert extraction.extract(split) == extraction.extract(split, ">body>div>div.rest") == f"Short start.\n\n{long.strip()}"
 
 
+def test_main_text_survives_boilerplate_names_and_forms_around_it():
+    # Pages are made up for the test.
+    long = "Long text here. " * 9
+    comments = f'<div class="comments"><article class="comment-body"><p>{long * 3}</article></div>'
+    story = f"<h1>Head</h1><p>{long}</p>"
+    for body in (
+        f'<div class="content has-sidebar">{story}{comments}</div>',
+        f'<div class="content has-sidebar"><div class="text">{story}</div><div class="sidebar"><p>Aside</p></div></div>',
+        f'<div id="header-wrap"><article>{story}</article>{comments}</div>',
+        f'<form action="/"><div class="search">Find</div><div>{story}</div></form>',
+        f'<div class="text">{story}</div>{comments}',
+    ):
+        assert extraction.extract(page(body)) == f"Head\n\n{long.strip()}", body
+
+
 def test_archives_round_trip_with_segments_and_revisits(spark, monkeypatch):
     monkeypatch.setattr(warc, "SEGMENT_CHARS", 50_000)
     bodies = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", None, "", "x𝄞" * 70_000, "<p>é\r\n\r\nWARC/1.1\r\n</p>", "x𝄞" * 70_000]

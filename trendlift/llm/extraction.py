@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,23 +34,29 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article body div main section td".split())
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer form head header menu nav".split())
+_BOILERPLATE_TAGS = frozenset("aside button dialog footer head header menu nav".split())
 _BOILERPLATE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|notices?|gdpr|popup|modal|newsletter|subscribe|"
     r"sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|replies|disqus|respond|share|sharing|social|related|recommended|"
     r"widget|toolbar|pagination|complementary|contentinfo|search|login|signup)(?:$|[\s_-])"
 )
+# Class names such as has-sidebar describe the layout around an element, not the element.
+_LAYOUT_FLAGS = re.compile(r"(?i)(?<!\S)(?:has|no|not|with|without)[_-]\S+")
+# Parts that can hold much more text than a short article beside them.
+_WORDY_NAMES = re.compile(r"(?i)comment|replies|disqus|respond|cookie|consent|gdpr|notice|popup|modal|related|recommended")
 # Tags that an opening tag of the same kind closes first, as browsers do.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
 class _Node:
-    __slots__ = ("tag", "path", "hidden", "parent", "link", "blocks", "text", "linked", "prose")
+    __slots__ = ("tag", "path", "names", "dropped", "doubted", "hidden", "parent", "link", "blocks", "text", "linked", "prose", "paragraphs")
 
-    def __init__(self, tag: str, path: str, hidden: bool, parent, link: bool):
-        self.tag, self.path, self.hidden, self.parent, self.link = tag, path, hidden, parent, link
+    def __init__(self, tag: str, path: str, names: str, dropped: bool, doubted: bool, parent, link: bool):
+        self.tag, self.path, self.names, self.parent, self.link = tag, path, names, parent, link
+        # Dropped elements never hold article text; doubted ones look like boilerplate and are judged by what they hold.
+        self.dropped, self.doubted, self.hidden = dropped, doubted, dropped
         self.blocks: list[int] = []
-        self.text = self.linked = self.prose = 0
+        self.text = self.linked = self.prose = self.paragraphs = 0
 
 
 def _step(tag: str, attributes: str) -> tuple[str, str]:
@@ -59,25 +66,66 @@ def _step(tag: str, attributes: str) -> tuple[str, str]:
     return (f"{tag}.{classes}" if classes else tag), " ".join(found.values())
 
 
+@lru_cache(maxsize=4096)
+def _is_boilerplate(names: str) -> bool:
+    return bool(_BOILERPLATE_NAMES.search(_LAYOUT_FLAGS.sub("", names)))
+
+
+def _around(node: _Node) -> list[_Node]:
+    """``node`` and the elements around it, from the inside out."""
+    found = [node]
+    while found[-1].parent is not None:
+        found.append(found[-1].parent)
+    return found
+
+
+def _hide(nodes: list[_Node], found: list[tuple[list[tuple[str, _Node]], _Node]]) -> None:
+    """Hide the doubted elements and all below them, but not those that the article is in.
+
+    These are the ones around the page's main article element, and the ones with
+    most of the page's paragraph text (nearly all of it, where comments, notices
+    and the like are named). ``nodes`` come in page order.
+    """
+    if not any(node.doubted for node in nodes):
+        return
+    clear = 0
+    for pieces, home in found:
+        length = sum(len(text) for text, node in pieces if not node.link)
+        if home.tag in ("p", "pre", "blockquote") or length > 80:
+            around = _around(home)
+            for node in around:
+                node.paragraphs += length
+            if not any(node.doubted for node in around):
+                clear += length
+    total = nodes[0].paragraphs
+    shown = {id(node) for node in nodes if node.doubted and node.paragraphs > (0.9 if _WORDY_NAMES.search(node.names) else 0.5) * total}
+    articles = [_around(node) for node in nodes if node.tag in ("article", "main") and not node.dropped and not _is_boilerplate(node.names)]
+    if articles:
+        # An article element inside fewer doubted ones is rather the main one than a teaser or a comment.
+        main = min(articles, key=lambda around: (sum(node.doubted for node in around), -around[0].paragraphs))
+        if main[0].paragraphs >= clear:
+            shown |= {id(node) for node in main}
+    for node in nodes[1:]:
+        node.hidden = node.dropped or node.parent.hidden or node.doubted and id(node) not in shown
+
+
 def _plain(pieces: list[str]) -> str:
     return " ".join(entities.unescape("".join(pieces)).split())
 
 
 def parse(html: str) -> tuple[list[tuple[str, _Node, int]], list[_Node]]:
     """The visible text blocks of a page, each with its innermost element and the length of its links, and all containers in page order."""
-    root = _Node("body", "", False, None, False)
-    stack, containers, blocks = [root], [root], []
-    pieces: list[str] = []
-    links: list[str] = []
-    home = root
+    root = _Node("body", "", "", False, False, None, False)
+    stack, nodes = [root], [root]
+    found: list[tuple[list[tuple[str, _Node]], _Node]] = []
+    pieces: list[tuple[str, _Node]] = []
 
     def flush() -> None:
-        nonlocal pieces, links
+        nonlocal pieces
         if pieces:
-            text = _plain(pieces)
-            if text:
-                blocks.append((text, home, len(_plain(links)) if links else 0))
-            pieces, links = [], []
+            if any(not text.isspace() for text, _ in pieces):
+                found.append((pieces, pieces[0][1]))
+            pieces = []
 
     for token in _TOKEN.finditer(html):
         tag = token[3]
@@ -85,18 +133,14 @@ def parse(html: str) -> tuple[list[tuple[str, _Node, int]], list[_Node]]:
             text = token[0]
             if not text.startswith("<") or text == "<":
                 top = stack[-1]
-                if not top.hidden:
-                    if not pieces:
-                        home = top
-                    pieces.append(text)
-                    if top.link:
-                        links.append(text)
+                if not top.dropped:
+                    pieces.append((text, top))
             continue
         tag = tag.lower()
         if tag in _BLOCKS:
             flush()
         elif tag == "br":
-            pieces.append(" ") if pieces else None
+            pieces.append((" ", stack[-1])) if pieces else None
         if token[2]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
@@ -120,13 +164,20 @@ def parse(html: str) -> tuple[list[tuple[str, _Node, int]], list[_Node]]:
         step, names = _step(tag, token[4])
         top = stack[-1]
         inside = any(node.tag in ("article", "main") for node in stack)
-        hidden = top.hidden or tag in _BOILERPLATE_TAGS and not (tag == "header" and inside) or tag not in ("body", "article", "main") and bool(names and _BOILERPLATE_NAMES.search(names))
-        node = _Node(tag, f"{top.path}>{step}" if tag in _BLOCKS else top.path, hidden, top, top.link or tag == "a")
+        dropped = top.dropped or tag in _BOILERPLATE_TAGS and not (tag == "header" and inside)
+        doubted = tag == "form" or tag not in ("body", "article", "main") and bool(names) and _is_boilerplate(names)
+        node = _Node(tag, f"{top.path}>{step}" if tag in _BLOCKS else top.path, names, dropped, doubted, top, top.link or tag == "a")
         stack.append(node)
-        if tag in _CONTAINERS and not hidden:
-            containers.append(node)
+        nodes.append(node)
     flush()
-    return blocks, containers
+    _hide(nodes, found)
+    blocks = []
+    for pieces, _ in found:
+        pieces = [(text, node) for text, node in pieces if not node.hidden]
+        if text := _plain([text for text, _ in pieces]):
+            links = [text for text, node in pieces if node.link]
+            blocks.append((text, pieces[0][1], len(_plain(links)) if links else 0))
+    return blocks, [node for node in nodes if node.tag in _CONTAINERS and not node.hidden]
 
 
 def _whole(node: _Node) -> _Node:
@@ -136,9 +187,7 @@ def _whole(node: _Node) -> _Node:
     taken when less than half of the text that they add is in links; those
     beyond the outermost article or main element are not considered.
     """
-    around = [node]
-    while around[-1].parent is not None:
-        around.append(around[-1].parent)
+    around = _around(node)
     marked = [i for i, outer in enumerate(around) if outer.tag in ("article", "main")]
     whole = node
     for outer in around[1 : marked[-1] + 1 if marked else None]:
