@@ -165,6 +165,15 @@ def test_main_text_survives_boilerplate_names_and_forms_around_it():
         assert extraction.extract(page(body)) == f"Head\n\n{long.strip()}", body
 
 
+@pytest.mark.parametrize("name", ["", " class=text"])
+def test_main_text_prefers_a_short_article_to_a_long_list_of_links(spark, name):
+    # Pages are made up for the test.
+    links = "<div><ul>" + "".join(f"<li><a href='/{i}'>{'A long headline about something else ' * 3}</a>" for i in range(20)) + "</ul></div>"
+    pages = spark.createDataFrame([(i, page(f"{links}<div{name}><h1>Head</h1><p>Short story {i}.</p></div>")) for i in range(3)] + [(3, page(links))], "id long, html string")
+    found = {r.id: r.main_text for r in extraction.main_text(pages, "html", F.lit("host")).collect()}
+    assert [found[i] for i in range(3)] == [f"Head\n\nShort story {i}." for i in range(3)]
+
+
 def test_archives_round_trip_with_segments_and_revisits(spark, monkeypatch):
     monkeypatch.setattr(warc, "SEGMENT_CHARS", 50_000)
     bodies = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", None, "", "x𝄞" * 70_000, "<p>é\r\n\r\nWARC/1.1\r\n</p>", "x𝄞" * 70_000]

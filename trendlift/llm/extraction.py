@@ -1,7 +1,7 @@
 """Main-text extraction from web pages by consensus among the pages of a host.
 
 Every page's containers get a score: text in paragraphs counts for them, text in
-links against them. From the best one, the choice moves up to the container of
+links does not. From the best one, the choice moves up to the container of
 the whole article, with its headline and all its parts. Each page votes for the
 generalised path (tags and classes, without numbers) of that container, the votes
 are added up per host, and every page is extracted again at the path that won on
@@ -200,7 +200,9 @@ def _scored(html: str):
     """The text blocks, the containers, and the one that holds the page's article."""
     blocks, containers = parse(html)
     for i, (text, node, linked) in enumerate(blocks):
-        prose = len(text) if node.tag in ("p", "pre", "blockquote") or len(text) > 80 else len(text) // 2
+        prose = max(0, len(text) - linked)
+        if node.tag not in ("p", "pre", "blockquote") and prose <= 80:
+            prose //= 2
         # A container's own paragraphs count in full, those of the containers inside it at half and less.
         weight = 1.0
         while node is not None:
@@ -223,7 +225,10 @@ def extract(html: str, path: str | None = None) -> str:
     more parts than its siblings keeps them.
     """
     blocks, containers, best = _scored(html)
-    wanted = sorted({i for node in containers if node.path == path for i in _whole(node).blocks}) if path is not None else []
+    there = [node for node in containers if node.path == path] if path is not None else []
+    # A list of links can have the same path as the article; it counts only where there is nothing else.
+    there = [node for node in there if 2 * node.linked < node.text] or there
+    wanted = sorted({i for node in there for i in _whole(node).blocks})
     return "\n\n".join(blocks[i][0] for i in (wanted or best.blocks))
 
 
@@ -241,7 +246,7 @@ def main_text(pages: DataFrame, html: str, host) -> DataFrame:
             out = []
             for value in values:
                 chosen = _scored(value.as_py() or "")[2]
-                out.append(chosen.path if chosen.blocks else None)
+                out.append(chosen.path if chosen.linked < chosen.text else None)
             return [out]
 
         return best
