@@ -108,6 +108,17 @@ def test_leaks_are_found_whole_and_lightly_edited(spark):
     assert decontamination.find_leaks(documents(spark, texts), "doc_id", "text", benchmark.limit(0), "item_id", "text").count() == 0
 
 
+@pytest.mark.parametrize("n, every", [(64, 21), (200, 25), (2000, 26)])
+def test_leaks_of_long_items_are_found_with_edits_all_over(n, every):
+    words = [f"{w}{i}" for i, w in enumerate(sentence(5, n).split())]
+    replaced = [f"other{i}" if i % every == every - 1 and i < n - 5 else w for i, w in enumerate(words)]
+    added = [x for i, w in enumerate(words) for x in ([w, "more"] if i % every == every - 1 else [w])]
+    index = decontamination.Index([(1, " ".join(words).encode()), (2, sentence(6, 40).encode())])
+    for edited in (replaced, added):
+        found = index.leaks(f"{sentence(90, 70)} {' '.join(edited)} {sentence(80, 9)}".encode())
+        assert [key for key, _, _ in found] == [1] and found[0][2] >= 0.8
+
+
 def test_conversations_read_back_and_loss_covers_each_assistant_text(spark):
     # Turns are made up; some look like turn marks.
     said = {

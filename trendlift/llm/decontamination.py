@@ -1,6 +1,6 @@
 """Find documents that contain benchmark items, exact or lightly edited.
 
-Each item is cut into windows of its own size class and each window gets a
+Each item is cut into windows of at most 16 words and each window gets a
 64-bit SimHash of its word pairs. The same windows slide over every document. Two
 fingerprints that differ in at most ``RADIUS`` bits agree on at least one of
 ``RADIUS + 1`` blocks of bits, so looking up each block finds every fingerprint
@@ -33,16 +33,19 @@ ITEMS_AT_ONCE = 20_000
 # Words of a document that are fingerprinted at once.
 _PIECE = 1 << 16
 _BLOCK_BITS = 16
-# Words by which a matching passage may be shifted against the item.
+# Words by which a matching passage may be shifted against the item, at least; long items may have more words added.
 _SLACK = 3
+# Longer windows would each hold one of the edits spread over a long item.
+_LONGEST_WINDOW = 16
 
 
 def _class_of(n_words: int) -> int:
-    """Window size for an item: the largest power of two within half of it, so one edited word spares a window.
+    """Window size for an item: the largest power of two within half of it, but 16 at most.
 
-    Below 8 words a window says little, and items that short match whole or not at all.
+    One edited word thus spares a window, and so do edits spread over a long item
+    as long as it is similar enough: they are 25 words apart on average. Below 8 words a window says little, and items that short match whole or not at all.
     """
-    size = 1 << min(14, max(0, (n_words // 2).bit_length() - 1))
+    size = min(_LONGEST_WINDOW, 1 << max(0, (n_words // 2).bit_length() - 1))
     return max(size, min(8, n_words))
 
 
@@ -50,7 +53,7 @@ def _running_bits(words: np.ndarray) -> np.ndarray:
     """Row i: how many of the first i word pairs have each hash bit set."""
     pairs = shingles(words, 2)
     bits = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1)
-    # Sums may wrap around; differences over at most 2**14 rows stay exact.
+    # Sums may wrap around; differences over the few rows of a window stay exact.
     sums = np.zeros((len(pairs) + 1, 64), dtype=np.int16)
     np.cumsum(bits, axis=0, dtype=np.int16, out=sums[1:])
     return sums
@@ -130,7 +133,8 @@ class Index:
                     if grams is None:
                         grams = shingles(words, min(SHINGLE, len(words)))
                     first += start
-                    there = grams[max(0, first - _SLACK) : max(0, first + self.sizes[item] - min(SHINGLE, self.sizes[item]) + 1 + _SLACK)]
+                    slack = max(_SLACK, self.sizes[item] // 20)
+                    there = grams[max(0, first - slack) : max(0, first + self.sizes[item] - min(SHINGLE, self.sizes[item]) + 1 + slack)]
                     if self.sizes[item] < SHINGLE:
                         there = shingles(words[max(0, first) : first + self.sizes[item]], SHINGLE)
                     weights = self.weights[item]
