@@ -228,6 +228,35 @@ def test_licences_from_notices_and_the_nearest_directory(spark):
     }
 
 
+def test_licences_from_headers_texts_and_tags(spark):
+    gpl = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int x;"""
+    mit = """Copyright (c) 2020 Foo Inc. All rights reserved.
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """Copyright (c) 2020, Foo Inc. All rights reserved.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY"""
+    third = """3. Neither the name of Foo Inc. nor the names of its contributors may be used to
+   endorse or promote products derived from this software without specific prior written permission."""
+    texts = {
+        "Proprietary": "Copyright (c) 2020 Foo Inc. All rights reserved.", "GPL-3.0": gpl.format(3), "GPL-2.0": gpl.format(2), "MIT": mit,
+        "BSD-3-Clause": bsd.format(third), "BSD-2-Clause": bsd.format(""), "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0\nx = 1", None: "The conditions are good and she has all the rights to it.",
+    }
+    files = [(i, f"{i}/LICENSE", text) for i, text in enumerate(texts.values())] + [(100 + i, f"{i}/x.c", "int x;") for i in range(len(texts))]
+    found = {r.id: r.licence for r in licences.scan_licences(spark.createDataFrame(files, "id long, path string, text string"), "id", "path", "text").collect()}
+    assert found == {start + i: name for start in (0, 100) for i, name in enumerate(texts)}
+
+
 def test_languages_on_held_out_labels(spark, data_dir):
     """Half of the documents lose their declared language; it is found again from text and source."""
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
