@@ -268,3 +268,15 @@ def test_languages_on_held_out_labels(spark, data_dir):
     assert sum(r.language == r.lang for r in held_out) >= 0.97 * len(held_out)
     assert all(r.kept == (r.doc_id >= 0) for r in found if r.doc_id < 0 or r.declared)
     assert language.identify_languages(rows.limit(0), "doc_id", "text", ["en", "de"]).count() == 0
+
+
+def test_texts_in_other_languages_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).select("doc_id", "text", "lang", "source")
+    others = [
+        "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di coscienza.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。",
+    ]
+    rows = docs.unionByName(spark.createDataFrame([(-1 - i, text, lang, "src0") for i, text in enumerate(others) for lang in (None, "en")], docs.schema))
+    found = language.identify_languages(rows, "doc_id", "text", ["en", "de", "fr", "es"], declared=F.when(F.col("doc_id") >= 0, F.col("lang")), host=F.col("source")).collect()
+    assert all(r.kept == (r.doc_id >= 0) for r in found)

@@ -9,6 +9,9 @@ Three kinds of evidence about a document's language are combined:
 * its host: the language mix of the host's other documents, smoothed towards
   the mix of the host's domain, which is smoothed towards the whole corpus.
 
+A text in none of the listed languages is told by its trigrams: they are much
+rarer in each of the models than those of the texts that the model comes from.
+
 The trigram model and all mixes are grouped sums over every row. Text is read
 twice (to fit and to score); everything after that runs on a narrow table
 without text.
@@ -34,6 +37,8 @@ TRIGRAM_WEIGHT = 1 / 3
 # Documents' worth of the parent's mix that a host or domain starts from.
 HOST_STRENGTH = 10.0
 DOMAIN_STRENGTH = 50.0
+# How probable another language is before the text is read; low, so that a few odd words do not decide.
+OTHER_PRIOR = 1e-4
 # A document below this posterior probability has no clear language.
 MIN_POSTERIOR = 0.5
 _CHUNK = 1 << 20
@@ -90,13 +95,19 @@ def fit_trigrams(docs: DataFrame, text: Column, label: Column, languages: list[s
 
 
 def _text_scores(model: np.ndarray, markup: bool) -> Callable:
-    """For each text: its probability per language from the text alone, or null without a letter."""
+    """For each text: its log-likelihood per language, and the log odds that it is in one of them; both null without a letter.
+
+    Another language is taken to score halfway between a language's own texts and
+    trigrams drawn at random.
+    """
+    usual = (np.exp(model, dtype=np.float64) * model).sum(axis=0)
+    other = (usual - np.log(BUCKETS)) / 2
 
     def make():
         letters = _is_letter_table()
 
         def score(texts: pa.Array) -> list:
-            out = []
+            out, known = [], []
             for value in texts:
                 text = value.as_py() or ""
                 if markup:
@@ -106,7 +117,8 @@ def _text_scores(model: np.ndarray, markup: bool) -> Callable:
                     total += model[found].sum(axis=0, dtype=np.float64)
                     seen += len(found)
                 out.append((total * TRIGRAM_WEIGHT).tolist() if seen else None)
-            return [out]
+                known.append(float((total - other * seen).max() * TRIGRAM_WEIGHT - np.log(OTHER_PRIOR)) if seen else None)
+            return [out, known]
 
         return score
 
@@ -144,7 +156,8 @@ def identify_languages(
     * A null, empty or letterless text says nothing: the other evidence decides
       alone, and the row is rejected (``kept`` false) because it has no text in
       any language.
-    * ``posterior`` is the winner's probability; ties go to the language named
+    * ``posterior`` is the winner's probability, among the languages listed and
+      any other; a text in another language thus has a low one. Ties go to the language named
       first in ``languages``. Below ``min_posterior`` the row is rejected.
     * Repeated rows and repeated keys each get their own result; input columns
       named like an output column are replaced.
@@ -161,7 +174,7 @@ def identify_languages(
         (F.lower(host) if host is not None else nothing).alias("host"),
         (F.lower(suffix) if suffix is not None else nothing).alias("suffix"),
     )
-    scored = with_computed(facts, F.col("text"), "scores array<double>", _text_scores(model, markup), drop=["text"])
+    scored = with_computed(facts, F.col("text"), "scores array<double>, known double", _text_scores(model, markup), drop=["text"])
     even = F.array(*[F.lit(1.0 / n)] * n)
     scored = scored.withColumn("by_text", F.coalesce(_normalised(F.col("scores")), even))
     scored = scored.withColumn("domain", F.regexp_extract("host", r"([^.]+(?:\.[^.]+)?)$", 1))
@@ -196,9 +209,10 @@ def identify_languages(
     posterior = _normalised(F.col("evidence"))
     fused = fused.withColumn("evidence", F.array(*[evidence(i) for i in range(n)])).withColumn("posterior", posterior)
     best = F.array_max("posterior")
+    listed = F.coalesce(1 / (1 + F.exp(-F.col("known"))), F.lit(1.0))
     return fused.select(
         *[F.col(a).alias(c) for c, a in zip(kept, names, strict=True)],
         F.array(*[F.lit(x) for x in languages])[F.array_position("posterior", best).cast("int") - 1].alias("language"),
-        best.alias("posterior"),
-        (F.col("scores").isNotNull() & (best >= min_posterior)).alias("kept"),
+        (best * listed).alias("posterior"),
+        (F.col("scores").isNotNull() & (best * listed >= min_posterior)).alias("kept"),
     )
