@@ -217,6 +217,17 @@ def test_quality_counts_match_brute_force_and_clean_texts_stay(spark):
     assert not any(rows[len(texts) - 1 - i].kept for i in range(len(noisy)))
 
 
+def test_rules_that_often_misfire_on_good_texts_are_learnt_as_weak(spark):
+    names = ["a", "b", "c", "d", "e", "f"]
+    good = [((a, b, 1, 1, 1, 1), n) for a, b, n in ((1, 1, 6400), (1, -1, 1600), (-1, 1, 1600), (-1, -1, 400))]
+    bad = [((a, b, -1, -1, -1, -1), 250) for a in (1, -1) for b in (1, -1)]
+    patterns = spark.createDataFrame([(*votes, n) for votes, n in good + bad], [*names, "n"])
+    share, right = quality.estimate(patterns, names)
+    assert right["a"][1] < 0.85 and right["c"][1] > 0.95
+    odds = {tuple(r[:6]): r.odds for r in patterns.select(*names, quality._log_odds(names, share, right).alias("odds")).collect()}
+    assert all(odds[votes] > 0 for votes, _ in good) and all(odds[votes] < 0 for votes, _ in bad)
+
+
 def test_licences_from_notices_and_the_nearest_directory(spark):
     files = [
         (1, "p/LICENSE", "Released under the MIT License.\n"), (2, "p/a/x.c", "int x;"), (3, "p/b/COPYING", "Licensed under the Apache License, Version 2.0."),

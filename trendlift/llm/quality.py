@@ -153,13 +153,11 @@ def estimate(patterns: DataFrame, votes: list[str]) -> tuple[float, dict[str, tu
             return share, right
         # Prior counts keep every estimate inside (0, 1), and on the side of a rule that informs.
         rate = lambda hit, miss, before: (hit + 20 * before) / (hit + miss + 20)
-        new = {
-            name: (
-                min(0.99, max(0.05, rate(found[f"{name} no bad"], found[f"{name} yes bad"], start[0]))),
-                min(0.999, max(0.96, rate(found[f"{name} yes good"], found[f"{name} no good"], start[1]))),
-            )
-            for name in votes
-        }
+        new = {}
+        for name in votes:
+            bad = min(0.99, max(0.05, rate(found[f"{name} no bad"], found[f"{name} yes bad"], start[0])))
+            # Both accuracies of a rule that says nothing add up to 1; a weak rule stays just above that.
+            new[name] = bad, min(0.999, max(0.51, 1.001 - bad, rate(found[f"{name} yes good"], found[f"{name} no good"], start[1])))
         moved = max(abs(a - b) for name in votes for a, b in zip(new[name], right[name], strict=True))
         share, right = min(0.99, max(0.01, found["good"] / found["all"])), new
         if moved <= _TOLERANCE:
