@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlift.llm import bpe, decontamination, extraction, language, ngram_join, quality, secrets, warc
+from trendlift.llm import bpe, decontamination, exact_copies, extraction, filter_audit, language, ngram_join, quality, resampling, secrets, warc
 
 LANGUAGES = ["en", "de", "fr", "es"]
 
@@ -76,3 +76,18 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     host = F.regexp_extract("url", r"//([^/:?#]+)", 1)
     found = extraction.main_text(_table(spark, base, "pages").select("page_id", "url", "html"), "html", host)
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def document_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents have the same text, and which of them stays: the one with the largest id."""
+    return exact_copies.find_copies(_table(spark, base, "documents"), "doc_id", "text", keep="largest")
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove from every source, in every order of applying them."""
+    return filter_audit.audit_filters(_table(spark, base, "documents"), "doc_id", "text", "source", _table(spark, base, "labels"))
+
+
+def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble those of the benchmark."""
+    return resampling.resample(_table(spark, base, "documents"), "doc_id", "text", _table(spark, base, "benchmark"), "text")
