@@ -465,3 +465,19 @@ def segment_trend_lead(spark: SparkSession, base: str) -> DataFrame:
 
     p = Panel(spark, base)
     return build(p.facts, p.banded_authors)
+
+
+def cohort_lookalike_authors(spark: SparkSession, base: str) -> DataFrame:
+    """Per analyst trend, the authors outside it whose images resemble its members' most."""
+    from trendlift.operators.lookalikes import cohort_lookalike_authors as build
+
+    p = Panel(spark, base)
+    return build(p.facts, p.tables.cohorts)
+
+
+def tune_follower_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Every pair of candidate follower cuts, ranked by how well its bands explain the analysts' trends."""
+    from trendlift.operators.bands import tune_follower_bands as build
+
+    p = Panel(spark, base)
+    return build(p.tables.cohorts, p.merged_authors)
