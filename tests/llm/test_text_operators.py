@@ -4,13 +4,15 @@ import base64
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from trendlift.llm import bpe, chat, decontamination, extraction, language, licences, ngram_join, quality, secrets, warc
+from trendlift.llm import bpe, chat, decontamination, extraction, language, licences, markup, ngram_join, quality, secrets, warc
 from trendlift.llm.components import connected_components
+from trendlift.llm.words import shingles, word_hashes
 
 WORDS = "amber birch cedar delta ember frost grove heath inlet jetty knoll larch maple north ocean pearl quartz river stone tundra".split()
 
@@ -57,6 +59,22 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, width, percent):
     assert found == near_duplicate_components(texts, width, percent)
 
 
+def test_a_common_phrase_does_not_pair_all_its_documents(spark, monkeypatch):
+    """With two counters for all n-grams their rarity is unknown, so common ones get into the prefixes."""
+    monkeypatch.setattr(ngram_join, "_ORDER_BITS", 1)
+    # Two phrases whose hashes come first below one of the counters each.
+    hashed = {int(shingles(word_hashes(f"once upon a time {i}".encode()), 5)[0]): f"once upon a time {i}" for i in range(2000)}
+    phrases = [hashed[min(h for h in hashed if h >> 63 == half)] for half in (0, 1)]
+    texts = [f"{phrases[i % 2]} " + " ".join(f"w{i}x{j}" for j in range(7)) for i in range(1500)]
+    texts += [text + " more" for text in texts[:9]]
+    met = []
+    similar = ngram_join._similar
+    monkeypatch.setattr(ngram_join, "_similar", lambda pairs, percent: met.append(pairs.select("a", "b").distinct().count()) or similar(pairs, percent))
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(documents(spark, texts), "doc_id", "text").collect()}
+    assert found == {i: i - 1500 if i >= 1500 else i for i in range(len(texts))}
+    assert 1000 < sum(met) < 32 * len(texts)  # all pairs below one phrase: 280,875
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert ngram_join.near_duplicates(documents(spark, []), "doc_id", "text").count() == 0
 
@@ -176,6 +194,43 @@ def test_main_text_survives_boilerplate_names_and_forms_around_it():
         assert extraction.extract(page(body)) == f"Head\n\n{long.strip()}", body
 
 
+def test_main_text_keeps_words_and_headings_with_boilerplate_names():
+    # Pages are made up for the test.
+    long = "Long text here. " * 9
+    comments = '<ol class="commentlist"><li><p>First!</p></li><li><div>Second.</div></li></ol>'
+    sentence = 'Read the <a class="social-link">report</a> and <span class="search">this</span> today.'
+    story = f'<h1 class="article-header">Head</h1><p>{long}</p><h2 class="section-header">Part</h2><p class="notice">{sentence}</p>'
+    expected = f"Head\n\n{long.strip()}\n\nPart\n\nRead the report and this today."
+    assert extraction.extract(page(f"<article>{story}{comments}</article>")) == expected
+    assert extraction.extract(page(f"<div class=text>{story}</div>{comments}")) == expected
+
+
+def test_markup_of_broken_pages():
+    # Pages are made up for the test.
+    def text(html):
+        return [value for name, _, value in markup.tokens(html, frozenset(["script"])) if name is None]
+
+    assert text("a<b>c</b><!-- <i> -->d<!x>e</>f") == ["a", "c", "d", "e", "f"]
+    assert text("<p title='a > b'>x<p title=\"<i>\">y") == ["x", "y"]
+    assert text("1 < 2 > 3 <b") == ["1 ", "<", " 2 > 3 ", "<b"]
+    assert text("a<!-- b > c") == ["a"]
+    assert text("<script>if (a</b>) </scripts></SCRIPT >x<script>y") == ["x"]
+    assert text("it's <b title=it's>bold</b> 'x'") == ["it's ", "bold", " 'x'"]
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<div><p>ab cd</p>", "<a ", "<!--", "<a '", '<a ">', "<a><b>x</i>", "</div><p>", "<ul class=menu><li>", "<"])
+def test_broken_pages_take_time_in_proportion_to_their_length(piece):
+    def seconds(size):
+        html = piece * (size // len(piece))
+        start = time.process_time()
+        extraction.extract(html)
+        markup.text_between_tags(html)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(400_000) < 8 * max(seconds(100_000), 0.05)
+
+
 @pytest.mark.parametrize("name", ["", " class=text"])
 def test_main_text_prefers_a_short_article_to_a_long_list_of_links(spark, name):
     # Pages are made up for the test.

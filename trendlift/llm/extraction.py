@@ -13,32 +13,35 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlift.llm.markup import tokens
 from trendlift.llm.tasks import free_columns, quoted, with_computed
 from trendlift.sources.storage import stage
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""",
-    re.S | re.I,
-)
 _ATTRIBUTE = re.compile(r"""(?i)\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+# Elements whose content is never article text.
+_SKIPPED = frozenset("iframe noscript script select style svg template textarea title".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that hold one piece of the text itself; their names say nothing about boilerplate.
+_TEXTS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+# Elements nested deeper than this count as siblings, as in browsers.
+_DEPTH = 512
 _CONTAINERS = frozenset("article body div main section td".split())
 _BOILERPLATE_TAGS = frozenset("aside button dialog footer head header menu nav".split())
 _BOILERPLATE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|notices?|gdpr|popup|modal|newsletter|subscribe|"
     r"sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|replies|disqus|respond|share|sharing|social|related|recommended|"
-    r"widget|toolbar|pagination|complementary|contentinfo|search|login|signup)(?:$|[\s_-])"
+    r"widget|toolbar|pagination|complementary|contentinfo|search|login|signup|"
+    r"(?:user|reader)?comment(?:s|list|section|area|thread|body|form|box)+)(?:$|[\s_-])"
 )
 # Class names such as has-sidebar describe the layout around an element, not the element.
 _LAYOUT_FLAGS = re.compile(r"(?i)(?<!\S)(?:has|no|not|with|without)[_-]\S+")
@@ -48,21 +51,25 @@ _WORDY_NAMES = re.compile(r"(?i)comment|replies|disqus|respond|cookie|consent|gd
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-class _Node:
-    __slots__ = ("tag", "path", "names", "dropped", "doubted", "hidden", "parent", "link", "blocks", "text", "linked", "prose", "paragraphs")
+class _Element:
+    """An element of a page with totals over everything in it; ``first`` and ``last`` bound its text blocks."""
+
+    __slots__ = ("tag", "step", "names", "parent", "link", "dropped", "doubted", "doubts", "hidden", "first", "last", "text", "linked", "prose", "paragraphs")
 
-    def __init__(self, tag: str, path: str, names: str, dropped: bool, doubted: bool, parent, link: bool):
-        self.tag, self.path, self.names, self.parent, self.link = tag, path, names, parent, link
+    def __init__(self, tag: str, step: str, names: str, parent, first: int):
+        self.tag, self.step, self.names, self.parent, self.first = tag, step, names, parent, first
+        self.last = self.text = self.linked = self.prose = self.paragraphs = 0
+        self.link = tag == "a" or parent is not None and parent.link
         # Dropped elements never hold article text; doubted ones look like boilerplate and are judged by what they hold.
-        self.dropped, self.doubted, self.hidden = dropped, doubted, dropped
-        self.blocks: list[int] = []
-        self.text = self.linked = self.prose = self.paragraphs = 0
+        self.dropped = self.hidden = parent is not None and parent.dropped
+        self.doubted = tag == "form" or tag in _BLOCKS and tag not in _TEXTS and tag not in ("body", "article", "main") and bool(names) and _is_boilerplate(names)
+        self.doubts = self.doubted + (parent.doubts if parent is not None else 0)
 
 
 def _step(tag: str, attributes: str) -> tuple[str, str]:
     """A tag's generalised step in a path, and its names (class, id, role) as one string."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    classes = ".".join(sorted(set(re.sub(r"\d+", "", found.get("class", "")).split())))
+    classes = ".".join(sorted(set(re.sub(r"[\d>]+", "", found.get("class", "")).split())))
     return (f"{tag}.{classes}" if classes else tag), " ".join(found.values())
 
 
@@ -71,151 +78,162 @@ def _is_boilerplate(names: str) -> bool:
     return bool(_BOILERPLATE_NAMES.search(_LAYOUT_FLAGS.sub("", names)))
 
 
-def _around(node: _Node) -> list[_Node]:
-    """``node`` and the elements around it, from the inside out."""
-    found = [node]
+def _around(element: _Element) -> list[_Element]:
+    """``element`` and the elements around it, from the inside out."""
+    found = [element]
     while found[-1].parent is not None:
         found.append(found[-1].parent)
     return found
 
 
-def _hide(nodes: list[_Node], found: list[tuple[list[tuple[str, _Node]], _Node]]) -> None:
-    """Hide the doubted elements and all below them, but not those that the article is in.
-
-    These are the ones around the page's main article element, and the ones with
-    most of the page's paragraph text (nearly all of it, where comments, notices
-    and the like are named). ``nodes`` come in page order.
-    """
-    if not any(node.doubted for node in nodes):
-        return
-    clear = 0
-    for pieces, home in found:
-        length = sum(len(text) for text, node in pieces if not node.link)
-        if home.tag in ("p", "pre", "blockquote") or length > 80:
-            around = _around(home)
-            for node in around:
-                node.paragraphs += length
-            if not any(node.doubted for node in around):
-                clear += length
-    total = nodes[0].paragraphs
-    shown = {id(node) for node in nodes if node.doubted and node.paragraphs > (0.9 if _WORDY_NAMES.search(node.names) else 0.5) * total}
-    articles = [_around(node) for node in nodes if node.tag in ("article", "main") and not node.dropped and not _is_boilerplate(node.names)]
-    if articles:
-        # An article element inside fewer doubted ones is rather the main one than a teaser or a comment.
-        main = min(articles, key=lambda around: (sum(node.doubted for node in around), -around[0].paragraphs))
-        if main[0].paragraphs >= clear:
-            shown |= {id(node) for node in main}
-    for node in nodes[1:]:
-        node.hidden = node.dropped or node.parent.hidden or node.doubted and id(node) not in shown
+def _path(element: _Element) -> str:
+    return "".join(f">{outer.step}" for outer in reversed(_around(element)[:-1]) if outer.tag in _BLOCKS)
 
 
 def _plain(pieces: list[str]) -> str:
     return " ".join(entities.unescape("".join(pieces)).split())
 
 
-def parse(html: str) -> tuple[list[tuple[str, _Node, int]], list[_Node]]:
-    """The visible text blocks of a page, each with its innermost element and the length of its links, and all containers in page order."""
-    root = _Node("body", "", "", False, False, None, False)
-    stack, nodes = [root], [root]
-    found: list[tuple[list[tuple[str, _Node]], _Node]] = []
-    pieces: list[tuple[str, _Node]] = []
-
-    def flush() -> None:
-        nonlocal pieces
-        if pieces:
-            if any(not text.isspace() for text, _ in pieces):
-                found.append((pieces, pieces[0][1]))
-            pieces = []
-
-    for token in _TOKEN.finditer(html):
-        tag = token[3]
+def _scan(html: str) -> tuple[list[_Element], list[list[tuple[str, _Element]]]]:
+    """All elements of a page in order (but inline ones other than links and buttons), and its text blocks as pieces with their element."""
+    root = _Element("body", "", "", None, 0)
+    stack, elements = [root], [root]
+    blocks: list[list[tuple[str, _Element]]] = []
+    pieces: list[tuple[str, _Element]] = []
+    open_tags: Counter[str] = Counter()
+    inside = 0  # open article and main elements
+
+    def close(depth: int) -> None:
+        nonlocal inside
+        for element in stack[depth:]:
+            element.last = len(blocks)
+            open_tags[element.tag] -= 1
+            inside -= element.tag in ("article", "main")
+        del stack[depth:]
+
+    for tag, closing, value in tokens(html, _SKIPPED):
+        top = stack[-1]
         if tag is None:
-            text = token[0]
-            if not text.startswith("<") or text == "<":
-                top = stack[-1]
-                if not top.dropped:
-                    pieces.append((text, top))
-            continue
-        tag = tag.lower()
-        if tag in _BLOCKS:
-            flush()
-        elif tag == "br":
-            pieces.append((" ", stack[-1])) if pieces else None
-        if token[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
-                # A stray closing tag does not reach beyond the container it is in.
-                if stack[depth].tag in _CONTAINERS and tag not in _BLOCKS:
-                    break
+            if not top.dropped:
+                pieces.append((value, top))
             continue
-        if tag in _VOID or tag == "html":
+        block = tag in _BLOCKS
+        if block and pieces:
+            if not all(text.isspace() for text, _ in pieces):
+                blocks.append(pieces)
+            pieces = []
+        elif tag == "br" and pieces:
+            pieces.append((" ", top))
+        if not block and tag not in ("a", "button", "dialog", "menu") or tag == "hr":
             continue
-        if tag in _BLOCKS:
-            # A new block ends an open paragraph, with whatever inline tags are open in it.
-            closes = _CLOSES.get(tag, set()) | {"p"}
+        # A new block ends an open paragraph, with whatever inline tags are open in it.
+        ends = {tag} if closing or tag == "a" else _CLOSES.get(tag, set()) | {"p"} if block else set()
+        if any(open_tags[end] for end in ends):
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in closes:
-                    del stack[depth:]
+                if stack[depth].tag in ends:
+                    close(depth)
                     break
-                if stack[depth].tag in _BLOCKS:
+                # Neither a new tag nor a stray closing one reaches beyond the block or container that it is in.
+                if stack[depth].tag in (_CONTAINERS if closing and not block else _BLOCKS if not closing else ()):
                     break
-        step, names = _step(tag, token[4])
-        top = stack[-1]
-        inside = any(node.tag in ("article", "main") for node in stack)
-        dropped = top.dropped or tag in _BOILERPLATE_TAGS and not (tag == "header" and inside)
-        doubted = tag == "form" or tag not in ("body", "article", "main") and bool(names) and _is_boilerplate(names)
-        node = _Node(tag, f"{top.path}>{step}" if tag in _BLOCKS else top.path, names, dropped, doubted, top, top.link or tag == "a")
-        stack.append(node)
-        nodes.append(node)
-    flush()
-    _hide(nodes, found)
+        if closing:
+            continue
+        if len(stack) > _DEPTH:
+            close(_DEPTH)
+        element = _Element(tag, *_step(tag, value), stack[-1], len(blocks))
+        if tag in _BOILERPLATE_TAGS and not (tag == "header" and inside):
+            element.dropped = element.hidden = True
+        open_tags[tag] += 1
+        inside += tag in ("article", "main")
+        stack.append(element)
+        elements.append(element)
+    if not all(text.isspace() for text, _ in pieces):
+        blocks.append(pieces)
+    close(0)
+    return elements, blocks
+
+
+def _hide(elements: list[_Element], blocks: list[list[tuple[str, _Element]]]) -> None:
+    """Hide the doubted elements and all below them, but not those that the article is in.
+
+    These are the ones around the page's main article element, and the ones with
+    most of the page's paragraph text (nearly all of it, where comments, notices
+    and the like are named).
+    """
+    clear = 0
+    for pieces in blocks:
+        home, length = pieces[0][1], sum(len(text) for text, element in pieces if not element.link)
+        if home.tag in ("p", "pre", "blockquote") or length > 80:
+            home.paragraphs += length
+            clear += 0 if home.doubts else length
+    for element in reversed(elements[1:]):
+        element.parent.paragraphs += element.paragraphs
+    total = elements[0].paragraphs
+    shown = {id(e) for e in elements if e.doubted and e.paragraphs > (0.9 if _WORDY_NAMES.search(e.names) else 0.5) * total}
+    articles = [e for e in elements if e.tag in ("article", "main") and not e.dropped and not _is_boilerplate(e.names)]
+    if articles:
+        # An article element inside fewer doubted ones is rather the main one than a teaser or a comment.
+        main = min(articles, key=lambda e: (e.doubts, -e.paragraphs))
+        if main.paragraphs >= clear:
+            shown |= {id(e) for e in _around(main)}
+    for element in elements[1:]:
+        element.hidden = element.dropped or element.parent.hidden or element.doubted and id(element) not in shown
+
+
+def parse(html: str) -> tuple[list[str], list[_Element]]:
+    """A page's text blocks ('' where all is hidden) and its visible containers, both in page order.
+
+    Totals are added up from the inside out, so every element is looked at once.
+    """
+    elements, found = _scan(html)
+    if any(element.doubted for element in elements):
+        _hide(elements, found)
     blocks = []
-    for pieces, _ in found:
-        pieces = [(text, node) for text, node in pieces if not node.hidden]
-        if text := _plain([text for text, _ in pieces]):
-            links = [text for text, node in pieces if node.link]
-            blocks.append((text, pieces[0][1], len(_plain(links)) if links else 0))
-    return blocks, [node for node in nodes if node.tag in _CONTAINERS and not node.hidden]
+    for pieces in found:
+        pieces = [(text, element) for text, element in pieces if not element.hidden]
+        text = _plain([text for text, _ in pieces])
+        blocks.append(text)
+        if text:
+            home, links = pieces[0][1], [text for text, element in pieces if element.link]
+            linked = len(_plain(links)) if links else 0
+            prose = max(0, len(text) - linked)
+            home.text += len(text)
+            home.linked += linked
+            home.prose += prose if home.tag in ("p", "pre", "blockquote") or prose > 80 else prose // 2
+    for element in reversed(elements[1:]):
+        element.parent.text += element.text
+        element.parent.linked += element.linked
+        # A container's own paragraphs count in full, those of the containers inside it at half and less.
+        element.parent.prose += element.prose / 2 if element.tag in _CONTAINERS else element.prose
+    return blocks, [element for element in elements if element.tag in _CONTAINERS and not element.hidden]
 
 
-def _whole(node: _Node) -> _Node:
-    """The container of the whole article that ``node`` is a part of.
+def _whole(element: _Element) -> _Element:
+    """The container of the whole article that ``element`` is a part of.
 
-    An article element around the node is taken as it is. Other containers are
-    taken when less than half of the text that they add is in links; those
-    beyond the outermost article or main element are not considered.
+    An article element around it is taken as it is. Other containers are taken
+    when less than half of the text that they add is in links; those beyond the
+    outermost article or main element are not considered.
     """
-    around = _around(node)
+    around = _around(element)
     marked = [i for i, outer in enumerate(around) if outer.tag in ("article", "main")]
-    whole = node
+    whole = element
     for outer in around[1 : marked[-1] + 1 if marked else None]:
         if outer.tag == "article" or outer.tag in _CONTAINERS and 2 * (outer.linked - whole.linked) < outer.text - whole.text:
             whole = outer
     return whole
 
 
-def _scored(html: str):
-    """The text blocks, the containers, and the one that holds the page's article."""
-    blocks, containers = parse(html)
-    for i, (text, node, linked) in enumerate(blocks):
-        prose = max(0, len(text) - linked)
-        if node.tag not in ("p", "pre", "blockquote") and prose <= 80:
-            prose //= 2
-        # A container's own paragraphs count in full, those of the containers inside it at half and less.
-        weight = 1.0
-        while node is not None:
-            node.blocks.append(i)
-            node.text += len(text)
-            node.linked += linked
-            if node.tag in _CONTAINERS:
-                node.prose += prose * weight
-                weight /= 2
-            node = node.parent
+def _best(containers: list[_Element]) -> _Element:
+    """The container that holds the page's article."""
     bonus = {"article": 2.0, "main": 1.2}
-    best = max(containers, key=lambda node: (node.prose * bonus.get(node.tag, 1.0)))
-    return blocks, containers, _whole(best)
+    return _whole(max(containers, key=lambda element: element.prose * bonus.get(element.tag, 1.0)))
+
+
+def _at_path(containers: list[_Element], path: str) -> list[_Element]:
+    """The containers whose generalised path is ``path``; it is empty for the page itself."""
+    last = path.rpartition(">")[2]
+    return [element for element in containers if element.step == last and _path(element) == path]
 
 
 def extract(html: str, path: str | None = None) -> str:
@@ -224,12 +242,15 @@ def extract(html: str, path: str | None = None) -> str:
     What belongs to the same article around the path comes along, so a page with
     more parts than its siblings keeps them.
     """
-    blocks, containers, best = _scored(html)
-    there = [node for node in containers if node.path == path] if path is not None else []
+    blocks, containers = parse(html)
+    there = _at_path(containers, path) if path is not None else []
     # A list of links can have the same path as the article; it counts only where there is nothing else.
-    there = [node for node in there if 2 * node.linked < node.text] or there
-    wanted = sorted({i for node in there for i in _whole(node).blocks})
-    return "\n\n".join(blocks[i][0] for i in (wanted or best.blocks))
+    there = [element for element in there if 2 * element.linked < element.text] or there
+    wanted, end = [], 0
+    for element in sorted({id(e): e for e in map(_whole, there)}.values(), key=lambda e: e.first) or [_best(containers)]:
+        wanted += blocks[max(end, element.first) : element.last]
+        end = max(end, element.last)
+    return "\n\n".join(filter(None, wanted))
 
 
 def main_text(pages: DataFrame, html: str, host) -> DataFrame:
@@ -245,8 +266,8 @@ def main_text(pages: DataFrame, html: str, host) -> DataFrame:
         def best(values: pa.Array) -> list:
             out = []
             for value in values:
-                chosen = _scored(value.as_py() or "")[2]
-                out.append(chosen.path if chosen.linked < chosen.text else None)
+                chosen = _best(parse(value.as_py() or "")[1])
+                out.append(_path(chosen) if chosen.linked < chosen.text else None)
             return [out]
 
         return best

@@ -19,7 +19,6 @@ without text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
@@ -27,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlift.llm.markup import text_between_tags
 from trendlift.llm.tasks import free_columns, quoted, summed_histogram, with_computed
 from trendlift.sources.storage import stage
 
@@ -42,7 +42,6 @@ OTHER_PRIOR = 1e-4
 # A document below this posterior probability has no clear language.
 MIN_POSTERIOR = 0.5
 _CHUNK = 1 << 20
-_MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
 
 _OUTPUT = ("language", "posterior", "kept")
 
@@ -111,7 +110,7 @@ def _text_scores(model: np.ndarray, markup: bool) -> Callable:
             for value in texts:
                 text = value.as_py() or ""
                 if markup:
-                    text = _MARKUP.sub(" ", text)
+                    text = text_between_tags(text)
                 total, seen = np.zeros(model.shape[1]), 0
                 for found in _trigrams(text, letters):
                     total += model[found].sum(axis=0, dtype=np.float64)
