@@ -1,10 +1,14 @@
 """Each text operator against a brute-force version or an exact round trip, on small rows built here, odd ones included."""
 
 import base64
+import glob
+import gzip
 import hashlib
+import io
 import os
 import re
 import time
+import zlib
 from collections import Counter
 
 import pytest
@@ -240,18 +244,72 @@ def test_main_text_prefers_a_short_article_to_a_long_list_of_links(spark, name):
     assert [found[i] for i in range(3)] == [f"Head\n\nShort story {i}." for i in range(3)]
 
 
-def test_archives_round_trip_with_segments_and_revisits(spark, monkeypatch):
-    monkeypatch.setattr(warc, "SEGMENT_CHARS", 50_000)
-    bodies = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", None, "", "x𝄞" * 70_000, "<p>é\r\n\r\nWARC/1.1\r\n</p>", "x𝄞" * 70_000]
-    pages = spark.createDataFrame([(i, "http://a/\n" if i else None, b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
-    archive = warc.write_archive(pages, "page_id", "url", "html")
-    rows = {r.page_id: r for r in warc.read_archive(spark, archive).collect()}
+def test_archives_round_trip_with_segments_and_revisits(spark):
+    bodies = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", None, "", "x𝄞" * 70_000, "<p>é\r\n\r\nWARC/1.1\r\n</p>", "x𝄞" * 70_000, "\r\n", "\r\n\r\n\r\n\r"]
+    pages = spark.createDataFrame([(i, "http://a/\n" if i else None, b) for i, b in enumerate(bodies)], "page_id long, url string, html string").coalesce(2)
+    archive = warc.write_archive(pages, "page_id", "url", "html", segment_chars=50_000)
+    keys = (warc.page_key("record_id").alias("page_id"), warc.page_key("refers_to").alias("stored"))
+    rows = {r.page_id: r for r in warc.read_archive(spark, archive).select("*", *keys).collect()}
     assert len(rows) == len(bodies)
-    assert {i: r.refers_to for i, r in rows.items() if r.refers_to is not None} == {2: 1, 4: 0, 5: 3}
+    assert {i: r.stored for i, r in rows.items() if r.stored is not None} == {2: 1, 4: 0, 5: 3}
     for i, body in enumerate(bodies):
         payload = (body or "").encode()
-        assert rows[i].digest == base64.b32encode(hashlib.sha1(payload).digest()).decode() and rows[i].length == len(payload)
-        assert (rows[i].payload is None) if i in (2, 4, 5) else (bytes(rows[i].payload) == payload)
+        assert rows[i].digest == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode() and rows[i].length == len(payload)
+        assert (rows[i].kind, rows[i].payload, rows[i].intact) == ("revisit", None, None) if i in (2, 4, 5) else ("response", payload, True)
+
+    # Every record is a gzip member of its own with the fields that the standard requires.
+    members = []
+    for file in glob.glob(f"{archive}/*.warc.gz"):
+        rest = open(file, "rb").read()
+        while rest:
+            unpacked = zlib.decompressobj(wbits=31)
+            members.append(unpacked.decompress(rest))
+            rest = unpacked.unused_data
+    assert len(members) == 3 + 4 + 3  # revisits, short responses, segments of the long one
+    for member in members:
+        ((fields, _),) = warc.parsed(io.BytesIO(member))
+        assert {"warc-type", "warc-record-id", "warc-date", "content-length"} <= fields.keys()
+        assert fields["warc-type"] != "revisit" or "warc-profile" in fields
+
+
+def test_reading_ordinary_archives(spark, tmp_path):
+    # Records are made up for the test, in the forms that crawlers write.
+    def record(kind, block, more="", number=[0]):
+        number[0] += 1
+        return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{number[0]}>\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n{more}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n"
+    typed = "Content-Type: application/http;\r\n msgtype=response\r\n"
+    sha1 = lambda body: f"warc-payload-digest: sha1:{base64.b32encode(hashlib.sha1(body).digest()).decode()}\r\n"
+    chunked = b"3;x=y\r\nabc\r\n1\r\nd\r\n0\r\n\r\n"
+    files = {
+        "a.warc.gz": [
+            record("warcinfo", b"software: x\r\n\r\n"),
+            record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "Content-Type: application/http; msgtype=request\r\n"),
+            record("response", http + b"\r\n\xff\xfe\r\n\r\nplain", typed + sha1(b"\xff\xfe\r\n\r\nplain")),
+            record("response", http + b"Transfer-Encoding: chunked\r\n\r\n" + chunked, typed + sha1(chunked)),
+        ],
+        "b.warc.gz": [
+            record("response", http + b"Transfer-Encoding: chunked\r\n\r\n<p>decoded by the crawler", typed + sha1(b"other")),
+            record("revisit", http + b"\r\n", typed + "WARC-Refers-To: <urn:uuid:4>\r\n"),
+            record("resource", b"a note", "WARC-Target-URI: <file:note>\r\n"),
+        ],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, records)))
+    rows = {r.record_id: (r.kind, r.payload and bytes(r.payload), r.intact, r.refers_to, r.url) for r in warc.read_archive(spark, str(tmp_path)).collect()}
+    assert rows == {
+        "urn:uuid:1": ("warcinfo", b"software: x\r\n\r\n", None, None, None),
+        "urn:uuid:2": ("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", None, None, None),
+        "urn:uuid:3": ("response", b"\xff\xfe\r\n\r\nplain", True, None, None),
+        "urn:uuid:4": ("response", b"abcd", True, None, None),
+        "urn:uuid:5": ("response", b"<p>decoded by the crawler", False, None, None),
+        "urn:uuid:6": ("revisit", None, None, "urn:uuid:4", None),
+        "urn:uuid:7": ("resource", b"a note", None, None, "file:note"),
+    }
+    (tmp_path / "c.warc.gz").write_bytes(gzip.compress(files["a.warc.gz"][2][:-20]))
+    with pytest.raises(Exception, match="ends after"):
+        warc.read_archive(spark, str(tmp_path)).collect()
 
 
 def test_quality_counts_match_brute_force_and_clean_texts_stay(spark):

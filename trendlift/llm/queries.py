@@ -68,7 +68,9 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def page_archive(spark: SparkSession, base: str) -> DataFrame:
     """Every web page written to a WARC archive and read back: payload size and digest, and which page it repeats."""
     archive = warc.write_archive(_table(spark, base, "pages"), "page_id", "url", "html")
-    return warc.read_archive(spark, archive).select("page_id", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"), F.when(F.col("kind") == "revisit", "revisit").otherwise("response").alias("record_type"), "refers_to")
+    records = warc.read_archive(spark, archive)
+    digest = F.substring_index("digest", ":", -1)
+    return records.select(warc.page_key("record_id").alias("page_id"), F.col("length").alias("payload_bytes"), digest.alias("payload_digest"), F.col("kind").alias("record_type"), warc.page_key("refers_to").alias("refers_to"), "intact")
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
