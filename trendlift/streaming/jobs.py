@@ -1,105 +1,78 @@
-"""Incremental jobs with Structured Streaming.
+"""Tables kept current with Structured Streaming.
 
 Post images and labels land as Parquet files in two folders. Each job reads
-them as file streams (``maxFilesPerTrigger`` bounds a micro-batch), keeps its
-state in Spark's state store under the job's checkpoint folder, and writes
-each micro-batch's output to ``<out>/log/batch_id=<n>`` with
-``foreachBatch``. A replayed micro-batch (after a stop or a lost executor)
-rewrites its own folder, so output is never doubled, and the checkpoint
-records which input files were consumed, so nothing is lost. The current
-table is resolved from the log by one aggregation.
-
-State: the streaming aggregation keeps one row per author; the
-stream-stream join keeps every post image and label seen (no watermark,
-because late rows must never be dropped). For large state use the RocksDB
-state store (``spark.sql.streaming.stateStore.providerClass``), set before a
-job first starts.
+them as file streams (``files_per_batch`` bounds a micro-batch) and merges every
+micro-batch into its written table, see ``merged.py``. The checkpoint folder
+records which input files were consumed, so a restart goes on where the last
+run stopped.
+
+Only the join of the two streams keeps state in Spark: every post image and
+label seen, because late rows must never be dropped. For large state use the
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), set
+before a job first starts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.columns import month_bucket
 from trendlift.operators.features import flag_collab_posts, sport_test
+from trendlift.streaming.merged import merge_writer, merged_table
 
 POSTS_SCHEMA = (
     "IMAGE_ID bigint, POST_ID bigint, AUTHORID bigint, POST_PUBLICATION_DATE timestamp_ntz, "
     "POST_CAPTION string, NB_LIKES bigint, COMMENT_COUNT bigint, LOADED_AT timestamp_ntz"
 )
 LABELS_SCHEMA = "IMAGE_ID bigint, TYPE string, LABEL_NAME string"
+AUTHOR_STATS_SCHEMA = (
+    "AUTHORID bigint, total_posts bigint, sum_likes bigint, max_likes bigint, "
+    "sum_comments bigint, max_comments bigint, total_collabs bigint"
+)
+MONTHLY_SCHEMA = "TYPE string, month_year string, LABEL_NAME string, n bigint"
+LABELLED_SCHEMA = f"{POSTS_SCHEMA}, IS_COLLAB int, TYPE string, LABEL_NAME string, HAS_SPORT_ITEM int"
+FILES_PER_BATCH = 8
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet file stream; ``path`` may be a glob. Files are taken oldest first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _log_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
+def _run(stream: DataFrame, out: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Work through all input there is, then stop."""
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", f"{out}/_checkpoint")
+    writer.foreachBatch(write).trigger(availableNow=True).start().awaitTermination()
 
-def _run(stream: DataFrame, out: str, mode: str) -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .foreachBatch(_log_writer(f"{out}/log"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def read_log(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Every micro-batch's output with its ``batch_id``; empty before the first batch."""
-    try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{out}/log")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        raise
-
-
-def latest_by_key(log: DataFrame, key: str) -> DataFrame:
-    """The row of each key from its latest micro-batch (one aggregation, map-side combined)."""
-    cols = [c for c in log.columns if c != "batch_id"]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-    return latest.select("r.*")
 
-
-# ---------------------------------------------------------------- author stats
-
-AUTHOR_STATS_SCHEMA = (
-    "AUTHORID bigint, total_posts bigint, sum_likes bigint, max_likes bigint, "
-    "sum_comments bigint, max_comments bigint, total_collabs bigint"
-)
-
-
-def streaming_author_post_stats(spark: SparkSession, posts_path: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_author_post_stats(spark: SparkSession, posts_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep per-author post counts, like and comment totals and maxima, and collab counts.
 
-    The running aggregate lives in the state store; each micro-batch emits
-    the authors it changed (update mode) and the latest row per author is
-    the current table.
+    Each micro-batch is summed up per author, and its sums and maxima are merged
+    with those in the table.
     """
     posts = flag_collab_posts(read_stream(spark, posts_path, POSTS_SCHEMA, files_per_batch))
-    stats = posts.groupBy("AUTHORID").agg(
-        F.count("POST_ID").alias("total_posts"),
-        F.sum("NB_LIKES").alias("sum_likes"),
-        F.max("NB_LIKES").alias("max_likes"),
-        F.sum("COMMENT_COUNT").alias("sum_comments"),
-        F.max("COMMENT_COUNT").alias("max_comments"),
-        F.sum("IS_COLLAB").cast("bigint").alias("total_collabs"),
+    merge = {"total_posts": F.sum, "sum_likes": F.sum, "max_likes": F.max, "sum_comments": F.sum, "max_comments": F.max, "total_collabs": F.sum}
+    add = merge_writer(
+        out, AUTHOR_STATS_SCHEMA, ["AUTHORID"], lambda rows: rows.groupBy("AUTHORID").agg(*[f(c).alias(c) for c, f in merge.items()])
     )
-    _run(stats, out, "update")
-    return latest_by_key(read_log(spark, out, AUTHOR_STATS_SCHEMA), "AUTHORID")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stats = batch.groupBy("AUTHORID").agg(
+            F.count("POST_ID").alias("total_posts"),
+            F.sum("NB_LIKES").alias("sum_likes"),
+            F.max("NB_LIKES").alias("max_likes"),
+            F.sum("COMMENT_COUNT").alias("sum_comments"),
+            F.max("COMMENT_COUNT").alias("max_comments"),
+            F.sum("IS_COLLAB").cast("bigint").alias("total_collabs"),
+        )
+        add(stats, batch_id)
 
-# ---------------------------------------------------------------- joined streams
+    _run(posts, out, write)
+    return merged_table(spark, out, AUTHOR_STATS_SCHEMA)
 
 
 def _joined(spark: SparkSession, posts_path: str, labels_path: str, files_per_batch: int, post_cols: list[str]) -> DataFrame:
@@ -109,65 +82,19 @@ def _joined(spark: SparkSession, posts_path: str, labels_path: str, files_per_ba
     return posts.join(labels, on="IMAGE_ID", how="inner")
 
 
-MONTHLY_SCHEMA = "TYPE string, month_year string, LABEL_NAME string, n bigint"
-
-
 def streaming_monthly_label_counts(
-    spark: SparkSession, posts_path: str, labels_path: str, out: str, files_per_batch: int = 1
+    spark: SparkSession, posts_path: str, labels_path: str, out: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Label row counts per (TYPE, month_year, LABEL_NAME) over the joined streams.
-
-    Each micro-batch counts only the joined rows it produced; the current
-    counts are the sums over the log.
-    """
+    """Keep label row counts per (TYPE, month_year, LABEL_NAME) over the joined streams."""
     joined = _joined(spark, posts_path, labels_path, files_per_batch, ["IMAGE_ID", "POST_PUBLICATION_DATE"])
     rows = joined.where(
         F.col("TYPE").isNotNull() & F.col("LABEL_NAME").isNotNull() & F.col("POST_PUBLICATION_DATE").isNotNull()
     ).select("TYPE", month_bucket("POST_PUBLICATION_DATE").alias("month_year"), "LABEL_NAME")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("TYPE", "month_year", "LABEL_NAME").agg(F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
-
-    query = (
-        rows.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    log = read_log(spark, out, MONTHLY_SCHEMA)
-    return log.groupBy("TYPE", "month_year", "LABEL_NAME").agg(F.sum("n").cast("bigint").alias("n"))
-
-
-LABELLED_SCHEMA = POSTS_SCHEMA + ", IS_COLLAB int, TYPE string, LABEL_NAME string, _sport int"
-LABELLED_COLUMNS = [
-    "IMAGE_ID",
-    "POST_ID",
-    "AUTHORID",
-    "POST_PUBLICATION_DATE",
-    "POST_CAPTION",
-    "NB_LIKES",
-    "COMMENT_COUNT",
-    "LOADED_AT",
-    "IS_COLLAB",
-    "TYPE",
-    "LABEL_NAME",
-]
-
-
-def labelled_from_log(log: DataFrame) -> DataFrame:
-    """Labelled posts from the joined-row log, with the image flag over all of an image's rows.
-
-    The flag is recomputed per image from every row that has arrived, so a
-    late label revises the flag of rows written earlier. The window runs on
-    ``IMAGE_ID``, a key with a handful of rows each.
-    """
-    from pyspark.sql import Window
-
-    flag = F.max("_sport").over(Window.partitionBy("IMAGE_ID"))
-    return log.withColumn("HAS_SPORT_ITEM", flag).select(*LABELLED_COLUMNS, "HAS_SPORT_ITEM")
+    key = ["TYPE", "month_year", "LABEL_NAME"]
+    # The table has a row per month and label, so few buckets do.
+    add = merge_writer(out, MONTHLY_SCHEMA, key, lambda rows: rows.groupBy(*key).agg(F.sum("n").alias("n")), buckets=4)
+    _run(rows, out, lambda batch, batch_id: add(batch.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), batch_id))
+    return merged_table(spark, out, MONTHLY_SCHEMA)
 
 
 def streaming_labelled_posts(
@@ -176,41 +103,32 @@ def streaming_labelled_posts(
     labels_path: str,
     out: str,
     sport_labels: list[str],
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Maintain the labelled-posts table as images and labels arrive.
 
-    Joined rows are appended to the log with their row-level sport test; at
-    the end of the run the current table is published to ``<out>/table``
-    with each image's flag taken over all its rows, including late ones.
+    Buckets go by image, so a late label is merged with the image's earlier rows
+    and the image's sport flag is taken over all of them again.
     """
     posts_cols = [c.split()[0] for c in POSTS_SCHEMA.split(", ")]
-    joined = _joined(spark, posts_path, labels_path, files_per_batch, posts_cols)
-    rows = flag_collab_posts(joined).withColumn("_sport", sport_test(sport_labels).cast("int"))
-    rows = rows.select(*LABELLED_COLUMNS, "_sport")
-    _run(rows, out, "append")
-    table = labelled_from_log(read_log(spark, out, LABELLED_SCHEMA))
-    table.write.mode("overwrite").parquet(f"{out}/table")
-    return spark.read.parquet(f"{out}/table")
+    rows = flag_collab_posts(_joined(spark, posts_path, labels_path, files_per_batch, posts_cols))
+    flag = F.max(sport_test(sport_labels).cast("int")).over(Window.partitionBy("IMAGE_ID"))
+    add = merge_writer(out, LABELLED_SCHEMA, ["IMAGE_ID"], lambda rows: rows.withColumn("HAS_SPORT_ITEM", flag))
+    _run(rows.withColumn("HAS_SPORT_ITEM", F.lit(None).cast("int")), out, add)
+    return merged_table(spark, out, LABELLED_SCHEMA)
 
 
-# ---------------------------------------------------------------- snapshot merge
+def upsert_post_snapshot(spark: SparkSession, batches_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Merge batches of post-image rows into a snapshot with one row per ``IMAGE_ID``.
 
+    An unseen image is inserted, a known one replaced by the batch's row; of
+    several rows in one batch, the one loaded last wins.
+    """
+    columns = [c.split()[0] for c in POSTS_SCHEMA.split(", ")]
 
-def upsert_post_snapshot(spark: SparkSession, batches_path: str, out: str, files_per_batch: int = 1) -> DataFrame:
-    """Merge batches of post-image rows into a snapshot keyed by ``IMAGE_ID``.
+    def latest(rows: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*columns), F.struct("is_new", "LOADED_AT"))
+        return rows.groupBy("IMAGE_ID").agg(row.alias("row")).select("row.*")
 
-    Each batch's rows are logged under its batch id (a re-run overwrites its
-    own folder); the snapshot holds, per image, the row of the latest batch
-    that delivered it, so an unseen image is inserted and a known one
-    replaced. The resolved snapshot is published to ``<out>/snapshot``.
-    """
-    stream = read_stream(spark, batches_path, POSTS_SCHEMA, files_per_batch)
-    _run(stream, out, "append")
-    log = read_log(spark, out, POSTS_SCHEMA)
-    # Within one batch, repeated rows of an image are copies; the latest load wins.
-    ranked = log.withColumn("_order", F.struct("batch_id", "LOADED_AT"))
-    cols = [c.split()[0] for c in POSTS_SCHEMA.split(", ")]
-    snap = ranked.groupBy("IMAGE_ID").agg(F.max_by(F.struct(*cols), F.col("_order")).alias("r")).select("r.*")
-    snap.write.mode("overwrite").parquet(f"{out}/snapshot")
-    return spark.read.parquet(f"{out}/snapshot")
+    _run(read_stream(spark, batches_path, POSTS_SCHEMA, files_per_batch), out, merge_writer(out, POSTS_SCHEMA, ["IMAGE_ID"], latest))
+    return merged_table(spark, out, POSTS_SCHEMA)
