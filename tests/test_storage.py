@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 # Awkward trend names, made up for the test.
-NAMES = ["007", "a b", "x+y", "été_capsule", "gorpcore ", "Quiet Luxury", "quiet luxury", "23S_", "%20", "a/b"]
+NAMES = ["007", "a b", "x+y", "été_capsule", "gorpcore ", "Quiet Luxury", "quiet luxury", "23S_", "%20", "a/b", "a:b", "", "_x", ".y", "..", "%2F", "%", "%25", "%00", "%252F", "_%5F", "a.b_c"]
 
 
 def test_trend_names_survive_round_trip(spark, tmp_path):
@@ -107,5 +107,8 @@ def test_trend_files_written_flat_and_replaced(spark, tmp_path):
         write_trend_files(spark.createDataFrame(rows, "file string, AUTHORID long, trend_name string"), folder, "file")
         assert sorted(p.name for p in (tmp_path / "set").glob("*.parquet")) == sorted(f"{name}.parquet" for name in names)
         assert {(r.trend_name, r.AUTHORID) for r in read_trend_files(spark, folder).collect()} == {(name, i) for name, i, _ in rows}
+    rows = [(name, i) for i, name in enumerate(NAMES)]
+    write_trend_files(spark.createDataFrame(rows, "file string, AUTHORID long"), folder, "file")
+    assert sorted((r.trend_name, r.AUTHORID) for r in read_trend_files(spark, folder).collect()) == sorted(rows)
     (tmp_path / "empty").mkdir()
     assert read_trend_files(spark, str(tmp_path / "empty")).count() == 0

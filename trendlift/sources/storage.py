@@ -7,17 +7,22 @@ after a stop overwrites any partial copy, so a rerun always ends clean.
 A *trend set* is one folder holding one stored cohort per trend
 (``<set>/trend_name=<name>/part-*.parquet``), written in one job. The trend
 name is taken back from storage as text, so names such as '007', 'a b',
-'x+y' and 'gorpcore ' (trailing space) survive the round trip.
+'x+y' and 'gorpcore ' (trailing space) survive the round trip. Names that no
+file can have, or that Spark would take for a hidden file, are stored with the
+offending characters as percent codes (``stored_name``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COHORT_SCHEMA = "AUTHORID bigint, trend_name string"
 # Tasks (and so files) per trend when a trend set is written.
 WRITE_SPLITS = 8
+# Characters that a name is stored without, and their codes; those of a dot or underscore serve at the start only.
+_CODES = {"/": "%2F", ":": "%3A", ".": "%2E", "_": "%5F"}
+_EMPTY = "%00"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -34,6 +39,25 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_name(name: Column) -> Column:
+    """A trend's name as part of a path; other names than those described above stay as they are."""
+    codes = "|".join(code[1:] for code in [*_CODES.values(), "%25", _EMPTY])
+    safe = F.regexp_replace(name, f"%(?={codes})", "%25")
+    for character in "/:":
+        safe = F.replace(safe, F.lit(character), F.lit(_CODES[character]))
+    for character in "._":
+        safe = F.when(safe.startswith(character), F.concat(F.lit(_CODES[character]), F.substring(safe, 2, 1 << 30))).otherwise(safe)
+    return F.when(name == "", _EMPTY).otherwise(safe)
+
+
+def name_from_storage(stored: Column) -> Column:
+    """The name that ``stored_name`` has made ``stored`` from."""
+    name = stored
+    for character, code in [*_CODES.items(), ("%", "%25")]:
+        name = F.replace(name, F.lit(code), F.lit(character))
+    return F.when(stored == _EMPTY, "").otherwise(name)
+
+
 def write_trend_set(cohorts: DataFrame, path: str) -> None:
     """Store cohorts (trend_name, AUTHORID, ...) as one stored cohort per trend.
 
@@ -44,7 +68,7 @@ def write_trend_set(cohorts: DataFrame, path: str) -> None:
     """
     rows = cohorts.select("AUTHORID", "trend_name", *[c for c in cohorts.columns if c not in ("AUTHORID", "trend_name")])
     split = F.pmod(F.xxhash64("AUTHORID"), F.lit(WRITE_SPLITS))
-    rows = rows.repartition("trend_name", split).sortWithinPartitions("trend_name")
+    rows = rows.withColumn("trend_name", stored_name(F.col("trend_name"))).repartition("trend_name", split).sortWithinPartitions("trend_name")
     write_table(rows, path, partition_by=["trend_name"])
 
 
@@ -54,7 +78,8 @@ def read_trend_set(spark: SparkSession, path: str, schema: str = COHORT_SCHEMA)
     A missing or empty folder gives an empty table.
     """
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
+        stored = spark.read.schema(schema).option("basePath", path).parquet(path)
+        return stored.withColumn("trend_name", name_from_storage(F.col("trend_name")))
     except Exception as err:  # a missing folder reads as no cohorts
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -66,7 +91,7 @@ def read_trend_files(spark: SparkSession, folder: str) -> DataFrame:
     raw = spark.read.schema("AUTHORID bigint").option("pathGlobFilter", "*.parquet").parquet(folder)
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", "")
     # File names arrive URL-encoded ('a%20b'); protect '+' before decoding.
-    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    name = name_from_storage(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
     return raw.select(F.col("AUTHORID").cast("bigint"), name.alias("trend_name"))
 
 
@@ -74,12 +99,12 @@ def write_trend_files(cohorts: DataFrame, folder: str, name: str) -> None:
     """Write one flat file ``<folder>/<trend>.parquet`` per value of the column ``name``, replacing the whole folder.
 
     The other columns are stored. Spark writes one folder per trend; its only
-    file is then moved up. Names must be valid file names (no slash or colon).
+    file is then moved up.
     """
     from urllib.parse import unquote
 
     spark = cohorts.sparkSession
-    write_table(cohorts.repartition(name), folder, partition_by=[name])
+    write_table(cohorts.withColumn(name, stored_name(F.col(name))).repartition(name), folder, partition_by=[name])
     hadoop = spark._jvm.org.apache.hadoop.fs
     root = hadoop.Path(folder)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
