@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlift.llm.tasks import in_pieces, quoted
+from trendlift.llm.tasks import in_pieces, quoted, tidy
 from trendlift.llm.words import shingles, word_hashes
 
 # Four blocks of 16 bits make a 64-bit fingerprint, so three differing bits leave one block alike.
@@ -59,9 +59,14 @@ def _running_bits(words: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _fingerprints(sums: np.ndarray, width: int) -> np.ndarray:
-    """SimHash of every window of ``width`` words: for each bit, what most of the window's word pairs have."""
-    width = max(1, width - 1)
+def _fingerprints(words: np.ndarray, sums: np.ndarray, width: int) -> np.ndarray:
+    """SimHash of every window of ``width`` words: for each bit, what most of the window's word pairs have.
+
+    A window of one word has no pairs; its fingerprint is the word's own hash.
+    """
+    if width == 1:
+        return words
+    width -= 1
     majority = sums[width:] - sums[:-width] > width // 2
     return np.packbits(majority, axis=1).view(np.uint64).ravel()
 
@@ -87,7 +92,7 @@ class Index:
         windows: dict[int, list[tuple[int, int, int]]] = {}
         for i, (_, hashes) in enumerate(words):
             width = _class_of(len(hashes))
-            prints = _fingerprints(_running_bits(hashes), width)
+            prints = _fingerprints(hashes, _running_bits(hashes), width)
             last = len(prints) - 1
             for at in sorted({*range(0, last + 1, max(1, width // 2)), last}):
                 windows.setdefault(width, []).append((int(prints[at]), i, at))
@@ -129,7 +134,7 @@ class Index:
             for width in self.classes:
                 if len(piece) < width:
                     continue
-                for item, first in self.near(width, _fingerprints(sums, width)):
+                for item, first in self.near(width, _fingerprints(piece, sums, width)):
                     if grams is None:
                         grams = shingles(words, min(SHINGLE, len(words)))
                     first += start
@@ -148,7 +153,7 @@ class Index:
         return [(self.keys[item], -first, similarity) for item, (similarity, _, first) in sorted(best.items())]
 
 
-def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:
+def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, min_words: int = 1) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, first_word, similarity.
 
     ``similarity`` is the share of the item's weighted five-word shingles found
@@ -157,13 +162,15 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
 
     * Null, empty and blank texts, of documents or items, match nothing. Items
       with a null key are left out, and so are documents with a null key.
-    * Items of fewer than five words must occur whole.
+    * Items of fewer than five words must occur whole. Those of fewer than
+      ``min_words`` words are not looked for: a word or two can occur anywhere.
     * Repeated documents give repeated rows; repeated items each give their own,
       and an exact repeat of an item (key and text) counts once.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(quoted(key)).cast("bigint").alias("doc_id"), F.col(quoted(text)).cast("binary").alias("text")).dropna()
-    wanted = items.select(F.col(quoted(item_key)).cast("bigint").alias("item_id"), F.col(quoted(item_text)).cast("binary").alias("text")).dropna().distinct()
+    wanted = items.select(F.col(quoted(item_key)).cast("bigint").alias("item_id"), F.col(quoted(item_text)).cast("string").alias("text")).dropna().distinct()
+    wanted = wanted.where(F.regexp_count("text", F.lit(r"[^ \t-\r]+")) >= min_words).withColumn("text", F.col("text").cast("binary"))
     schema = "doc_id bigint, item_id bigint, first_word bigint, similarity double"
     batches = -(-wanted.count() // ITEMS_AT_ONCE)
 
@@ -179,5 +186,5 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     for i in range(batches):
         batch = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == i).collect()
         index = spark.sparkContext.broadcast(Index([(row.item_id, bytes(row.text)) for row in batch]))
-        parts.append(rows.mapInArrow(search(index), schema))
+        parts.append(rows.mapInArrow(tidy(search(index)), schema))
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
