@@ -100,7 +100,7 @@ def test_graph_embeddings_rank_held_out_edges(spark, odd_dir):
     above random author-label pairs (held-out ranking accuracy)."""
     from pyspark.sql import functions as F
 
-    from trendlift.operators.models import author_graph_embeddings, author_label_edges
+    from trendlift.operators.graph import author_graph_embeddings, author_label_edges
     from trendlift.plans.panel import Panel
 
     facts = Panel(spark, odd_dir).facts
@@ -118,4 +118,19 @@ def test_graph_embeddings_rank_held_out_edges(spark, odd_dir):
         other = emb[("label", labels[rng.integers(len(labels))])]
         wins += float(a @ lab > a @ other) + 0.5 * float(a @ lab == a @ other)
         total += 1
-    assert total > 50 and wins / total > 0.6
+    assert total > 50 and wins / total > 0.7
+
+
+def test_layer_gradients_match_small_differences():
+    from trendlift.operators import graph
+
+    rng = np.random.default_rng(1)
+    x, layers, weights = rng.normal(size=(5, 4)), [rng.normal(size=(4, 6)), rng.normal(size=(6, 3))], rng.normal(size=(5, 3))
+    loss = lambda: float((graph._forward(x, layers)[1] * weights).sum())
+    found = graph._backward(x, graph._forward(x, layers)[0], weights, layers)
+    for layer, gradient in zip(layers, found, strict=True):
+        for at in np.ndindex(layer.shape):
+            before, layer[at] = layer[at], layer[at] + 1e-6
+            up = loss()
+            layer[at] = before
+            assert abs((up - loss()) / 1e-6 - gradient[at]) < 1e-4

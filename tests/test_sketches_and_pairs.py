@@ -140,16 +140,6 @@ def test_association_rules_brute_force(spark, odd_dir, brute):
     for k in want:
         assert got[k] == pytest.approx(want[k])
 
-
-def test_dense_index_is_a_bijection(spark):
-    from trendlift.operators.pairs import dense_index
-
-    values = [(v,) for v in [40_000_000_001, 5, 5, 17, -3, None, 2**40]]
-    got = dense_index(spark.createDataFrame(values, "v bigint").repartition(3), "v").collect()
-    assert sorted(r.idx for r in got) == [0, 1, 2, 3, 4]
-    assert sorted(r.v for r in got) == sorted({v for (v,) in values if v is not None})
-
-
 def test_chi_squared_against_counts(spark, odd_dir):
     import math
 
@@ -190,3 +180,27 @@ def test_chi_squared_tail_closed_forms():
         assert _gamma_q(0.5, x) == pytest.approx(math.erfc(math.sqrt(x)), rel=1e-9, abs=1e-300)
         assert _gamma_q(1.0, x) == pytest.approx(math.exp(-x), rel=1e-9, abs=1e-300)
         assert _gamma_q(2.0, x) == pytest.approx(math.exp(-x) * (1 + x), rel=1e-9, abs=1e-300)
+
+
+def test_itemset_cohorts_brute_force(spark, odd_dir):
+    from trendlift.operators.itemsets import image_item_sets, itemset_cohorts
+    from trendlift.plans.panel import Panel
+
+    facts = Panel(spark, odd_dir).facts
+    sets = [tuple(sorted(r["items"])) for r in jobs.frequent_label_itemsets(spark, odd_dir).collect() if len(r["items"]) > 1]
+    images = [(r.AUTHORID, set(r["items"])) for r in image_item_sets(facts).collect()]
+    expected = {(" & ".join(s), author) for s in sets for author, items in images if items.issuperset(s)}
+    found = itemset_cohorts(facts).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_sets_within_a_prefix_tree():
+    from itertools import combinations
+
+    from trendlift.operators.itemsets import prefix_tree, sets_within
+
+    sets = [s for k in (1, 2, 3) for s in combinations("abcdef", k) if len({*s, 'b', 'e'}) % 3]
+    tree = prefix_tree(sets)
+    for k in range(7):
+        for items in combinations("abcdefg", k):
+            assert sorted(sets_within(items, tree)) == sorted(" & ".join(s) for s in sets if set(s) <= set(items))

@@ -8,6 +8,10 @@ parallel FP-growth, which splits the work by item groups across executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +87,7 @@ def frequent_label_itemsets(labelled: DataFrame, min_support: float = MIN_SUPPOR
 
 def _with_support(freq: DataFrame, n, min_support: float) -> DataFrame:
     out = freq.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    out = out.withColumn("support", F.col("freq") / n)
-    # Rules and closed sets read the mined sets several times.
-    return out.where(F.col("support") >= min_support).transform(checkpointed)
+    return out.withColumn("support", F.col("freq") / n).where(F.col("support") >= min_support)
 
 
 def label_association_rules(
@@ -94,7 +96,8 @@ def label_association_rules(
     """(antecedent, consequent, support, confidence, lift) with one-item consequents."""
     sets, model = _fit(labelled, min_support, min_confidence)
     n = sets.agg(F.count(F.lit(1))).scalar()
-    frequent = _with_support(model.freqItemsets, n, min_support)
+    # Read three times below.
+    frequent = _with_support(model.freqItemsets, n, min_support).transform(checkpointed)
     single = frequent.where(F.size("items") == 1).select(
         F.col("items")[0].alias("consequent"), F.col("freq").alias("freq_y")
     )
@@ -125,7 +128,7 @@ def closed_label_itemsets(labelled: DataFrame, min_support: float = MIN_SUPPORT)
     the same frequency, so each set is compared with the sets one item
     larger: every set of size k+1 names its k+1 subsets by dropping one item.
     """
-    frequent = frequent_label_itemsets(labelled, min_support)
+    frequent = frequent_label_itemsets(labelled, min_support).transform(checkpointed)
     subsets = frequent.where(F.size("items") >= 2).select(
         F.col("freq"), F.explode("items").alias("drop"), "items"
     ).select(F.array_remove("items", F.col("drop")).alias("items"), "freq")
@@ -133,14 +136,46 @@ def closed_label_itemsets(labelled: DataFrame, min_support: float = MIN_SUPPORT)
     return frequent.join(covered, on=["items", "freq"], how="left_anti")
 
 
+def prefix_tree(sets: Iterable[Sequence[str]]) -> dict:
+    """Sorted item sets as a tree: item -> (the set that ends here or None, tree of the items after it)."""
+    tree: dict = {}
+    for items in sets:
+        below = tree
+        for item in items[:-1]:
+            below = below.setdefault(item, [None, {}])[1]
+        below.setdefault(items[-1], [None, {}])[0] = " & ".join(items)
+    return tree
+
+
+def sets_within(items: Sequence[str], tree: dict) -> list[str]:
+    """Names of the tree's sets whose items are all among the sorted ``items``."""
+    found = []
+    for i, item in enumerate(items):
+        if item in tree:
+            name, below = tree[item]
+            found += [name] if name else []
+            found += sets_within(items[i + 1 :], below) if below else []
+    return found
+
+
 def itemset_cohorts(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """(trend_name, AUTHORID): authors with an image holding every item of a frequent multi-item set."""
-    frequent = frequent_label_itemsets(labelled, min_support).where(F.size("items") >= 2)
-    sets = frequent.select(
-        F.array_join("items", " & ").alias("trend_name"), F.size("items").alias("k"), F.explode("items").alias("item")
-    )
-    image_items = image_item_sets(labelled).transform(checkpointed).select("IMAGE_ID", "AUTHORID", F.explode("items").alias("item"))
-    hits = image_items.join(sets, on="item").groupBy("trend_name", "k", "IMAGE_ID", "AUTHORID").agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    return hits.where(F.col("m") == F.col("k")).select("trend_name", "AUTHORID").distinct()
+    """(trend_name, AUTHORID): authors with an image holding every item of a frequent multi-item set.
+
+    The frequent sets travel to every task as a prefix tree, which each distinct
+    item set of an author walks once. Their number does not grow with the data:
+    an image with k labels holds 2**k sets, and each frequent one needs
+    ``min_support`` of the images, so there are at most mean(2**k) / min_support.
+    """
+    sets, model = _fit(labelled, min_support, MIN_CONFIDENCE)
+    n = sets.agg(F.count(F.lit(1))).scalar()
+    frequent = _with_support(model.freqItemsets, n, min_support).where(F.size("items") >= 2)
+    tree = labelled.sparkSession.sparkContext.broadcast(prefix_tree(row["items"] for row in frequent.select("items").collect()))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(maxsize=1 << 16)(lambda items: sets_within(items, tree.value))
+        for batch in batches:
+            names = [known(tuple(items)) for items in batch.column("items").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.list_(pa.string())), batch.column("AUTHORID")], names=["trend_names", "AUTHORID"])
+
+    held = sets.where(F.size("items") >= 2).select("AUTHORID", "items").distinct().mapInArrow(walk, "trend_names array<string>, AUTHORID bigint")
+    return held.select(F.explode("trend_names").alias("trend_name"), "AUTHORID").distinct()

@@ -68,22 +68,3 @@ def trend_pair_jaccard(cohorts: DataFrame) -> DataFrame:
         union.alias("union_size"),
         (inter_n / union).alias("jaccard"),
     )
-
-
-def dense_index(df: DataFrame, column: str, name: str = "idx") -> DataFrame:
-    """Give each distinct value of ``column`` a dense 0-based int index, for any number of values.
-
-    Each partition numbers its own values; a partition's offset is the number
-    of values in the partitions before it. Only the per-partition counts (one
-    row per partition) are combined in one place and broadcast back.
-    """
-    distinct = (
-        df.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_pid", F.spark_partition_id())
-    ).transform(checkpointed)
-    counts = distinct.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_pid", "_off")
-    local = distinct.withColumn("_r", F.row_number().over(Window.partitionBy("_pid").orderBy(column)) - 1)
-    return local.join(F.broadcast(offsets), on="_pid").select(
-        column, (F.col("_off") + F.col("_r")).cast("int").alias(name)
-    )

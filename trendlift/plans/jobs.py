@@ -455,7 +455,7 @@ def trend_monthly_reach(spark: SparkSession, base: str) -> DataFrame:
 
 
 def author_graph_embeddings(spark: SparkSession, base: str) -> DataFrame:
-    from trendlift.operators.models import author_graph_embeddings as fit
+    from trendlift.operators.graph import author_graph_embeddings as fit
 
     return fit(Panel(spark, base).facts)
 
