@@ -15,6 +15,9 @@ from trendlift.llm import bpe, decontamination, language, ngram_join, secrets
 from trendlift.llm.queries import LANGUAGES
 from trendlift.sources.storage import stage
 
+# Shorter benchmark items are left alone: a few common words occur in clean documents too.
+MIN_ITEM_WORDS = 8
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids of ``dropped``; documents with a null id stay.
@@ -37,9 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item of at least ``MIN_ITEM_WORDS`` words."""
     items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    return _without(docs, decontamination.find_leaks(docs, "doc_id", "text", items, "item_id", "text"))
+    return _without(docs, decontamination.find_leaks(docs, "doc_id", "text", items, "item_id", "text", min_words=MIN_ITEM_WORDS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -52,17 +52,33 @@ def merge_authors(authors: DataFrame, segmentations: DataFrame) -> DataFrame:
     ).drop("_seg_followers")
 
 
+def value_ranks(hist: DataFrame, group: list[str]) -> DataFrame:
+    """``hist`` (group columns, value, c) plus ``lower``, the count of lower values in the group, and the group's total ``n``.
+
+    The histogram is range-partitioned by group and value, so a group with very
+    many distinct values spans several tasks. Each task takes running sums over
+    its slice; a slice's offset is the total of the earlier slices of the same
+    group (a table of one row per task and group).
+    """
+    sliced = hist.repartitionByRange(*group, "value").withColumn("_slice", F.spark_partition_id()).transform(checkpointed)
+    before = Window.partitionBy("_slice", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.coalesce(F.sum("c").over(before), F.lit(0)))
+    totals = sliced.groupBy("_slice", *group).agg(F.sum("c").alias("_total"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumns(
+        {"_offset": F.coalesce(F.sum("_total").over(earlier), F.lit(0)), "n": F.sum("_total").over(Window.partitionBy(*group))}
+    )
+    ranked = local.join(offsets.select("_slice", *group, "_offset", "n"), on=["_slice", *group])
+    return ranked.select(*group, "value", "c", (F.col("_local") + F.col("_offset")).alias("lower"), "n")
+
+
 def exact_medians(df: DataFrame, key: str, measures: list[str]) -> DataFrame:
     """Exact (interpolated) median of each measure per key, from value histograms.
 
     Returns ``key`` plus ``median_<measure>`` columns. An even count's median is
     the mean of the two middle values; a key with no non-null value gets null.
 
-    The histogram (key, measure, value -> count) is range-partitioned on
-    (key, measure, value), so a key with very many distinct values spans
-    several tasks. Each task takes running sums over its slice; a slice's
-    offset is the total of the earlier slices of the same key (a table of
-    one row per task and key), which turns the local sums into exact ranks.
+    They are read off a histogram (key, measure, value -> count) by rank, see :func:`value_ranks`.
     """
     pairs = F.explode(
         F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
@@ -74,28 +90,13 @@ def exact_medians(df: DataFrame, key: str, measures: list[str]) -> DataFrame:
         .groupBy(key, "measure", "value")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    sliced = (
-        hist.repartitionByRange(key, "measure", "value")
-        .withColumn("_slice", F.spark_partition_id())
-        .transform(checkpointed)
-    )
-    group = [key, "measure"]
-    in_slice = Window.partitionBy("_slice", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumn("_local", F.sum("c").over(in_slice))
-    totals = sliced.groupBy("_slice", *group).agg(F.sum("c").alias("_slice_total"))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_slice_total").over(earlier), F.lit(0))).withColumn(
-        "n", F.sum("_slice_total").over(Window.partitionBy(*group))
-    )
-    ranked = local.join(offsets.select("_slice", *group, "_offset", "n"), on=["_slice", *group]).withColumn(
-        "cum", F.col("_local") + F.col("_offset")
-    )
+    ranked = value_ranks(hist, [key, "measure"])
     lo = F.floor((F.col("n") - 1) / 2)
     hi = F.floor(F.col("n") / 2)
-    start = F.col("cum") - F.col("c")
-    per_measure = ranked.groupBy(*group).agg(
-        F.max(F.when((start <= lo) & (lo < F.col("cum")), F.col("value"))).alias("lo_v"),
-        F.max(F.when((start <= hi) & (hi < F.col("cum")), F.col("value"))).alias("hi_v"),
+    holds = lambda place: (F.col("lower") <= place) & (place < F.col("lower") + F.col("c"))
+    per_measure = ranked.groupBy(key, "measure").agg(
+        F.max(F.when(holds(lo), F.col("value"))).alias("lo_v"),
+        F.max(F.when(holds(hi), F.col("value"))).alias("hi_v"),
     )
     return per_measure.groupBy(key).agg(
         *[

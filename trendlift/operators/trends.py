@@ -176,6 +176,41 @@ def _grid_from(base: DataFrame) -> DataFrame:
     return _zero_filled(counts)
 
 
+def panel_adjusted_seasonal_trends(
+    labelled: DataFrame, authors: DataFrame, label_type: str = "pattern", target: dict[str, float] | None = None
+) -> DataFrame:
+    """(LABEL_NAME, diff, tag, adjusted_diff, adjusted_tag): seasonal differences with and without the panel's bias.
+
+    The adjusted ones go by authors instead of rows, so very active accounts
+    weigh no more than others: per month and follower segment, the share of
+    active authors who posted the label, averaged over the segments by their
+    ``target`` share (default: the population's). Segments without an active
+    author in a month are left out of its average; a month without any has 0.
+    """
+    month = month_bucket("POST_PUBLICATION_DATE").alias("month_year")
+    named = F.when(F.col("TYPE") == label_type, F.col("LABEL_NAME"))
+    # The null entry of an author's labels stands for being active at all.
+    active = labelled.where(F.col("POST_PUBLICATION_DATE").isNotNull()).groupBy("AUTHORID", month).agg(F.collect_set(named).alias("labels"))
+    segments = authors.select("AUTHORID", F.col("BASELINE_SEGMENTATION").alias("segment")).where(F.col("segment").isNotNull())
+    posted = active.join(segments.distinct(), "AUTHORID").select("month_year", "segment", F.explode(F.array_append("labels", F.lit(None).cast("string"))).alias("LABEL_NAME"))
+    counts = posted.groupBy("month_year", "segment", "LABEL_NAME").agg(F.count(F.lit(1)).alias("authors")).transform(checkpointed)
+    if target is None:
+        weights = segments.groupBy("segment").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    else:
+        weights = labelled.sparkSession.createDataFrame(list(target.items()), "segment string, weight double")
+
+    everyone = counts.where(F.col("LABEL_NAME").isNull()).join(weights, "segment").select("month_year", "segment", "weight", F.col("authors").alias("everyone"))
+    months = everyone.groupBy("month_year").agg(F.sum("weight").alias("all_weights"))
+    rates = counts.where(F.col("LABEL_NAME").isNotNull()).join(everyone, ["month_year", "segment"]).groupBy("month_year", "LABEL_NAME").agg(
+        F.sum(F.col("weight") * F.col("authors") / F.col("everyone")).alias("rate")
+    )
+    adjusted = rates.join(months, "month_year").select("month_year", "LABEL_NAME", F.round(F.try_divide("rate", "all_weights"), DIFF_DECIMALS).alias("adjusted"))
+    grid = monthly_label_counts(labelled, label_type).transform(checkpointed)
+    level = grid.drop("n").join(adjusted, ["month_year", "LABEL_NAME"], "left").withColumn("n", F.coalesce("adjusted", F.lit(0.0)))
+    found = [seasonal_label_differences(minmax_scaled_counts(counts)).select("LABEL_NAME", "diff", "tag") for counts in (grid, level)]
+    return found[0].join(found[1].withColumnsRenamed({"diff": "adjusted_diff", "tag": "adjusted_tag"}), "LABEL_NAME")
+
+
 def seasonal_trends_every_year(
     labelled: DataFrame, label_type: str = "pattern", threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -257,16 +257,21 @@ def evaluate_trend_files(spark: SparkSession, folders: dict[str, str], authors:
     return reduce(DataFrame.unionByName, cards)
 
 
-def compare_segmentations(spark: SparkSession, base: str) -> DataFrame:
-    p = Panel(spark, base, materialize=True)
+def _pattern_and_brand_trends(p: Panel) -> DataFrame:
+    """The seasonal pattern trends and the shoe-brand trends as cohorts (trend_set, trend_name, AUTHORID)."""
     pattern = trends.seasonal_trends(p.facts, "pattern").select(
         "AUTHORID", "trend_name", F.lit("pattern").alias("trend_set")
     )
     brands = trends.label_type_trends(p.clothing_facts, "shoe_brand").select(
         "AUTHORID", "trend_name", F.lit("shoe_brand").alias("trend_set")
     )
+    return pattern.unionByName(brands)
+
+
+def compare_segmentations(spark: SparkSession, base: str) -> DataFrame:
+    p = Panel(spark, base, materialize=True)
     long = lift.score_cohorts(
-        pattern.unionByName(brands),
+        _pattern_and_brand_trends(p),
         p.segmented_authors,
         [lift.BASELINE, "IS_COLLAB", "IS_SPORT"],
         trend_keys=["trend_set", "trend_name"],
@@ -481,3 +486,34 @@ def tune_follower_bands(spark: SparkSession, base: str) -> DataFrame:
 
     p = Panel(spark, base)
     return build(p.tables.cohorts, p.merged_authors)
+
+
+def engagement_segmentation_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Thirds of the authors by likes per follower, scored against the pattern and shoe-brand trends."""
+    from trendlift.operators.segments import segment_by_engagement
+
+    p = Panel(spark, base, materialize=True)
+    authors = segment_by_engagement(p.merged_authors, p.flagged_posts)
+    long = lift.score_cohorts(_pattern_and_brand_trends(p), authors, ["ENGAGEMENT_SEGMENT"], trend_keys=["trend_set", "trend_name"])
+    return long.select("trend_set", "trend_name", "segment", "share", "overall_share", "lift", "Total", "max_lift")
+
+
+def segment_label_significance(spark: SparkSession, base: str) -> DataFrame:
+    """Labels that follower segments post more often than chance explains."""
+    from trendlift.operators.significance import segment_label_significance as build
+
+    p = Panel(spark, base)
+    return build(p.facts, p.banded_authors)
+
+
+def label_popularity_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Every label's expected share of its type in the coming twelve months."""
+    from trendlift.operators.forecast import label_popularity_forecast as build
+
+    return build(trends.monthly_label_counts(Panel(spark, base).facts, None).transform(checkpointed))
+
+
+def panel_adjusted_seasonal_trends(spark: SparkSession, base: str, label_type: str = "pattern") -> DataFrame:
+    """Seasonal label differences beside those that remain once the panel's bias is corrected."""
+    p = Panel(spark, base, materialize=True)
+    return trends.panel_adjusted_seasonal_trends(p.facts, p.banded_authors, label_type)
