@@ -14,19 +14,23 @@ No step lists all pairs of a large family of copies:
 * the groups below one n-gram (and the members of one group) are paired within
   random blocks of bounded size first, which already connects a family,
 * for n-grams with several blocks, members left outside the largest component
-  are then paired with all members of other components. After that no link
+  are then paired with the members of other components. After that no link
   between different components is untested, so the components are exact.
+
+Where many documents stay apart below one n-gram, it is merely a common phrase.
+Similar sets share more than one n-gram, so those documents are paired only if
+their slightly longer prefixes share a second one as well.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.llm.components import connected_components, renamed_by_component
-from trendlift.llm.tasks import free_columns, quoted, summed_histogram, with_computed
+from trendlift.llm.tasks import quoted, small_batches, summed_histogram, tidy, with_computed
 from trendlift.llm.words import distinct, shingles, word_hashes
 from trendlift.sources.storage import stage
 
@@ -34,6 +38,10 @@ from trendlift.sources.storage import stage
 _ORDER_BITS = 20
 # Sets paired with each other below one n-gram before components are known, about.
 _BLOCK = 32
+# N-grams kept beyond the prefix, for finding the second one that similar sets share.
+_BEYOND = 8
+# N-grams by which pairs are recognised that have met before.
+_EARLIER = 16
 # Bits of the bitmap that bounds the difference of two sets.
 _MAP_BITS = 1024
 # Flags that tell which documents' texts are needed for verification.
@@ -45,7 +53,7 @@ def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _signatures(frequencies, width: int, percent: int):
-    """For each text: set size, 128-bit identity of the set, difference bitmap and prefix."""
+    """For each text: set size, 128-bit identity of the set, difference bitmap and prefix with ``_BEYOND`` more n-grams."""
 
     def make():
         counts = frequencies.value
@@ -60,7 +68,7 @@ def _signatures(frequencies, width: int, percent: int):
                     # Two sums over all n-grams identify a set, whatever their order.
                     sums = np.array([grams.sum(dtype=np.uint64), (grams * (grams >> np.uint64(7))).sum(dtype=np.uint64)])
                     parity = np.bincount(_cells(grams * np.uint64(0x9E3779B97F4A7C15), 10), minlength=_MAP_BITS) & 1
-                    keep = n - -(-percent * n // 100) + 1
+                    keep = n - -(-percent * n // 100) + 1 + _BEYOND
                     ranks = counts[_cells(grams, _ORDER_BITS)]
                     prefix = grams[np.lexsort((grams, ranks))[:keep]]
                     identity = sums.view(np.int64).tolist()
@@ -105,7 +113,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         for batch in batches:
             yield batch.filter(pa.array(wanted.value[flag(batch)]))
 
-    texts = stage(texts.mapInArrow(pick, texts.schema).join(ends, "id", "left_semi"), "texts")
+    texts = stage(texts.mapInArrow(tidy(pick), texts.schema).join(ends, "id", "left_semi"), "texts")
     sided = pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text a"}), "a").join(texts.withColumnsRenamed({"id": "b", "text": "text b"}), "b")
 
     def verify(batches):
@@ -117,7 +125,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                 passed.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
-    return sided.select("a", "b", "text a", "text b").mapInArrow(verify, "a bigint, b bigint")
+    with small_batches(spark):
+        return stage(sided.select("a", "b", "text a", "text b").mapInArrow(tidy(verify), "a bigint, b bigint"), "links")
 
 
 def near_duplicates(docs: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -147,8 +156,9 @@ def near_duplicates(docs: DataFrame, key: str, text: str, width: int = 5, percen
 
     # One group per prefix and size, named after its first set.
     members = whole.withColumnRenamed("doc_id", "id").join(sets, [*identity, "id"], "left_semi").dropDuplicates(["id", *identity])
-    members = members.select("id", F.col("n_shingles").alias("n"), "bitmap", "prefix", F.xxhash64("n_shingles", "prefix").alias("group"))
-    members = stage(members, "members")
+    members = members.select("id", F.col("n_shingles").alias("n"), "bitmap", F.col("prefix").alias("grams"))
+    members = members.withColumn("prefix", F.slice("grams", F.lit(1), _prefix_size(percent)))
+    members = stage(members.withColumn("group", F.xxhash64("n", "prefix")), "members")
     groups = stage(members.groupBy("group", "n").agg(F.min("id").alias("head"), F.count("*").alias("size")), "groups")
     postings = members.join(groups.select(F.col("head").alias("id"), "group", "n", "size"), ["id", "group", "n"]).select(F.explode("prefix").alias("gram"), "group", "n", "size")
     shared = postings.groupBy("gram").agg(F.count("*").alias("groups"), F.max("size").alias("largest")).where(F.col("groups") > 1)
@@ -172,25 +182,29 @@ def near_duplicates(docs: DataFrame, key: str, text: str, width: int = 5, percen
     met = paired.unionByName(alone).join(groups.select("group", "size"), "group").join(right, "group b").withColumn("slot", block(F.col("b"), F.col("size")))
     met = met.join(left, ["group", "slot"]).where(F.col("a") != F.col("b"))
     texts = rows.dropna().select(F.col("doc_id").alias("id"), "text")
-    links = stage(_verified(stage(_similar(met, percent), "pairs"), texts, width, percent), "links")
+    links = _verified(stage(_similar(met, percent), "pairs"), texts, width, percent)
     found = stage(connected_components(links), "components")
 
     # N-grams with more than one block: pair what is still apart.
     long = lists.where((F.col("groups") > _BLOCK) | (F.col("largest") > _BLOCK)).select("gram", "group")
     big = groups.where(F.col("size") > _BLOCK).select(F.col("group").alias("gram"), "group")
-    spread = stage(long.unionByName(big).join(members, "group").join(found.withColumnRenamed("node", "id"), "id", "left").select("gram", "id", "n", "bitmap", F.coalesce("component", "id").alias("component")), "spread")
-    shares = spread.groupBy("gram", "component").agg(F.count("*").alias("rows"))
-    largest = shares.groupBy("gram").agg(F.max(F.struct("rows", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where(F.col("parts") > 1)
-    apart = stage(spread.join(largest, "gram"), "apart")
-    out = apart.where(F.col("component") != F.col("largest")).select("gram", F.col("id").alias("a"), F.col("n").alias("n a"), F.col("bitmap").alias("bitmap a"), F.col("component").alias("component a"))
-    rest = apart.select("gram", F.col("id").alias("b"), F.col("n").alias("n b"), F.col("bitmap").alias("bitmap b"), "component", "largest")
-    # Two outsiders meet twice; one of the two is enough.
-    met = out.join(rest, "gram").where((F.col("component a") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("b"))))
-    late = stage(_similar(met, percent), "pairs")
+    sized = members.select("group", "id", "n").join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = _apart(long.unionByName(big).join(sized, "group").select("gram", F.col("gram").alias("first"), "id", "n", "component"))
+    twice = _apart(_by_second_gram(apart.where(F.col("outside") > _BLOCK), members, percent))
+    # Versions of one text share most n-grams, so a second one would only repeat their pairs.
+    fewer = stage(_pairs_of(twice).join(_pairs_of(apart).withColumnRenamed("pairs", "before"), "first").where(F.col("pairs") < F.col("before")).select("first"), "phrases")
+    none = apart.where(F.col("outside") > _BLOCK).select("first").distinct().join(twice, "first", "left_anti")
+    fewer = fewer.unionByName(none)
+    chosen = apart.join(fewer, "first", "left_anti").unionByName(twice.join(fewer, "first", "left_semi"))
+    chosen = stage(chosen.select("gram", "id", "n", "component", "largest"), "chosen")
+    # With its other n-grams each row can tell which pairs have met below an earlier one.
+    grams = chosen.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("gram")), 1, _EARLIER).alias("earlier"))
+    sided = chosen.join(members.select("id", "bitmap").join(grams, "id"), "id")
+    late = stage(_similar(_met(sided.withColumn("earlier", F.filter("earlier", lambda g: g < F.col("gram")))), percent), "pairs")
     named = renamed_by_component(sets.withColumn("component_id", F.col("id")), "component_id", found)
     if not late.isEmpty():
-        # Whole components are the nodes now, so little is left to connect.
         links = _verified(late, texts, width, percent)
+        # Whole components are the nodes now, so little is left to connect.
         for end in ("a", "b"):
             links = renamed_by_component(links, end, found)
         named = renamed_by_component(named, "component_id", stage(connected_components(links), "components"))
@@ -200,6 +214,58 @@ def near_duplicates(docs: DataFrame, key: str, text: str, width: int = 5, percen
     return result.select("doc_id", "n_shingles", F.when(named_rows, F.coalesce("component_id", "doc_id")).alias("component_id"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 
 
+def _prefix_size(percent: int) -> Column:
+    """N-grams of a set of ``n`` among which it shares one with every similar set: all but those that may differ, and one."""
+    return (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+
+
+def _apart(rows: DataFrame) -> DataFrame:
+    """Rows (gram, first, id, n, component) of the n-grams that several components share.
+
+    Adds ``largest``, the component with most rows there, ``outside``, the number of other rows, and ``all``.
+    """
+    shares = rows.groupBy("gram", "component").agg(F.count("*").alias("rows"))
+    most = F.max(F.struct("rows", "component"))
+    by_gram = shares.groupBy("gram").agg(most["component"].alias("largest"), (F.sum("rows") - most["rows"]).alias("outside"), F.sum("rows").alias("all"))
+    return stage(rows.join(by_gram.where(F.col("outside") > 0), "gram"), "apart")
+
+
+def _pairs_of(apart: DataFrame) -> DataFrame:
+    """How many pairs ``_met`` looks at below each first n-gram, about."""
+    return apart.groupBy("first").agg(F.sum(F.when(F.col("component") != F.col("largest"), F.col("all")).otherwise(0)).alias("pairs"))
+
+
+def _by_second_gram(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``rows`` below n-grams, moved below each n-gram that can be the second one shared with a similar set.
+
+    Two sets of one group share their whole prefix (``gram`` is then the group
+    and not in the prefix), so for them a further n-gram is looked for. When that
+    lies beyond what is kept of a set, or when similar sets need not share it,
+    the row also stays below its first n-gram alone.
+    """
+    keep = _prefix_size(percent)
+    found = rows.join(members.select("id", "grams", "prefix"), "id")
+    at = F.array_position("prefix", F.col("gram")).cast("int")
+    shared, at = F.when(at > 0, 1).otherwise(keep), F.when(at > 0, at).otherwise(keep)
+    last = keep + shared
+    required = F.col("n") - keep + 1
+    unknown = (last > keep + _BEYOND) | (required <= shared)
+    seconds = F.when(last > keep + _BEYOND, F.array().cast("array<bigint>")).otherwise(F.slice("grams", at + 1, last - at))
+    seconds = F.when(unknown, F.array_append(seconds, F.lit(None).cast("bigint"))).otherwise(seconds)
+    seconds = found.select("first", "id", "n", "component", F.explode(seconds).alias("second"))
+    return seconds.select(F.xxhash64("first", "second").alias("gram"), "first", "id", "n", "component")
+
+
+def _met(apart: DataFrame) -> DataFrame:
+    """Members of different components below one n-gram, side by side; one of them is outside the n-gram's largest component."""
+    sides = [apart.withColumnsRenamed({"id": end, **{c: f"{c} {end}" for c in ("n", "bitmap", "component", "earlier")}}) for end in ("a", "b")]
+    one = sides[0].where(F.col("component a") != F.col("largest")).drop("largest")
+    # Two outsiders meet twice; one of the two is enough.
+    once = (F.col("component b") == F.col("largest")) | (F.col("a") < F.col("b"))
+    first = ~F.arrays_overlap("earlier a", "earlier b")
+    return one.join(sides[1], "gram").where((F.col("component a") != F.col("component b")) & once & first)
+
+
 def _similar(met: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a < b) that sizes and bitmaps do not rule out.
 

@@ -5,11 +5,13 @@ Both helpers keep one batch (or one histogram) in memory per task, whatever the
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +28,39 @@ def in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _ROWS)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python in batches of ``_ROWS`` while a table with long values in every row is written.
+
+    Spark otherwise gathers up to 10,000 rows, in its own memory and in Python's.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, _ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, but what it has freed goes back to the machine at the end of each task.
+
+    Spark keeps several Python processes per executor and uses them again; their
+    allocators would otherwise hold on to the most that any task has needed.
+    """
+
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+                trim(0)
+
+    return tidied
+
+
 def free_columns(df: DataFrame, taken: Iterable[str]) -> list[str]:
     """The columns of ``df`` whose names do not clash with ``taken`` (case ignored, as Spark does)."""
     taken = {name.lower() for name in taken}
@@ -63,7 +98,7 @@ def with_computed(
             made = [x if isinstance(x, pa.Array) else pa.array(x, type=k) for x, k in zip(made, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=out.names)
 
-    return rows.mapInArrow(run, out)
+    return rows.mapInArrow(tidy(run), out)
 
 
 def summed_histogram(df: DataFrame, cells: int, make: Callable[[], Callable[[pa.RecordBatch, np.ndarray], None]]) -> np.ndarray:
@@ -94,7 +129,7 @@ def summed_histogram(df: DataFrame, cells: int, make: Callable[[], Callable[[pa.
             yield pa.RecordBatch.from_pydict({"start": pa.array(list(sums), pa.int64()), "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
 
     schema = "start bigint, counts binary"
-    blocks = df.mapInArrow(count, schema).repartition("start").mapInArrow(add_up, schema).collect()
+    blocks = df.mapInArrow(tidy(count), schema).repartition("start").mapInArrow(add_up, schema).collect()
     total = np.zeros(cells, dtype=np.int64)
     for start, counts in blocks:
         total[start : start + _BLOCK] = np.frombuffer(counts, dtype=np.int64)
