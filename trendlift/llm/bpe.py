@@ -18,7 +18,6 @@ import hashlib
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from trendlift.llm.tasks import quoted, with_computed
 
 # How texts are split before merging: contractions, words, numbers and other runs with one leading
 # space, then white space. White space is Unicode's property, written out.
-_SPACE = r"\t-\r\x20\x85\xa0  -     　"
+_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = rf" ?\p{{L}}++| ?\p{{N}}++|'(?:[stmd]|re|ve|ll)| ?[^{_SPACE}\p{{L}}\p{{N}}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 # Runs of words with single spaces between them: white space and first word, then the others. No piece crosses
 # a space between two words, though it may start with that space, so each word can be looked up whole.
@@ -242,12 +241,6 @@ def _groups(texts: pa.Array) -> Iterator[list[str]]:
     yield group
 
 
-@lru_cache(maxsize=2)
-def shared_encoder(path: str, split: str = SPLIT) -> Encoder:
-    """One encoder per Python process, so that later tasks find the pieces of earlier ones."""
-    return Encoder(read_ranks(path), split)
-
-
 def encode(docs: DataFrame, text: str, ranks_file: str | None = None, split: str = SPLIT, keep_text: bool = True) -> DataFrame:
     """``docs`` plus ``token_ids`` (array<int>), the ids of each whole text.
 
@@ -260,7 +253,8 @@ def encode(docs: DataFrame, text: str, ranks_file: str | None = None, split: str
     path = ranks_file or default_ranks_file()
 
     def make():
-        encoder = shared_encoder(path, split)
+        # Lives as long as its task: what it remembers would otherwise stay in the memory of every Python process.
+        encoder = Encoder(read_ranks(path), split)
 
         def compute(texts: pa.Array) -> list:
             ids = [packed for group in _groups(texts) for packed in encoder.encode(group)]
