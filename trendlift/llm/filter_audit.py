@@ -145,7 +145,7 @@ def audit_orders(lists: DataFrame, marks: list[str], filters: str = FILTERS) ->
     filters, so it suits a handful of filters.
     """
     spark, n = lists.sparkSession, len(filters)
-    gone = removals(lists, marks, filters)
+    gone = stage(removals(lists, marks, filters), "removals")
     orders = [
         ("".join(filters[i] for i in order), step + 1, i, reduce(int.__or__, (1 << j for j in order[:step]), 0))
         for order in permutations(range(n))
