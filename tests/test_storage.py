@@ -112,3 +112,21 @@ def test_trend_files_written_flat_and_replaced(spark, tmp_path):
     assert sorted((r.trend_name, r.AUTHORID) for r in read_trend_files(spark, folder).collect()) == sorted(rows)
     (tmp_path / "empty").mkdir()
     assert read_trend_files(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_prepared_tables_match_their_definitions(spark, odd_dir, tmp_path):
+    from tests.compare import diff
+    from trendlift.plans import prepare
+    from trendlift.plans.sql import reference_sql
+
+    prepare.prepare_dataset(spark, odd_dir, str(tmp_path))
+    definitions = {
+        prepare.LABELS: "SELECT * FROM mart_images_labels",
+        prepare.POSTS: reference_sql()["flag_collab_posts"],
+        prepare.LABELLED: reference_sql()["labelled_posts"],
+        prepare.CLOTHING: reference_sql()["clothing_labelled_posts"],
+        prepare.SPORT: reference_sql()["sport_image_labels"],
+        prepare.AUTHORS: reference_sql()["prepare_dataset"],
+    }
+    for name, sql in definitions.items():
+        assert diff(spark.read.parquet(f"{tmp_path}/{name}"), sql, odd_dir) is None, name
