@@ -104,6 +104,13 @@ def test_tokens_equal_the_public_encoder_and_decode_to_the_text(spark):
         assert (row.n_tokens, row.ids_sha256) == (len(row.token_ids), hashlib.sha256(ids).hexdigest())
 
 
+def test_checked_tokens_equal_plain_ones(spark):
+    docs = documents(spark, [*ODD, sentence(3, 50), "x" * 300, "日本語 " * 9])
+    plain = {r.doc_id: r.token_ids for r in bpe.encode(docs, "text").collect()}
+    checked = bpe.encode_checked(docs, "text").collect()
+    assert {r.doc_id: r.token_ids for r in checked} == plain and all(r.round_trip for r in checked)
+
+
 def test_secrets_by_form_and_linked_parts(spark):
     # Credentials below are made up for the test.
     access, digits = "AKIA" + "ABCDEFGH12345678", "0123456789abcdef01234567"

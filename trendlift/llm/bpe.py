@@ -255,15 +255,22 @@ def encode(docs: DataFrame, text: str, ranks_file: str | None = None, split: str
     def make():
         # Lives as long as its task: what it remembers would otherwise stay in the memory of every Python process.
         encoder = Encoder(read_ranks(path), split)
+        return lambda texts: [_lists([packed for group in _groups(texts) for packed in encoder.encode(group)])]
 
-        def compute(texts: pa.Array) -> list:
-            ids = [packed for group in _groups(texts) for packed in encoder.encode(group)]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))]
+    return with_computed(docs, F.col(quoted(text)), "token_ids array<int>", make, drop=() if keep_text else [text])
 
-        return compute
 
-    return with_computed(docs, F.col(quoted(text)), "token_ids array<int>", make, drop=() if keep_text else [text])
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    """Packed token ids as one list per text."""
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+
+
+def _token_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """Each id's bytes."""
+    tokens = np.full(max(ranks.values()) + 1, None, dtype=object)
+    tokens[list(ranks.values())] = list(ranks)
+    return tokens
 
 
 def decode(docs: DataFrame, ids: str = "token_ids", ranks_file: str | None = None) -> DataFrame:
@@ -271,16 +278,34 @@ def decode(docs: DataFrame, ids: str = "token_ids", ranks_file: str | None = Non
     path = ranks_file or default_ranks_file()
 
     def make():
-        ranks = read_ranks(path)
-        tokens = np.full(max(ranks.values()) + 1, None, dtype=object)
-        tokens[list(ranks.values())] = list(ranks)
+        tokens = _token_table(read_ranks(path))
+        return lambda lists: [[b"".join(tokens[value.values.to_numpy(zero_copy_only=False)].tolist()) if value.is_valid else b"" for value in lists]]
 
-        def join(lists: pa.Array) -> list:
-            return [[b"".join(tokens[value.values.to_numpy(zero_copy_only=False)].tolist()) if value.is_valid else b"" for value in lists]]
+    return with_computed(docs, F.col(quoted(ids)), "decoded binary", make)
 
-        return join
 
-    return with_computed(docs, F.col(quoted(ids)), "decoded binary", make)
+def encode_checked(docs: DataFrame, text: str, ranks_file: str | None = None, split: str = SPLIT) -> DataFrame:
+    """``docs`` without its text plus ``token_ids`` and ``round_trip``: whether the ids, decoded, are the text again.
+
+    Like ``encode`` and ``decode`` one after the other, but each text and its ids stay in one Python process.
+    """
+    path = ranks_file or default_ranks_file()
+
+    def make():
+        encoder = Encoder(read_ranks(path), split)
+        tokens = _token_table(encoder.ranks)
+
+        def compute(texts: pa.Array) -> list:
+            ids, exact = [], []
+            for group in _groups(texts):
+                for value, packed in zip(group, encoder.encode(group), strict=True):
+                    ids.append(packed)
+                    exact.append(b"".join(tokens[np.frombuffer(packed, dtype=np.int32)].tolist()) == value.encode())
+            return [_lists(ids), exact]
+
+        return compute
+
+    return with_computed(docs, F.col(quoted(text)), "token_ids array<int>, round_trip boolean", make, drop=[text])
 
 
 def with_ids_digest(docs: DataFrame, ids: str = "token_ids") -> DataFrame:
