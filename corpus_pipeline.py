@@ -66,10 +66,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, checked by decoding them again."""
     _in_small_batches(spark)
-    rows = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
-    tokens = bpe.decode(bpe.encode(rows, "text", keep_text=False))
-    exact = F.sha2("decoded", 256) == F.col("text_sha256")
-    return tokens.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), exact.alias("round_trip"))
+    tokens = bpe.encode_checked(docs.select("doc_id", "lang", "source", "text"), "text")
+    return tokens.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
 STAGES = [

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlift.session import checkpointed
-
 
 def index_items(items: DataFrame, column: str) -> DataFrame:
     """Give each distinct value of ``column`` a dense 0-based index in code-point order.
