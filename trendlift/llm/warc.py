@@ -38,6 +38,8 @@ SEGMENT_CHARS = 1 << 18
 _MOST_CHARS = 1 << 21
 RECORDS_PER_FILE = 20_000
 _CHUNK_CHARS = 1 << 14
+# Compression level: more would take several times as long for files a few percent smaller.
+_LEVEL = 3
 _BLANK = "\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Rows and bytes that leave a reading task together.
@@ -54,7 +56,7 @@ def _record(fields: dict[str, object], block: str) -> bytes:
     """A record as a gzip member of its own."""
     content = block.encode()
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None), f"Content-Length: {len(content)}"])
-    packer = zlib.compressobj(wbits=31)
+    packer = zlib.compressobj(_LEVEL, wbits=31)
     return packer.compress(f"{head}{_BLANK}".encode() + content + _BLANK.encode()) + packer.flush()
 
 
@@ -136,11 +138,14 @@ def write_archive(
 
     def write(batches):
         identity = lambda page: f"urn:page:{name}:{page}"
-        for batch in batches:
-            for page, address, text, stored in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                records = records_of(identity(page), address, text, _digest(text.encode()), when, None if stored is None else identity(stored), segment_chars)
-                # A member ends with its content's length in four bytes, the last of them 0 below 16 MB. Spark writes that one as the end of the row.
-                yield pa.RecordBatch.from_pydict({"value": pa.array([record[:-1] for record in records], pa.binary())})
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
+        records = (
+            record
+            for page, address, text, stored in rows
+            for record in records_of(identity(page), address, text, _digest(text.encode()), when, None if stored is None else identity(stored), segment_chars)
+        )
+        # A member ends with its content's length in four bytes, the last of them 0 below 16 MB. Spark writes that one as the end of the row.
+        yield from _batches(((record[:-1],) for record in records), "value binary")
 
     path = work_path(spark, "warc", name)
     members = marked.mapInArrow(write, "value binary").select(F.col("value").cast("string"))
@@ -243,18 +248,16 @@ def _row(fields: dict[str, str], block: bytes) -> tuple:
 
 
 def _segment(fields: dict[str, str], block: bytes) -> tuple:
-    """A record with its place in the segmented record that it is part of, or nulls there when it is whole."""
-    if "warc-segment-number" not in fields:
-        return None, None, None, None, *_row(fields, block)
+    """One segment's place in its record; the first also has the record's header fields."""
     number, total = int(fields["warc-segment-number"]), fields.get("warc-segment-total-length")
     origin = fields.get("warc-segment-origin-id", fields["warc-record-id"])
     stated = "\n".join(f"{name}: {value}" for name, value in fields.items()) if number == 1 else None
-    return origin, number, total and int(total), stated, *[None] * 8, block
+    return origin, number, total and int(total), stated, block
 
 
 def _joined(origin: str, stated: str, total: int, parts: list[dict]) -> tuple:
     """The whole record that all segments of one origin make up."""
-    block = b"".join(part["payload"] for part in parts)
+    block = b"".join(part["block"] for part in parts)
     if len(block) != total or [part["segment"] for part in parts] != list(range(1, len(parts) + 1)):
         raise ValueError(f"record {origin}: segments hold {len(block)} of {total} bytes")
     return _row(_fields(stated.encode().splitlines()), block)
@@ -289,25 +292,30 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.option("pathGlobFilter", "*.gz").option("lineSep", _BLANK).text(path)
     pieces = lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
-    segment = f"origin string, segment int, total bigint, stated string, {_RECORD}"
-
-    def read(batches):
-        found = ((file.as_py(), piece.as_py()) for batch in batches for file, piece in zip(*batch.columns, strict=True))
-        for _, pieces in groupby(found, itemgetter(0)):
-            stream = io.BufferedReader(_Joined(piece for _, piece in pieces))
-            yield from _batches((_segment(fields, block) for fields, block in parsed(stream)), segment)
-
-    records = pieces.mapInArrow(read, segment)
-    names = [field.split()[0] for field in _RECORD.split(", ")]
-    parts = records.where(F.col("segment").isNotNull()).groupBy("origin").agg(
-        F.max("stated").alias("stated"), F.max("total").alias("total"), F.sort_array(F.collect_list(F.struct("segment", "payload"))).alias("parts")
+    segment = "origin string, segment int, total bigint, stated string, block binary"
+
+    def read(segmented: bool):
+        def run(batches):
+            found = ((file.as_py(), piece.as_py()) for batch in batches for file, piece in zip(*batch.columns, strict=True))
+            for _, pieces in groupby(found, itemgetter(0)):
+                records = parsed(io.BufferedReader(_Joined(piece for _, piece in pieces)))
+                wanted = ((fields, block) for fields, block in records if ("warc-segment-number" in fields) == segmented)
+                if segmented:
+                    yield from _batches((_segment(fields, block) for fields, block in wanted), segment)
+                else:
+                    yield from _batches((_row(fields, block) for fields, block in wanted), _RECORD)
+
+        return run
+
+    parts = pieces.mapInArrow(read(True), segment).groupBy("origin").agg(
+        F.max("stated").alias("stated"), F.max("total").alias("total"), F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts")
     )
 
     def join(batches):
         rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
         yield from _batches((_joined(*row) for row in rows), _RECORD)
 
-    return records.where(F.col("segment").isNull()).select(*names).unionByName(parts.mapInArrow(join, _RECORD))
+    return pieces.mapInArrow(read(False), _RECORD).unionByName(parts.mapInArrow(join, _RECORD))
 
 
 def page_key(identity: str) -> Column:
