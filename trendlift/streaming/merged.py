@@ -15,18 +15,23 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKETS = 16
 _PLACE = "bucket int, slot int, batch_id bigint"
 
 
-def _stored(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """All rows of both slots; none before the first batch."""
-    schema = f"{schema}, {_PLACE}"
-    root = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/table")
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet dataset at ``path``; no rows before it is first written."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not root.getFileSystem(spark._jsc.hadoopConfiguration()).exists(root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/table")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _stored(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """All rows of both slots."""
+    return read_written(spark, f"{out}/table", f"{schema}, {_PLACE}")
 
 
 def _current(stored: DataFrame) -> tuple[DataFrame, dict[int, int]]:
@@ -42,6 +47,22 @@ def merged_table(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return _current(_stored(spark, out, schema))[0].drop("bucket", "slot", "batch_id")
 
 
+def _write(rows: DataFrame, out: str, slots: dict[int, int], batch_id: int) -> None:
+    """Write ``rows`` as what their buckets hold from now on, each to the slot that is not current."""
+    second = [bucket for bucket, slot in slots.items() if slot == 0]
+    placed = rows.withColumns({"slot": F.col("bucket").isin(second).cast("int"), "batch_id": F.lit(batch_id).cast("bigint")})
+    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket", "slot").parquet(f"{out}/table")
+
+
+def replace_table(rows: DataFrame, out: str, schema: str, batch_id: int) -> None:
+    """Write ``rows`` as the whole table, in a single bucket; the former state stays until the next call."""
+    spark = rows.sparkSession
+    slots = _current(_stored(spark, out, schema).where(F.col("batch_id") < batch_id))[1]
+    names = spark.createDataFrame([], schema).columns
+    _write(rows.select(*names, F.lit(0).alias("bucket")), out, slots, batch_id)
+
+
 def merge_writer(
     out: str, schema: str, key: list[str], merge: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS
 ) -> Callable[[DataFrame, int], None]:
@@ -50,14 +71,15 @@ def merge_writer(
     ``merge`` gets the stored rows of the touched buckets together with the new
     ones, in the columns of ``schema``, and returns what the buckets hold from
     then on; rows that it combines must agree in ``key``. A further column
-    ``is_new`` tells the new rows.
+    ``is_new`` tells the new rows. The rows come sorted into tasks by the column
+    ``bucket``: grouping by it and the key needs no other shuffle.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         names = spark.createDataFrame([], schema).columns
         bucket: Column = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
-        # Written once, for the stream's own state must not be worked out again for each use.
+        # Written once, for what the batch comes from must not be worked out again for each use.
         batch.select(*names, bucket.alias("bucket")).write.mode("overwrite").parquet(f"{out}/incoming")
         new = spark.read.parquet(f"{out}/incoming")
         touched = [row.bucket for row in new.select("bucket").distinct().collect()]
@@ -65,11 +87,7 @@ def merge_writer(
             return
         before = _stored(spark, out, schema).where(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
         rows, slots = _current(before)
-        both = rows.select(*names, F.lit(False).alias("is_new")).unionByName(new.select(*names, F.lit(True).alias("is_new")))
-        kept = merge(both).select(*names, bucket.alias("bucket"))
-        second = [b for b in touched if slots.get(b) == 0]
-        placed = kept.withColumns({"slot": F.col("bucket").isin(second).cast("int"), "batch_id": F.lit(batch_id).cast("bigint")})
-        writer = placed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("bucket", "slot").parquet(f"{out}/table")
+        both = rows.select(*names, "bucket", F.lit(False).alias("is_new")).unionByName(new.select(*names, "bucket", F.lit(True).alias("is_new")))
+        _write(merge(both.repartition("bucket")).select(*names, bucket.alias("bucket")), out, slots, batch_id)
 
     return write
