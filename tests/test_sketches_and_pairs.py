@@ -204,3 +204,24 @@ def test_sets_within_a_prefix_tree():
     for k in range(7):
         for items in combinations("abcdefg", k):
             assert sorted(sets_within(items, tree)) == sorted(" & ".join(s) for s in sets if set(s) <= set(items))
+
+
+def test_itemsets_of_many_images_with_few_labels_in_common(spark):
+    """Every image has a set of its own; counting follows the few frequent sets only and is exact at the threshold."""
+    from itertools import combinations
+
+    from trendlift.operators.itemsets import frequent_label_itemsets
+
+    images = {i: {f"own{i}"} | {name for name, every in {"a": 2, "b": 3, "c": 6, "Z": 10}.items() if i % every == 0} for i in range(100)}
+    images[100] = {f"l{i:02d}" for i in range(40)}  # holds 2**40 sets
+    rows = [(i, i, "t", name) for i, names in images.items() for name in names] + [(i, i, None, None) for i in range(101, 120)]
+    labelled = spark.createDataFrame(rows, "IMAGE_ID bigint, AUTHORID bigint, TYPE string, LABEL_NAME string")
+    least = 4 / len(range(120))
+    expected = {}
+    for size in range(1, 5):
+        for names in combinations("Zabc", size):
+            n = sum(set(names) <= held for held in images.values())
+            if n >= 4:
+                expected[tuple(f"t:{name}" for name in names)] = (n, n / 120)
+    found = frequent_label_itemsets(labelled, least).collect()
+    assert {tuple(r["items"]): (r.freq, r.support) for r in found} == expected and len(found) == len(expected)

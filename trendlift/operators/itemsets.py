@@ -2,29 +2,26 @@
 association rules, closed itemsets and itemsets scored as trends.
 
 An image's item set is the distinct 'TYPE:LABEL_NAME' strings of its labelled
-rows with a type and a non-empty label. Frequent itemsets come from Spark ML's
-parallel FP-growth, which splits the work by item groups across executors.
+rows with a type and a non-empty label. Frequent itemsets are counted one size
+after the other: every image holding a frequent set extends it by its own further
+items, so only sets that an image really holds are ever counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.functions.columns import is_valid_item, item_name
 from trendlift.session import checkpointed
+from trendlift.sources.storage import stage
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
-# FP-growth is run just below the requested support and the exact test
-# freq / N >= min_support is applied afterwards, so rounding in the
-# library's count threshold cannot drop a set that sits exactly on it.
-_SUPPORT_SLACK = 1e-9
 
 
 def image_item_sets(labelled: DataFrame) -> DataFrame:
@@ -32,7 +29,7 @@ def image_item_sets(labelled: DataFrame) -> DataFrame:
     item = F.when(is_valid_item(), item_name())
     per_image = labelled.groupBy("IMAGE_ID").agg(
         F.first("AUTHORID").alias("AUTHORID"),
-        F.array_sort(F.collect_set(item)).alias("items"),
+        F.sort_array(F.collect_set(item)).alias("items"),
     )
     return per_image
 
@@ -53,51 +50,50 @@ def label_cooccurrence_pairs(labelled: DataFrame) -> DataFrame:
 
 
 def _pairs_of(arr: str):
-    """Ordered pairs (a < b) of one image's distinct items (an image holds a few labels)."""
-    return F.flatten(
-        F.transform(
-            F.array_sort(F.col(arr)),
-            lambda x, i: F.transform(
-                F.slice(F.array_sort(F.col(arr)), i + 2, F.greatest(F.size(F.col(arr)) - i - 1, F.lit(0))),
-                lambda y: F.struct(x.alias("a"), y.alias("b")),
-            ),
-        )
-    )
+    """Ordered pairs (a < b) of one image's distinct items, given in order (an image holds a few labels)."""
+    rest = lambda i: F.slice(F.col(arr), i + 2, F.size(F.col(arr)))
+    return F.flatten(F.transform(F.col(arr), lambda x, i: F.transform(rest(i), lambda y: F.struct(x.alias("a"), y.alias("b")))))
 
 
-def _fit(labelled: DataFrame, min_support: float, min_confidence: float):
-    # FP-growth passes over the transactions several times; read the facts once.
-    sets = image_item_sets(labelled).select("IMAGE_ID", "AUTHORID", "items").transform(checkpointed)
-    # Mining is split into item groups; one group per core spreads it over the cluster.
-    fp = FPGrowth(
-        itemsCol="items",
-        minSupport=max(min_support - _SUPPORT_SLACK, 0.0),
-        minConfidence=min_confidence,
-        numPartitions=sets.sparkSession.sparkContext.defaultParallelism,
-    )
-    return sets, fp.fit(sets)
+def _staged_sets(labelled: DataFrame) -> DataFrame:
+    """The images' item sets, written once: counting passes over them for each size of set."""
+    return stage(image_item_sets(labelled).select("AUTHORID", "items"), "item-sets")
 
 
-def frequent_label_itemsets(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """(items, freq, support) for every item set on at least ``min_support`` of the images."""
-    sets, model = _fit(labelled, min_support, MIN_CONFIDENCE)
-    n = sets.agg(F.count(F.lit(1))).scalar()
-    return _with_support(model.freqItemsets, n, min_support)
+def _frequent(sets: DataFrame, min_support: float) -> DataFrame:
+    """(items, freq, support) of every set on at least ``min_support`` of the images in ``sets``.
 
+    A row of ``held`` is a frequent set on one image, with the image's items that
+    come after the set's last one. Each of these extends the set by one item. As
+    every part of a frequent set is frequent, no set is missed by going on from
+    the frequent ones alone. The counts are combined before they are shuffled.
+    """
+    n = sets.count()
+    held = sets.select(F.array().cast("array<string>").alias("items"), F.col("items").alias("rest"))
+    found = []
+    while True:
+        longer = held.where(F.size("rest") > 0).select("items", "rest", F.posexplode("rest").alias("place", "item"))
+        longer = longer.select(F.array_append("items", F.col("item")).alias("items"), F.expr("slice(rest, place + 2, size(rest))").alias("rest"))
+        counts = longer.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).withColumn("support", F.col("freq") / F.lit(n))
+        frequent = counts.where(F.col("support") >= min_support).transform(checkpointed)
+        found.append(frequent)
+        if frequent.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        held = longer.join(F.broadcast(frequent.select("items")), "items")
 
-def _with_support(freq: DataFrame, n, min_support: float) -> DataFrame:
-    out = freq.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    return out.withColumn("support", F.col("freq") / n).where(F.col("support") >= min_support)
+
+def frequent_label_itemsets(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """(items, freq, support) for every item set on at least ``min_support`` of the images."""
+    return _frequent(_staged_sets(labelled), min_support)
 
 
 def label_association_rules(
     labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """(antecedent, consequent, support, confidence, lift) with one-item consequents."""
-    sets, model = _fit(labelled, min_support, min_confidence)
+    sets = _staged_sets(labelled)
     n = sets.agg(F.count(F.lit(1))).scalar()
-    # Read three times below.
-    frequent = _with_support(model.freqItemsets, n, min_support).transform(checkpointed)
+    frequent = _frequent(sets, min_support)
     single = frequent.where(F.size("items") == 1).select(
         F.col("items")[0].alias("consequent"), F.col("freq").alias("freq_y")
     )
@@ -128,7 +124,7 @@ def closed_label_itemsets(labelled: DataFrame, min_support: float = MIN_SUPPORT)
     the same frequency, so each set is compared with the sets one item
     larger: every set of size k+1 names its k+1 subsets by dropping one item.
     """
-    frequent = frequent_label_itemsets(labelled, min_support).transform(checkpointed)
+    frequent = frequent_label_itemsets(labelled, min_support)
     subsets = frequent.where(F.size("items") >= 2).select(
         F.col("freq"), F.explode("items").alias("drop"), "items"
     ).select(F.array_remove("items", F.col("drop")).alias("items"), "freq")
@@ -166,9 +162,8 @@ def itemset_cohorts(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> Da
     an image with k labels holds 2**k sets, and each frequent one needs
     ``min_support`` of the images, so there are at most mean(2**k) / min_support.
     """
-    sets, model = _fit(labelled, min_support, MIN_CONFIDENCE)
-    n = sets.agg(F.count(F.lit(1))).scalar()
-    frequent = _with_support(model.freqItemsets, n, min_support).where(F.size("items") >= 2)
+    sets = _staged_sets(labelled)
+    frequent = _frequent(sets, min_support).where(F.size("items") >= 2)
     tree = labelled.sparkSession.sparkContext.broadcast(prefix_tree(row["items"] for row in frequent.select("items").collect()))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
