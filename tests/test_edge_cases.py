@@ -131,3 +131,10 @@ def test_exact_median_with_one_hot_key(spark):
             assert got[k] == statistics.median(vals)
         else:
             assert k not in got or got[k] is None
+
+
+def test_repeated_rows_tell_nulls_from_empty_texts(spark):
+    from trendlift.operators.quality import repeated_rows
+
+    rows = [(1, "a", None), (1, "a", None), (1, "a", ""), (1, None, "a"), (None, "a", ""), (None, "a", ""), (2, "a", None)]
+    assert repeated_rows(spark.createDataFrame(rows, "id bigint, x string, y string")).first()[0] == 2

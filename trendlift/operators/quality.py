@@ -26,11 +26,13 @@ def _long(table: str, counts: DataFrame) -> DataFrame:
 def repeated_rows(df: DataFrame) -> DataFrame:
     """One-row table: rows minus distinct rows.
 
-    Rows are compared by a digest of all their values, so long texts are not
-    shuffled. In the digested JSON array a null differs from an empty text.
+    Rows are compared by their first column and 16 bytes that stand for the others,
+    so long texts are not shuffled. In the digested JSON array a null differs from an
+    empty text.
     """
-    digest = F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns])), 256)
-    groups = df.groupBy(digest).agg(F.count(F.lit(1)).alias("_c"))
+    first, *others = df.columns
+    digest = F.unhex(F.md5(F.to_json(F.array(*[F.col(c).cast("string") for c in others]))))
+    groups = df.groupBy(first, digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_c"))
     return groups.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_rows"))
 
 
