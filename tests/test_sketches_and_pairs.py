@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.compare import duck_rows
@@ -225,3 +226,15 @@ def test_itemsets_of_many_images_with_few_labels_in_common(spark):
                 expected[tuple(f"t:{name}" for name in names)] = (n, n / 120)
     found = frequent_label_itemsets(labelled, least).collect()
     assert {tuple(r["items"]): (r.freq, r.support) for r in found} == expected and len(found) == len(expected)
+
+
+def test_bitmaps_say_which_images_hold_an_item():
+    import pyarrow as pa
+
+    from trendlift.operators.itemsets import _images_per_item, _longer
+
+    lists = [[item for item, every in (("a", 2), ("b", 3), ("other", 5)) if i % every == 0] for i in range(130)]
+    bits = _images_per_item(pa.array([["a"], *lists])[1:], ["a", "b", "never"])
+    assert np.bitwise_count(bits).sum(axis=1).tolist() == [65, 44, 0]
+    assert np.bitwise_count(bits[0] & bits[1]).sum() == 22
+    assert _longer([(0, 1), (0, 2), (1, 2), (1, 3), (2, 3), (0, 4)]) == [(0, 1, 2), (1, 2, 3)]

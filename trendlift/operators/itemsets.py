@@ -3,25 +3,28 @@ association rules, closed itemsets and itemsets scored as trends.
 
 An image's item set is the distinct 'TYPE:LABEL_NAME' strings of its labelled
 rows with a type and a non-empty label. Frequent itemsets are counted one size
-after the other: every image holding a frequent set extends it by its own further
-items, so only sets that an image really holds are ever counted.
+after the other, from bitmaps that say which images hold an item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import lru_cache
+from itertools import combinations, groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.functions.columns import is_valid_item, item_name
-from trendlift.session import checkpointed
 from trendlift.sources.storage import stage
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
+# Candidates looked up at once in a batch of images.
+_AT_ONCE = 256
 
 
 def image_item_sets(labelled: DataFrame) -> DataFrame:
@@ -60,26 +63,69 @@ def _staged_sets(labelled: DataFrame) -> DataFrame:
     return stage(image_item_sets(labelled).select("AUTHORID", "items"), "item-sets")
 
 
+def _longer(frequent: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The sets with one item more that can be frequent: those whose parts with one item less all are."""
+    known = set(frequent)
+    found = []
+    for _, same_start in groupby(sorted(known), key=lambda items: items[:-1]):
+        for a, b in combinations(same_start, 2):
+            longer = (*a, b[-1])
+            if all(part in known for part in combinations(longer, len(a))):
+                found.append(longer)
+    return found
+
+
+def _images_per_item(lists: pa.Array, items: Sequence[str]) -> np.ndarray:
+    """For each item a row of bits, one bit per item set of ``lists``, that says which sets hold it."""
+    flat = lists.flatten()
+    place = pc.index_in(flat, value_set=pa.array(items, flat.type))
+    image = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    known = place.is_valid().to_numpy(zero_copy_only=False)
+    # Whole 64-bit words, of which the last one is padded with zeros.
+    held = np.zeros((len(items), -(-len(lists) // 64) * 64), dtype=bool)
+    held[place.drop_null().to_numpy(zero_copy_only=False), image[known]] = True
+    return np.packbits(held, axis=1).view(np.uint64)
+
+
+def _counted(sets: DataFrame, items: Sequence[str], candidates: Sequence[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
+    """On how many of the item sets each candidate (places in ``items``) is found whole."""
+    sought = sets.sparkSession.sparkContext.broadcast(np.array(candidates))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = sought.value
+        counts = np.zeros(len(wanted), dtype=np.int64)
+        for batch in batches:
+            held = _images_per_item(batch.column(0), items)
+            for start in range(0, len(wanted), _AT_ONCE):
+                together = np.bitwise_and.reduce(held[wanted[start : start + _AT_ONCE]], axis=1)
+                counts[start : start + _AT_ONCE] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["candidate", "freq"])
+
+    counts = sets.select("items").mapInArrow(count, "candidate bigint, freq bigint").groupBy("candidate").agg(F.sum("freq").alias("freq"))
+    return {candidates[row.candidate]: row.freq for row in counts.collect()}
+
+
 def _frequent(sets: DataFrame, min_support: float) -> DataFrame:
     """(items, freq, support) of every set on at least ``min_support`` of the images in ``sets``.
 
-    A row of ``held`` is a frequent set on one image, with the image's items that
-    come after the set's last one. Each of these extends the set by one item. As
-    every part of a frequent set is frequent, no set is missed by going on from
-    the frequent ones alone. The counts are combined before they are shuffled.
+    As every part of a frequent set is frequent, only sets made of frequent ones
+    are counted, one size after the other. Each size is one pass over the images,
+    and a task returns one number per candidate. Candidates and frequent sets are
+    few: an image with k labels holds 2**k sets, and each frequent one needs
+    ``min_support`` of the images, however many images there are.
     """
     n = sets.count()
-    held = sets.select(F.array().cast("array<string>").alias("items"), F.col("items").alias("rest"))
-    found = []
-    while True:
-        longer = held.where(F.size("rest") > 0).select("items", "rest", F.posexplode("rest").alias("place", "item"))
-        longer = longer.select(F.array_append("items", F.col("item")).alias("items"), F.expr("slice(rest, place + 2, size(rest))").alias("rest"))
-        counts = longer.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).withColumn("support", F.col("freq") / F.lit(n))
-        frequent = counts.where(F.col("support") >= min_support).transform(checkpointed)
-        found.append(frequent)
-        if frequent.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        held = longer.join(F.broadcast(frequent.select("items")), "items")
+    single = sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    single = {row["item"]: row.freq for row in single.where(F.col("freq") / F.lit(n) >= min_support).collect()}
+    items = sorted(single)
+    level = {(i,): single[item] for i, item in enumerate(items)}
+    found = dict(level)
+    while candidates := _longer(level):
+        level = {places: freq for places, freq in _counted(sets, items, candidates).items() if freq / n >= min_support}
+        found |= level
+    rows = [([items[i] for i in places], freq, freq / n) for places, freq in found.items()]
+    return sets.sparkSession.createDataFrame(rows, "items array<string>, freq bigint, support double")
 
 
 def frequent_label_itemsets(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -92,7 +138,7 @@ def label_association_rules(
 ) -> DataFrame:
     """(antecedent, consequent, support, confidence, lift) with one-item consequents."""
     sets = _staged_sets(labelled)
-    n = sets.agg(F.count(F.lit(1))).scalar()
+    n = sets.count()
     frequent = _frequent(sets, min_support)
     single = frequent.where(F.size("items") == 1).select(
         F.col("items")[0].alias("consequent"), F.col("freq").alias("freq_y")
@@ -157,8 +203,8 @@ def sets_within(items: Sequence[str], tree: dict) -> list[str]:
 def itemset_cohorts(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """(trend_name, AUTHORID): authors with an image holding every item of a frequent multi-item set.
 
-    The frequent sets travel to every task as a prefix tree, which each distinct
-    item set of an author walks once. Their number does not grow with the data:
+    The frequent sets travel to every task as a prefix tree, which each image's
+    item set walks. Their number does not grow with the data:
     an image with k labels holds 2**k sets, and each frequent one needs
     ``min_support`` of the images, so there are at most mean(2**k) / min_support.
     """
@@ -172,5 +218,5 @@ def itemset_cohorts(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> Da
             names = [known(tuple(items)) for items in batch.column("items").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.list_(pa.string())), batch.column("AUTHORID")], names=["trend_names", "AUTHORID"])
 
-    held = sets.where(F.size("items") >= 2).select("AUTHORID", "items").distinct().mapInArrow(walk, "trend_names array<string>, AUTHORID bigint")
+    held = sets.where(F.size("items") >= 2).select("AUTHORID", "items").mapInArrow(walk, "trend_names array<string>, AUTHORID bigint")
     return held.select(F.explode("trend_names").alias("trend_name"), "AUTHORID").distinct()
