@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendlift.sources.storage import write_table
+
 BUCKETS = 16
+# Rows of a bucket that one task merges, about.
+_ROWS_PER_TASK = 250_000
 _PLACE = "bucket int, slot int, batch_id bigint"
 
 
@@ -60,7 +64,9 @@ def replace_table(rows: DataFrame, out: str, schema: str, batch_id: int) -> None
     spark = rows.sparkSession
     slots = _current(_stored(spark, out, schema).where(F.col("batch_id") < batch_id))[1]
     names = spark.createDataFrame([], schema).columns
-    _write(rows.select(*names, F.lit(0).alias("bucket")), out, slots, batch_id)
+    # All rows go to one folder, so they need not be sorted by it.
+    folder = f"{out}/table/bucket=0/slot={int(slots.get(0) == 0)}"
+    write_table(rows.select(*names, F.lit(batch_id).cast("bigint").alias("batch_id")), folder)
 
 
 def merge_writer(
@@ -72,7 +78,8 @@ def merge_writer(
     ones, in the columns of ``schema``, and returns what the buckets hold from
     then on; rows that it combines must agree in ``key``. A further column
     ``is_new`` tells the new rows. The rows come sorted into tasks by the column
-    ``bucket``: grouping by it and the key needs no other shuffle.
+    ``bucket``: grouping by it and the key needs no other shuffle. While rows are
+    merged, large buckets are divided further, so that no task holds a whole one.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -88,6 +95,8 @@ def merge_writer(
         before = _stored(spark, out, schema).where(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
         rows, slots = _current(before)
         both = rows.select(*names, "bucket", F.lit(False).alias("is_new")).unionByName(new.select(*names, "bucket", F.lit(True).alias("is_new")))
-        _write(merge(both.repartition("bucket")).select(*names, bucket.alias("bucket")), out, slots, batch_id)
+        parts = buckets * (1 + both.count() // (buckets * _ROWS_PER_TASK))
+        both = both.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")).repartition(parts, "bucket")
+        _write(merge(both).select(*names, bucket.alias("bucket")), out, slots, batch_id)
 
     return write
