@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from trendlift.llm import bpe, chat, decontamination, extraction, language, licences, markup, ngram_join, quality, secrets, warc
@@ -359,6 +360,22 @@ def test_licences_from_notices_and_the_nearest_directory(spark):
     }
 
 
+def test_licence_words_are_found_without_splitting_texts(spark):
+    texts = ["v2.0", "v 2.0.", "2.0.1", ".2.0", "(2.0)", "mit", "submit", "mit.", "mit.5", "x.mit", "é mit-x", "5mit", "submit mit", "", "mit\n2.0"]
+    words = ["mit", "2.0", "v2.0", ".2.0"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    pairs = [(licences._has_word(F.col("text"), w), F.array_contains(licences._words(F.col("text")), w)) for w in words]
+    for row in rows.select("text", *[c for pair in pairs for c in pair]).collect():
+        assert row[1::2] == row[2::2], row.text
+
+
+def test_licence_lines_need_one_of_the_heavy_words():
+    weights = {"mozilla": 0.7, "public": 0.5, "license": 0.4, "the": 0.3, "of": 0.1}
+    heavy = licences._indispensable([Row(notice="n", word=w, notice_weight=x) for w, x in weights.items()], 0.8)
+    assert heavy == ["mozilla"]
+    assert licences._indispensable([Row(notice="n", word=w, notice_weight=x) for w, x in weights.items()], 0.0) == sorted(weights)
+
+
 def test_licences_from_headers_texts_and_tags(spark):
     gpl = """/* This program is free software: you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by

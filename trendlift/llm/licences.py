@@ -10,7 +10,11 @@ licence of the licence file in its nearest ancestor directory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trendlift.llm.tasks import free_columns, quoted
@@ -63,6 +67,30 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _GAPS), lambda w: w != "")
 
 
+def _has_word(text: Column, word: str) -> Column:
+    """Whether ``word`` is among the words of a lower-case text, without splitting it."""
+    before = "[a-z0-9.]" if word[0].isdigit() else "[a-z0-9]"
+    # Looking for the word first and at what surrounds it afterwards is fastest.
+    literal = re.escape(word)
+    return text.contains(word) & text.rlike(rf"{literal}(?<!{before}{literal})(?![a-z0-9]|\.[0-9])")
+
+
+def _indispensable(vectors: list[Row], min_cosine: float) -> list[str]:
+    """Words of which every line has one that reaches ``min_cosine`` with a notice.
+
+    ``vectors`` has rows (notice, word, notice_weight) of unit length for each notice. The
+    cosine is at most the length of the notice's part that the line shares, so a line cannot
+    lack all of the heaviest words once their squares make up more than 1 - min_cosine**2.
+    """
+    found = set()
+    missing: dict[str, float] = {}
+    for row in sorted(vectors, key=lambda row: (-row.notice_weight, row.word)):
+        if missing.get(row.notice, 0.0) <= 1 - min_cosine**2 + 1e-9:
+            missing[row.notice] = missing.get(row.notice, 0.0) + row.notice_weight**2
+            found.add(row.word)
+    return sorted(found)
+
+
 def notices_in(files: DataFrame, text: Column, notices: dict[str, list[str]], min_cosine: float) -> DataFrame:
     """Rows (file, licence, cosine) for the best-matching line of each file; files without a match get no row.
 
@@ -74,29 +102,31 @@ def notices_in(files: DataFrame, text: Column, notices: dict[str, list[str]], mi
     known = _rows(spark, [(name, f"{name} {i}", notice) for name, texts in notices.items() for i, notice in enumerate(texts)], ["licence", "notice", "text"])
     counted = known.select("licence", "notice", F.explode(_words(F.col("text"))).alias("word")).groupBy("licence", "notice", "word").agg(F.count("*").alias("tf"))
     vocabulary = [row.word for row in counted.select("word").distinct().collect()]  # as many words as the notices have
-    listed = F.array(*[F.lit(w) for w in vocabulary])
-    words = files.select("file", _words(text).alias("words"))
 
-    total = files.count()
-    frequency = words.select(F.explode(F.array_intersect("words", listed)).alias("word")).groupBy("word").agg(F.count("*").alias("df")).collect()
-    df = {row.word: row.df for row in frequency}
-    idf = _rows(spark, [(w, df.get(w, 0)) for w in vocabulary], ["word", "df"]).withColumn("idf", F.log((F.lit(total) + 1) / (F.col("df") + 1)) + 1)
+    # Splitting every text into words would take far longer than looking for the few that matter.
+    counts = files.select(F.lower(text).alias("text")).agg(F.count("*"), *[F.count_if(_has_word(F.col("text"), w)) for w in vocabulary]).first()
+    total, df = counts[0], dict(zip(vocabulary, counts[1:], strict=True))
+    idf = _rows(spark, list(df.items()), ["word", "df"]).withColumn("idf", F.log((F.lit(total) + 1) / (F.col("df") + 1)) + 1)
     weights = {row.word: row.idf for row in idf.collect()}
     rarest = F.log((F.lit(total) + 1) / 2) + 1
     vectors = counted.join(idf, "word").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = vectors.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("notice_norm"))
-    vectors = F.broadcast(vectors.join(norms, "notice").select("licence", "notice", "word", F.col("idf"), (F.col("weight") / F.col("notice_norm")).alias("notice_weight")))
-
-    # A line whose known words carry too little of its length cannot reach the cosine: few lines go on.
-    lines = files.select("file", F.posexplode(F.split(text, "\n")).alias("line", "text")).where(F.length("text") > 0)
-    lines = lines.select("file", "line", _words(F.col("text")).alias("words"))
+    vectors = vectors.join(norms, "notice").select("licence", "notice", "word", F.col("idf"), (F.col("weight") / F.col("notice_norm")).alias("notice_weight"))
+
+    # Few lines have a word that their notice cannot do without; only these are split into words.
+    heavy = _indispensable(vectors.select("notice", "word", "notice_weight").collect(), min_cosine)
+    lines = files.select("file", F.posexplode(F.split(F.lower(text), "\n")).alias("line", "text"))
+    lines = lines.where(reduce(or_, [_has_word(F.col("text"), w) for w in heavy], F.lit(False)))
+    # Written once: a filter on words would otherwise split the line anew for each mention of them.
+    lines = stage(lines.select("file", "line", _words(F.col("text")).alias("words")), "lines")
+    # A line whose known words carry too little of its length cannot reach the cosine.
     lines = lines.withColumn("found", F.filter("words", lambda w: w.isin(vocabulary)))
     unknown = F.size("words") - F.size("found")
     most = max(weights.values(), default=1.0)
     # The norm of the known part is at most the number of known words times the largest weight.
     possible = (F.size("found") > 0) & (F.size("found") * most * F.sqrt(F.lit(1 - min_cosine**2)) >= min_cosine * F.sqrt(unknown) * rarest)
     likely = lines.where(possible).select("file", "line", unknown.alias("unknown"), F.explode("found").alias("word")).groupBy("file", "line", "unknown", "word").agg(F.count("*").alias("tf"))
-    scored = likely.join(vectors, "word").groupBy("file", "line", "unknown", "licence", "notice").agg(F.sum(F.col("tf") * F.col("idf") * F.col("notice_weight")).alias("dot"))
+    scored = likely.join(F.broadcast(vectors), "word").groupBy("file", "line", "unknown", "licence", "notice").agg(F.sum(F.col("tf") * F.col("idf") * F.col("notice_weight")).alias("dot"))
     own = likely.join(F.broadcast(idf), "word").groupBy("file", "line").agg(F.sum(F.pow(F.col("tf") * F.col("idf"), F.lit(2))).alias("squares"))
     cosine = F.col("dot") / F.sqrt(F.col("squares") + F.col("unknown") * rarest * rarest)
     matched = scored.join(own, ["file", "line"]).withColumn("cosine", cosine).where(F.col("cosine") >= min_cosine)
