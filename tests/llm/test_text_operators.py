@@ -80,6 +80,26 @@ def test_a_common_phrase_does_not_pair_all_its_documents(spark, monkeypatch):
     assert 1000 < sum(met) < 32 * len(texts)  # all pairs below one phrase: 280,875
 
 
+def test_versions_of_one_text_are_not_listed_by_second_phrases(spark, monkeypatch):
+    """Versions that stay apart share most phrases, so listing them below pairs of phrases saves nothing."""
+    monkeypatch.setattr(ngram_join, "_BLOCK", 4)
+    base = sentence(3, 60).split()
+    # Two changed words each: most versions share about half of their phrases.
+    texts = [" ".join(f"v{i}" if j in (5 + i % 25, 30 + i * 7 % 25) else w for j, w in enumerate(base)) for i in range(60)]
+    listed = []
+    by_second_gram = ngram_join._by_second_gram
+
+    def counted(*args):
+        rows = by_second_gram(*args)
+        listed.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(ngram_join, "_by_second_gram", counted)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(documents(spark, texts), "doc_id", "text").collect()}
+    assert found == near_duplicate_components(texts, 5, 80)
+    assert sum(listed) < 2 * len(texts)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert ngram_join.near_duplicates(documents(spark, []), "doc_id", "text").count() == 0
 

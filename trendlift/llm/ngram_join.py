@@ -190,10 +190,10 @@ def near_duplicates(docs: DataFrame, key: str, text: str, width: int = 5, percen
     big = groups.where(F.col("size") > _BLOCK).select(F.col("group").alias("gram"), "group")
     sized = members.select("group", "id", "n").join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = _apart(long.unionByName(big).join(sized, "group").select("gram", F.col("gram").alias("first"), "id", "n", "component"))
-    twice = _apart(_by_second_gram(apart.where(F.col("outside") > _BLOCK), members, percent))
-    # Versions of one text share most n-grams, so a second one would only repeat their pairs.
+    tried = _mere_phrases(_with_seconds(apart.where(F.col("outside") > _BLOCK), members, percent))
+    twice = _apart(_by_second_gram(tried))
     fewer = stage(_pairs_of(twice).join(_pairs_of(apart).withColumnRenamed("pairs", "before"), "first").where(F.col("pairs") < F.col("before")).select("first"), "phrases")
-    none = apart.where(F.col("outside") > _BLOCK).select("first").distinct().join(twice, "first", "left_anti")
+    none = tried.select("first").distinct().join(twice, "first", "left_anti")
     fewer = fewer.unionByName(none)
     chosen = apart.join(fewer, "first", "left_anti").unionByName(twice.join(fewer, "first", "left_semi"))
     chosen = stage(chosen.select("gram", "id", "n", "component", "largest"), "chosen")
@@ -235,13 +235,13 @@ def _pairs_of(apart: DataFrame) -> DataFrame:
     return apart.groupBy("first").agg(F.sum(F.when(F.col("component") != F.col("largest"), F.col("all")).otherwise(0)).alias("pairs"))
 
 
-def _by_second_gram(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``rows`` below n-grams, moved below each n-gram that can be the second one shared with a similar set.
+def _with_seconds(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``rows`` below n-grams, each with the n-grams (``seconds``) that can be the second one shared with a similar set.
 
     Two sets of one group share their whole prefix (``gram`` is then the group
     and not in the prefix), so for them a further n-gram is looked for. When that
     lies beyond what is kept of a set, or when similar sets need not share it,
-    the row also stays below its first n-gram alone.
+    a null stands for the first n-gram alone.
     """
     keep = _prefix_size(percent)
     found = rows.join(members.select("id", "grams", "prefix"), "id")
@@ -252,7 +252,24 @@ def _by_second_gram(rows: DataFrame, members: DataFrame, percent: int) -> DataFr
     unknown = (last > keep + _BEYOND) | (required <= shared)
     seconds = F.when(last > keep + _BEYOND, F.array().cast("array<bigint>")).otherwise(F.slice("grams", at + 1, last - at))
     seconds = F.when(unknown, F.array_append(seconds, F.lit(None).cast("bigint"))).otherwise(seconds)
-    seconds = found.select("first", "id", "n", "component", F.explode(seconds).alias("second"))
+    return stage(found.select("first", "id", "n", "component", seconds.alias("seconds")), "seconds")
+
+
+def _mere_phrases(rows: DataFrame) -> DataFrame:
+    """``rows`` of those first n-grams whose documents are likely to meet less often below a second one.
+
+    Versions of one text share most n-grams, so a second one would only repeat
+    their pairs. They are known by the next n-gram of each document: documents
+    that agree in it would meet about once for each of their second n-grams.
+    """
+    agreeing = rows.groupBy("first", F.get("seconds", F.lit(0)).alias("next")).agg(F.count("*").cast("double").alias("rows"), F.sum(F.size("seconds")).alias("seconds"))
+    by_first = agreeing.groupBy("first").agg(F.sum(F.col("rows") * F.col("seconds")).alias("meetings"), F.sum("rows").alias("all"))
+    return rows.join(by_first.where(F.col("meetings") < F.col("all") * F.col("all")).select("first"), "first", "left_semi")
+
+
+def _by_second_gram(rows: DataFrame) -> DataFrame:
+    """``rows`` moved below each pair of their first n-gram and one of ``seconds``."""
+    seconds = rows.select("first", "id", "n", "component", F.explode("seconds").alias("second"))
     return seconds.select(F.xxhash64("first", "second").alias("gram"), "first", "id", "n", "component")
 
 
